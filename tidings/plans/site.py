@@ -210,3 +210,33 @@ def analysis_cycle(
 def analysis_cycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Entity report rows of every category, as published by the batch run."""
     return analysis_cycle(spark, tables_dir)["report"].select(*rp.REPORT_COLUMNS)
+
+
+def load_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct listed feed URLs per category with their host."""
+    from tidings.sources.catalog import load_catalog
+
+    return load_catalog(read_table(spark, tables_dir, "feed_catalog"))
+
+
+def sample_feeds_job(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 7) -> DataFrame:
+    """Two random catalog feeds per category, as development runs use."""
+    from tidings.sources.catalog import sample_feeds
+
+    return sample_feeds(load_catalog_job(spark, tables_dir), k, seed)
+
+
+def sample_rows_job(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 7) -> DataFrame:
+    """A reproducible sample of about five catalog rows for inspection."""
+    from tidings.sources.catalog import sample_rows
+
+    return sample_rows(load_catalog_job(spark, tables_dir), n, seed, key=["category", "url"])
+
+
+def fetch_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fetch every catalog feed for the next cycle, answered offline by archived payloads."""
+    from tidings.sources.catalog import fetch_payloads
+
+    archive = read_table(spark, tables_dir, "feed_payloads")
+    next_cycle = archive.agg(F.max("cycle_id")).first()[0] or 0
+    return fetch_payloads(load_catalog_job(spark, tables_dir), next_cycle + 1, DEFAULT_AS_OF, archive)
