@@ -47,7 +47,8 @@ def _sentence_break() -> str:
 
     No break after an abbreviation token such as ``Mr.`` or after a token holding a
     dot before its last character such as ``U.S.``. Tokens are runs of non-white
-    space; descriptions are cut to 300 characters first, which bounds the lookbehind.
+    space; descriptions are cut to 300 characters first, which bounds the lookbehind,
+    and the costly lookbehinds are only tried right after '.', '!' or '?'.
     """
     abbreviations = "|".join(SENTENCE_ABBREVIATIONS)
     bound = MAX_DESCRIPTION_CHARS

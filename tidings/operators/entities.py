@@ -93,12 +93,11 @@ class EntityMatcher:
 
     @classmethod
     def build(cls, lexicon: DataFrame) -> "EntityMatcher | None":
-        gaz = gazetteer(lexicon)
-        stats = gaz.agg(F.count("*").alias("n"), F.max(F.length("term")).alias("m")).first()
-        if stats["n"] > MAP_LOOKUP_LIMIT:
+        rows = gazetteer(lexicon).limit(MAP_LOOKUP_LIMIT + 1).collect()
+        if len(rows) > MAP_LOOKUP_LIMIT:
             return None
-        pairs = [(r["term"], r["label"]) for r in gaz.collect()]
-        return cls(pairs, stats["m"] or 0)
+        pairs = [(r["term"], r["label"]) for r in rows]
+        return cls(pairs, max((len(t) for t, _ in pairs), default=0))
 
     def matches(self, text: Column) -> Column:
         """Array of (begin, entity_name, entity_type) occurrences in ``text``."""

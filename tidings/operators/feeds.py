@@ -17,7 +17,13 @@ def accepted(parsed: DataFrame) -> DataFrame:
 
 def current_cycles(parsed: DataFrame) -> DataFrame:
     """Each category's newest cycle with accepted payloads: one row per category."""
-    return accepted(parsed).groupBy("category").agg(F.max("cycle_id").alias("cycle_id"))
+    newest = F.max(F.when(F.col("reason").isNull(), F.col("cycle_id")))
+    return (
+        parsed.where(F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(newest.alias("cycle_id"))
+        .where(F.col("cycle_id").isNotNull())
+    )
 
 
 def current_cycle_payloads(parsed: DataFrame) -> DataFrame:

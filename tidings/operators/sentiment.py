@@ -42,9 +42,8 @@ def _tokens(text: Column) -> Column:
 def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Adds one annotation per text: ``begin`` 0, ``end`` (inclusive), ``label``, ``score``."""
     weights = term_weights(lexicon)
-    n_terms = weights.count()
-    if n_terms <= MAP_LOOKUP_LIMIT:
-        rows = weights.collect()
+    rows = weights.limit(MAP_LOOKUP_LIMIT + 1).collect()
+    if len(rows) <= MAP_LOOKUP_LIMIT:
         if rows:
             lookup = F.create_map(*[F.lit(x) for r in rows for x in (r["term"], float(r["weight"]))])
             score = F.aggregate(

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tidings.functions import ids
 from tidings.operators import entities as en
 from tidings.operators import sentiment as st
-from tidings.session import read_table
+from tidings.session import materialize, read_table
 from tidings.sources import feeds
 
 
@@ -17,20 +17,22 @@ def _count(df: DataFrame, stage: str, expr=None) -> DataFrame:
     return df.agg(value.cast("long").alias("row_count")).select(F.lit(stage).alias("stage"), "row_count")
 
 
-def audit_counts(parsed: DataFrame, run, lexicon: DataFrame) -> DataFrame:
-    """One row per stage; ``parsed`` holds the parsed payload rows of the run.
+def audit_counts(
+    parsed: DataFrame, contents: DataFrame, articles: DataFrame, report: DataFrame, lexicon: DataFrame
+) -> DataFrame:
+    """One row per stage of a run, counted from the frames (or written tables) of that run.
 
-    ``id_collisions`` counts text ids shared by different (url, text_type, pos) and
-    is expected to be 0; ``voted_without_title`` counts voted articles whose title
-    does not vote.
+    ``parsed`` holds the parsed payload rows and ``contents`` the scrubbed texts.
+    ``id_collisions`` counts text ids shared by different (url, text_type, pos) and is
+    expected to be 0; ``voted_without_title`` counts voted articles whose title does
+    not vote.
     """
     per_payload = parsed.groupBy("payload_id").agg(F.max(F.col("reason").isNull().cast("int")).alias("ok"))
     items = feeds.items_of(parsed).dropDuplicates(["payload_id", "item_pos", "related_pos"])
-    contents = run.contents
     titles = contents.where(F.col("text_type") == "title")
     entities = en.canonical_entities(en.filter_entities(en.extract_entities(titles, lexicon)))
-    voting = st.sentiment_votes(run.scored).select("category", "link_id").distinct()
-    with_title = run.articles.select("category", "link_id")
+    voting = st.sentiment_votes(st.score_sentiment(contents, lexicon)).select("category", "link_id").distinct()
+    with_title = articles.select("category", "link_id")
     keys = contents.select("text_id", "url", "text_type", "pos").distinct()
     collisions = keys.groupBy("text_id").agg(F.count("*").alias("n")).where(F.col("n") > 1)
     parts = [
@@ -41,8 +43,8 @@ def audit_counts(parsed: DataFrame, run, lexicon: DataFrame) -> DataFrame:
         _count(contents, "contents"),
         _count(contents.select("category", "link_id").distinct(), "links"),
         _count(entities, "entities"),
-        _count(run.articles, "articles"),
-        _count(run.report, "report"),
+        _count(articles, "articles"),
+        _count(report, "report"),
         _count(voting.join(with_title, ["category", "link_id"], "left_anti"), "voted_without_title"),
         _count(collisions, "id_collisions"),
     ]
@@ -57,5 +59,7 @@ def audit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     from tidings.plans.news import analyse_parsed
 
     lexicon = read_table(spark, tables_dir, "term_lexicon")
-    parsed = feeds.parsed_payloads(read_table(spark, tables_dir, "feed_payloads"))
-    return audit_counts(parsed, analyse_parsed(parsed, lexicon), lexicon)
+    parsed = feeds.parse_once(read_table(spark, tables_dir, "feed_payloads"))
+    run = analyse_parsed(parsed, lexicon)
+    contents = materialize(run.contents)
+    return audit_counts(parsed, contents, run.articles, run.report, lexicon)

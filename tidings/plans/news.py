@@ -59,7 +59,7 @@ def analyse(payloads: DataFrame, lexicon: DataFrame) -> Analysis:
     shuffles are the item deduplication and the report grouping. A very large
     gazetteer is matched by a join on checkpointed texts instead.
     """
-    return analyse_parsed(feeds.parsed_payloads(payloads), lexicon)
+    return analyse_parsed(feeds.parse_once(payloads), lexicon)
 
 
 def analyse_parsed(parsed: DataFrame, lexicon: DataFrame) -> Analysis:
@@ -101,11 +101,13 @@ def _lexicon(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Items of every accepted payload (all cycles), one row per distinct item."""
-    return feeds.ingest_feeds(read_table(spark, tables_dir, "feed_payloads"))[0]
+    parsed = feeds.parse_once(read_table(spark, tables_dir, "feed_payloads"))
+    return feeds.items_of(parsed).dropDuplicates(["payload_id", "item_pos", "related_pos"])
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ct.dedupe_items(feeds.items_of(feeds.parsed_payloads(read_table(spark, tables_dir, "feed_payloads"))))
+    parsed = feeds.parse_once(read_table(spark, tables_dir, "feed_payloads"))
+    return ct.dedupe_items(feeds.items_of(parsed), fd.current_cycles(parsed))
 
 
 def _contents(spark: SparkSession, tables_dir: str) -> DataFrame:

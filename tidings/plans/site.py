@@ -24,7 +24,7 @@ DEFAULT_AS_OF = datetime(2026, 5, 30, tzinfo=timezone.utc)
 
 
 def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return feeds.parsed_payloads(read_table(spark, tables_dir, "feed_payloads"))
+    return feeds.parse_once(read_table(spark, tables_dir, "feed_payloads"), keep_title=True)
 
 
 def feed_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -93,7 +93,7 @@ def category_overview(ranking: DataFrame, sources: DataFrame, metadata: DataFram
 def category_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked entities, source feeds and stamp of every stamped category."""
     parsed = _parsed(spark, tables_dir)
-    ranking = rp.positivity(news.run_analysis(spark, tables_dir).report)
+    ranking = rp.positivity(news.analyse_parsed(parsed, read_table(spark, tables_dir, "term_lexicon")).report)
     metadata = merge_metadata(spark.createDataFrame([], METADATA_SCHEMA), fd.cycle_stamp_changes(parsed))
     return category_overview(ranking, fd.feed_sources(parsed), metadata)
 
@@ -176,9 +176,10 @@ def analysis_cycle(
 ) -> dict:
     """The batch run: ingest, analyse, publish, stamp and audit.
 
-    Payloads are parsed once: items and rejects are written to this run's folder
-    and the analysis reads the item table back, partitioned by category and cycle,
-    so the current-cycle filter prunes whole partitions.
+    Payloads are parsed once: the parsed rows (items, reason, feed title) are written
+    to this run's folder partitioned by cycle, with the rejects beside them. The
+    report is computed in one pass from that table; the texts are written once and
+    feed the published texts and links and the audit, so nothing is parsed twice.
     """
     from tidings.plans.audit import audit_counts
 
@@ -195,16 +196,19 @@ def analysis_cycle(
     ).parquet(f"{run_dir}/rejects")
     lexicon = read_table(spark, tables_dir, "term_lexicon")
     run = news.analyse_parsed(landed, lexicon)
-    sources = fd.feed_sources(landed)
-    texts, links = news.ct.split_links(run.contents)
+    run.contents.write.mode("errorifexists").parquet(f"{run_dir}/contents")
+    contents = spark.read.parquet(f"{run_dir}/contents")
+    texts, links = news.ct.split_links(contents)
     store = SnapshotStore(spark, root or f"{warehouse_dir(spark)}/published")
     metadata = store.publish(
-        {"report": run.report, "feeds": sources, "links": links, "texts": texts}, as_of
+        {"report": run.report, "feeds": fd.feed_sources(landed), "links": links, "texts": texts}, as_of
     )
-    audit = audit_counts(landed, run, lexicon)
+    report = store.read_all("report")
+    audit = audit_counts(landed, contents, run.articles, report, lexicon)
     audit.write.mode("errorifexists").parquet(f"{run_dir}/audit_counts")
-    published = store.spark.read.parquet(f"{store.root}/versions/{store.current_pointer()['version']}/report")
-    return {"report": published, "metadata": metadata, "store": store, "run_dir": run_dir}
+    if categories is not None:
+        report = report.where(F.col("category").isin(categories))
+    return {"report": report, "metadata": metadata, "store": store, "run_dir": run_dir}
 
 
 def analysis_cycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:

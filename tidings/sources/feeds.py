@@ -134,48 +134,78 @@ def routed_entries(feed_url: Column, doc: Column) -> Column:
     )
 
 
+PARSED_TYPE = f"struct<well_formed:boolean,items:array<{ITEM_TYPE}>>"
+SPREAD_CONF = "spark.tidings.payloadPartitions"
+
+
+def _spread(payloads: DataFrame) -> DataFrame:
+    """Spread payload rows over ``spark.tidings.payloadPartitions`` tasks when set.
+
+    Payload tables landed as a few large row groups give the parse only one task per
+    row group; this knob trades one shuffle of the raw rows for parallel parsing.
+    Left unset, the scan's own partitioning is used (many files need no shuffle).
+    """
+    n = int(payloads.sparkSession.conf.get(SPREAD_CONF, "0") or 0)
+    return payloads.repartition(n) if n > 0 else payloads
+
+
 def parsed_payloads(payloads: DataFrame) -> DataFrame:
     """Payload rows with their routed item array and the reason a payload is rejected.
 
     Reasons, first wins: ``status`` (not 200), ``malformed`` (no body or not
     well-formed XML), ``no_category``, ``empty`` (no item). Accepted rows have a NULL
-    reason. Repeated payload rows are not removed here; callers that need one row
-    per payload deduplicate the much smaller item rows instead of the raw bodies.
+    reason. The parse runs inside a one-row generator, so each body is parsed exactly
+    once however many later expressions read the result. Repeated payload rows are
+    not removed here; callers that need one row per payload deduplicate the much
+    smaller item rows instead of the raw bodies.
     """
-    doc = parse_feed(F.col("body"))
-    well_formed = (
-        F.col("body").isNotNull() & (F.col("body") != "") & F.col("_doc")["_corrupt_record"].isNull()
-    )
-    items = F.when(well_formed, routed_entries(F.col("feed_url"), F.col("_doc")))
+    has_body = F.col("body").isNotNull() & (F.col("body") != "")
+    doc = F.when((F.col("status") == 200) & has_body, parse_feed(F.col("body")))
+    parsed = F.transform(
+        F.array(doc),
+        lambda d: F.struct(
+            (d.isNotNull() & d["_corrupt_record"].isNull()).alias("well_formed"),
+            F.when(d.isNotNull() & d["_corrupt_record"].isNull(), routed_entries(F.col("feed_url"), d)).alias("items"),
+        ),
+    ).cast(f"array<{PARSED_TYPE}>")
     reason = (
         F.when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
-        .when(~well_formed, F.lit("malformed"))
+        .when(~F.col("well_formed"), F.lit("malformed"))
         .when(F.col("category").isNull(), F.lit("no_category"))
-        .when(F.coalesce(F.size("items"), F.lit(0)) == 0, F.lit("empty"))
+        .when(F.coalesce(F.size("items"), F.lit(0)) <= 0, F.lit("empty"))
     )
     return (
-        payloads.select(*PAYLOAD_COLUMNS)
-        .withColumn("_doc", F.when(F.col("status") == 200, doc))
-        .withColumn("items", items.cast(f"array<{ITEM_TYPE}>"))
+        _spread(payloads.select(*PAYLOAD_COLUMNS))
+        .select(*PAYLOAD_COLUMNS, F.inline(parsed))
         .withColumn("reason", reason)
-        .drop("_doc")
+        .drop("well_formed")
     )
 
 
 def items_of(parsed: DataFrame) -> DataFrame:
     """One row per item of the accepted payloads (repeated payloads not removed)."""
-    return parsed.where(F.col("reason").isNull()).select(
-        "payload_id",
-        "cycle_id",
-        "category",
-        "feed_url",
-        F.inline("items"),
-    ).select(
+    accepted_items = F.when(F.col("reason").isNull(), F.col("items"))
+    return parsed.select(
+        "payload_id", "cycle_id", "category", "feed_url", F.inline_outer(F.coalesce(accepted_items, F.array().cast(f"array<{ITEM_TYPE}>")))
+    ).where(F.col("item_pos").isNotNull()).select(
         "payload_id", "cycle_id", "category", "feed_url",
         "item_pos", "related_pos", "is_related", "url", "title", "body",
     )
 
 
+def parse_once(payloads: DataFrame, keep_title: bool = False) -> DataFrame:
+    """Parsed payload rows without their bodies, checkpointed so the parse runs once.
+
+    With ``keep_title`` the feed's first title is extracted before the body is dropped.
+    """
+    from tidings.session import materialize
+
+    parsed = parsed_payloads(payloads)
+    if keep_title:
+        parsed = parsed.withColumn("title", feed_title(F.col("body")))
+    return materialize(parsed.drop("body"))
+
+
 def ingest_feeds(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Route every payload to its parser: (items, rejects).
 
