@@ -257,11 +257,20 @@ def aggregator_items(payloads: DataFrame) -> DataFrame:
     )
 
 
-HEADLINE_SCHEMA = "struct<articles:array<struct<title:string,url:string,source:struct<name:string>>>>"
+HEADLINE_SCHEMA = "struct<articles:array<struct<title:variant,url:variant,source:variant>>>"
+
+
+def _json_string(value: Column) -> Column:
+    """A JSON value as text when it is a string; NULL for other types or absence."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
 def headline_json_items(payloads: DataFrame) -> DataFrame:
-    """One row per headline of headline-API JSON payloads; other bodies give none."""
+    """One row per headline of headline-API JSON payloads; other bodies give none.
+
+    Text is taken exactly as decoded from JSON; a field that is missing or not a
+    string is NULL.
+    """
     parsed = F.from_json(F.col("body"), HEADLINE_SCHEMA, {"mode": "PERMISSIVE"})
     return (
         payloads.where((F.col("status") == 200) & F.col("body").isNotNull())
@@ -271,9 +280,9 @@ def headline_json_items(payloads: DataFrame) -> DataFrame:
         .select(
             "payload_id",
             F.col("item_pos").cast("int"),
-            F.col("a")["title"].alias("title"),
-            F.col("a")["url"].alias("url"),
-            F.col("a")["source"]["name"].alias("source_name"),
+            _json_string(F.col("a")["title"]).alias("title"),
+            _json_string(F.col("a")["url"]).alias("url"),
+            _json_string(F.try_variant_get(F.col("a")["source"], "$.name", "variant")).alias("source_name"),
         )
         .dropDuplicates(["payload_id", "item_pos"])
     )
