@@ -100,3 +100,47 @@ def train_sentiment_classifier(spark: SparkSession, tables_dir: str) -> dict:
 def train_sentiment_classifier_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trained pos/neg label and its probability for every current title and sentence."""
     return train_sentiment_classifier(spark, tables_dir)["scores"]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# model-trial queries return; the test suite compares the jobs with it.
+
+FLAT_SENTIMENT_SQL = """
+WITH o AS (SELECT DISTINCT ON (output_id) * FROM model_outputs WHERE task = 'sentiment' AND annotations IS NOT NULL ORDER BY output_id),
+a AS (SELECT output_id, model, text_id, unnest(annotations) AS a, generate_subscripts(annotations, 1) - 1 AS ann_pos FROM o)
+SELECT output_id, CAST(ann_pos AS INTEGER) AS ann_pos, model, text_id, a."begin" AS "begin", a."end" AS "end", a.result AS result,
+       list_max(list_transform(a.scores, lambda s: s.score)) AS confidence
+FROM a WHERE a."end" - a."begin" > 4
+"""
+
+NORMALIZED_LABELS_SQL = f"""
+SELECT output_id, ann_pos, model, text_id,
+       CASE WHEN lower(result) LIKE 'p%' OR lower(result) LIKE '%_1' OR lower(result) LIKE '%_2' THEN 'pos'
+            WHEN lower(result) LIKE 'n%' OR lower(result) LIKE '%_0' THEN 'neg'
+            ELSE lower(result) END AS label,
+       confidence
+FROM ({FLAT_SENTIMENT_SQL})
+"""
+
+CONFIDENCE_BY_LABEL_SQL = f"""
+SELECT model, text_id, label, count(*) AS annotations, avg(confidence) AS avg_confidence
+FROM ({NORMALIZED_LABELS_SQL}) GROUP BY ALL
+"""
+
+MODEL_COMPARISON_SQL = f"""
+WITH c AS (SELECT model, text_id, label, count(*) AS n FROM ({NORMALIZED_LABELS_SQL}) GROUP BY ALL),
+p AS (SELECT model, text_id, arg_min(label, (-n, label)) AS prediction FROM c GROUP BY ALL),
+j AS (SELECT p.*, g.actual FROM p JOIN gold_sentences g USING (text_id) WHERE g.actual IS NOT NULL)
+SELECT model, count(*) AS texts,
+       count(*) FILTER (WHERE list_contains(string_split(actual, '/'), prediction)) AS correct,
+       count(*) FILTER (WHERE prediction = 'pos') AS pos_predictions,
+       count(*) FILTER (WHERE prediction = 'neg') AS neg_predictions,
+       count(*) FILTER (WHERE prediction NOT IN ('pos', 'neg')) AS other_predictions
+FROM j GROUP BY model
+"""
+
+MODEL_RANKING_SQL = f"""
+SELECT model, texts, correct, CASE WHEN texts > 0 THEN correct / texts END AS accuracy,
+       CAST(row_number() OVER (ORDER BY CASE WHEN texts > 0 THEN correct / texts END DESC NULLS LAST, model) AS INTEGER) AS rank
+FROM ({MODEL_COMPARISON_SQL})
+"""

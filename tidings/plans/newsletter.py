@@ -136,3 +136,67 @@ def digest_cycle(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT
 def digest_cycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Digest rows of one digest run at the default time."""
     return digest_cycle(spark, tables_dir)["outbox"]
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# newsletter queries return; the test suite compares the jobs with it.
+
+EMAIL_REGEX = (
+    r"^[a-zA-Z0-9.!#$%&'*+/=?^_`{|}~-]+@[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?"
+    r"(?:\.[a-zA-Z0-9](?:[a-zA-Z0-9-]{0,61}[a-zA-Z0-9])?)*$"
+)
+
+VALIDATED_SIGNUPS_SQL = f"""
+WITH r AS (SELECT DISTINCT ON (token) token, email, frequency, requested_at FROM signup_requests ORDER BY token)
+SELECT token, email, frequency, requested_at,
+       CASE WHEN NOT coalesce(regexp_full_match(email, '{EMAIL_REGEX.replace("'", "''")}'), false) THEN 'email'
+            WHEN NOT coalesce(frequency IN ('Weekly', 'Monthly', 'Never'), false) THEN 'frequency' END AS reason
+FROM r
+"""
+
+SIGNUP_CLASSES_SQL = f"""
+WITH v AS ({VALIDATED_SIGNUPS_SQL})
+SELECT token, email, frequency, email IN (SELECT email FROM subscriber_list) AS is_update
+FROM v WHERE reason IS NULL
+"""
+
+VERIFIED_SIGNUPS_SQL = f"""
+WITH v AS ({VALIDATED_SIGNUPS_SQL})
+SELECT v.token, v.email, v.frequency, v.requested_at, min(c.confirmed_at) AS confirmed_at
+FROM v JOIN signup_confirmations c
+  ON c.token = v.token AND c.confirmed_at >= v.requested_at AND c.confirmed_at < v.requested_at + INTERVAL 24 HOURS
+WHERE v.reason IS NULL
+GROUP BY ALL
+"""
+
+DUE_SUBSCRIBERS_SQL = """
+SELECT subscriber_id, email, frequency, created_at,
+       CASE WHEN json_valid(metadata) AND json_type(metadata) = 'OBJECT'
+                 AND json_type(metadata, '$.source') = 'VARCHAR'
+            THEN json_extract_string(metadata, '$.source') END AS metadata_source
+FROM subscriber_list
+WHERE (frequency = 'Monthly' AND (last_digest_at IS NULL OR last_digest_at < TIMESTAMPTZ '2026-05-30 00:00:00+00' - INTERVAL 30 DAYS))
+   OR (frequency = 'Weekly' AND (last_digest_at IS NULL OR last_digest_at < TIMESTAMPTZ '2026-05-30 00:00:00+00' - INTERVAL 7 DAYS))
+"""
+
+DIGESTS_MARKED_SENT_SQL = f"""
+SELECT s.subscriber_id, s.email, s.created_at, s.frequency,
+       CASE WHEN s.email IN (SELECT email FROM ({DUE_SUBSCRIBERS_SQL})) THEN TIMESTAMPTZ '2026-05-30 00:00:00+00'
+            ELSE s.last_digest_at END AS last_digest_at,
+       s.metadata
+FROM subscriber_list s
+"""
+
+REMAINING_SUBSCRIBERS_SQL = """
+SELECT subscriber_id, email, created_at, frequency, last_digest_at, metadata FROM subscriber_list
+WHERE email NOT IN (SELECT email FROM signup_requests WHERE frequency IS NULL)
+"""
+
+SUBSCRIBER_PAGE_SQL = """
+SELECT * FROM (
+  SELECT CAST(row_number() OVER (ORDER BY created_at, email) AS INTEGER) AS rank,
+         email, frequency, created_at, last_digest_at
+  FROM subscriber_list) WHERE rank BETWEEN 1 AND 10
+"""
+
+SUBSCRIBER_CAPACITY_SQL = "SELECT count(*) AS subscribers, count(*) >= 100 AS at_capacity FROM subscriber_list"
