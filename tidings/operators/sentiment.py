@@ -36,7 +36,7 @@ def term_weights(lexicon: DataFrame) -> DataFrame:
 
 
 def _tokens(text: Column) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"\p{L}+"), 0)
+    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda t: F.lower(t))
 
 
 def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:

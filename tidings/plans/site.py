@@ -104,7 +104,7 @@ def category_page_job(
     """Ranked entities of one category with mood, type description and stamp."""
     page = news.top_entities_job(spark, tables_dir, category, min_score, limit, offset)
     stamp = stamps(merge_metadata_job(spark, tables_dir)).where(F.col("category") == category)
-    return page.crossJoin(F.broadcast(stamp.select("last_updated"))).select(
+    return page.withColumn("category", F.lit(category)).join(F.broadcast(stamp), "category").select(
         "rank",
         "entity_name",
         "entity_type",
