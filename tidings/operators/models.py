@@ -9,8 +9,8 @@ stage.
 from __future__ import annotations
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, IDF, IndexToString, NGram, RegexTokenizer, StringIndexer, VectorAssembler
+from pyspark.ml.classification import LogisticRegression, NaiveBayes
+from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -95,18 +95,18 @@ def training_accuracy(embeddings: DataFrame, is_training) -> float:
     return out.agg(F.avg((F.col("prediction") == F.col("y")).cast("double"))).first()[0]
 
 
-def text_classifier(label_col: str = "target", num_features: int = 1 << 16) -> Pipeline:
-    """Words and word pairs, hashed and IDF-weighted, into a logistic regression."""
+def text_classifier(label_col: str = "target", min_doc_freq: float = 2.0) -> Pipeline:
+    """Words seen in at least ``min_doc_freq`` training texts, as binary counts, into naive Bayes.
+
+    Rare words (names, filler) are dropped from the vocabulary, which keeps the model
+    from memorising them; the vocabulary is bounded by ``CountVectorizer``'s size cap.
+    """
     return Pipeline(
         stages=[
             RegexTokenizer(inputCol="text", outputCol="_words", pattern=r"[^\p{L}\p{N}']+", toLowercase=True),
-            NGram(n=2, inputCol="_words", outputCol="_pairs"),
-            HashingTF(inputCol="_words", outputCol="_tf1", numFeatures=num_features),
-            HashingTF(inputCol="_pairs", outputCol="_tf2", numFeatures=num_features),
-            VectorAssembler(inputCols=["_tf1", "_tf2"], outputCol="_tf"),
-            IDF(inputCol="_tf", outputCol="features"),
+            CountVectorizer(inputCol="_words", outputCol="features", minDF=min_doc_freq, binary=True),
             StringIndexer(inputCol=label_col, outputCol="_y", stringOrderType="alphabetAsc"),
-            LogisticRegression(featuresCol="features", labelCol="_y", maxIter=100, regParam=0.05),
+            NaiveBayes(featuresCol="features", labelCol="_y", smoothing=1.0),
         ]
     )
 
@@ -129,4 +129,4 @@ def binary_sentiment(model: PipelineModel, texts: DataFrame) -> DataFrame:
     scored = with_labels(model, model.transform(texts))
     return scored.select(
         "*", F.array_max(vector_to_array("probability")).alias("label_probability")
-    ).drop("_words", "_pairs", "_tf1", "_tf2", "_tf", "features", "rawPrediction", "probability", "prediction")
+    ).drop("_words", "features", "rawPrediction", "probability", "prediction")
