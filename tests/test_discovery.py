@@ -101,3 +101,22 @@ def test_discovery_tiers(spark):
     }
     every = {(r.site_id, r.feed_url): r.tier for r in dv.discover_feeds(resolved, index, links, rules, all_tiers=True).collect()}
     assert every[(3, "http://else.example/y.rss")] == 4
+
+
+def test_extract_articles_keeps_prose_and_drops_boilerplate(spark):
+    from tidings.sources.pages import extract_articles
+
+    html = ("<html><head><title>The  Headline</title><script>var a='<p>not this text at all, not at all</p>';</script></head>"
+            "<body><nav><p>Home | World | Markets | Politics and more links</p></nav>"
+            "<article><h1>Big news</h1><p>The first paragraph tells the story in plain words.</p>"
+            "<p><a href='/a'>a link heavy paragraph that is mostly anchors</a> x</p>"
+            "<p>A second paragraph adds more detail about what happened.</p></article>"
+            "<footer><p>Copyright notice and other footer text here</p></footer></body></html>")
+    pages = spark.createDataFrame([(1, "http://a.example/x", 200, html, T), (2, "http://a.example/y", 200, "<html></html>", T),
+                                   (3, "http://a.example/z", 404, html, T)], PAGES)
+    rows = extract_articles(pages).collect()
+    assert [r.page_id for r in rows] == [1]
+    r = rows[0]
+    assert r.title == "The Headline"
+    assert r.text == "The first paragraph tells the story in plain words.\nA second paragraph adds more detail about what happened."
+    assert r.excerpt == "The first paragraph tells the story in plain words. A second paragraph adds more detail about what happened."
