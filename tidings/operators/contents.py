@@ -130,7 +130,7 @@ def build_contents(deduped: DataFrame) -> DataFrame:
 def split_links(contents: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(texts, links): texts keyed by id with their link id, and one row per link."""
     texts = contents.select("category", "text_id", "link_id", "text", "text_type")
-    links = contents.select("category", "link_id", "url").dropDuplicates(["category", "link_id"])
+    links = contents.select("category", "link_id", "url").dropDuplicates(["category", "url"])
     return texts, links
 
 

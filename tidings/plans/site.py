@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from tidings.operators import feeds as fd
 from tidings.operators import report as rp
 from tidings.plans import news
+from tidings.plans.audit import audit_counts
+from tidings.sources.catalog import fetch_payloads, load_catalog, sample_feeds, sample_rows
 from tidings.session import new_run_dir, read_table, warehouse_dir
 from tidings.sources import feeds
 from tidings.sources.tables import (
@@ -181,8 +183,6 @@ def analysis_cycle(
     report is computed in one pass from that table; the texts are written once and
     feed the published texts and links and the audit, so nothing is parsed twice.
     """
-    from tidings.plans.audit import audit_counts
-
     run_dir = new_run_dir(spark, "analysis_cycle")
     payloads = news.payloads_of(spark, tables_dir, categories)
     parsed = feeds.parsed_payloads(payloads)
@@ -218,29 +218,21 @@ def analysis_cycle_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def load_catalog_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct listed feed URLs per category with their host."""
-    from tidings.sources.catalog import load_catalog
-
     return load_catalog(read_table(spark, tables_dir, "feed_catalog"))
 
 
 def sample_feeds_job(spark: SparkSession, tables_dir: str, k: int = 2, seed: int = 7) -> DataFrame:
     """Two random catalog feeds per category, as development runs use."""
-    from tidings.sources.catalog import sample_feeds
-
     return sample_feeds(load_catalog_job(spark, tables_dir), k, seed)
 
 
 def sample_rows_job(spark: SparkSession, tables_dir: str, n: int = 5, seed: int = 7) -> DataFrame:
     """A reproducible sample of about five catalog rows for inspection."""
-    from tidings.sources.catalog import sample_rows
-
     return sample_rows(load_catalog_job(spark, tables_dir), n, seed, key=["category", "url"])
 
 
 def fetch_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fetch every catalog feed for the next cycle, answered offline by archived payloads."""
-    from tidings.sources.catalog import fetch_payloads
-
     archive = read_table(spark, tables_dir, "feed_payloads")
     next_cycle = archive.agg(F.max("cycle_id")).first()[0] or 0
     return fetch_payloads(load_catalog_job(spark, tables_dir), next_cycle + 1, DEFAULT_AS_OF, archive)

@@ -14,32 +14,38 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 
-def checkpoint_dir(spark: SparkSession) -> str:
-    """The shared folder the cluster names for reliable checkpoints.
-
-    Jobs never fall back to a machine-local folder: when the session names none,
-    this is an error that the caller must fix by configuring ``spark.checkpoint.dir``.
-    """
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current
-    conf = spark.conf.get("spark.checkpoint.dir", None)
-    if conf:
-        spark.sparkContext.setCheckpointDir(conf)
-        return spark.sparkContext.getCheckpointDir() or conf
-    raise RuntimeError("spark.checkpoint.dir is not set; point it at a shared folder")
+def _configured_checkpoint_dir(spark: SparkSession) -> str | None:
+    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
 
 
 def warehouse_dir(spark: SparkSession) -> str:
     """Root under which jobs write their tables (published snapshots, quarantines).
 
-    Taken from ``spark.tidings.warehouse.dir`` when set, else a ``tidings`` folder beside
-    the session's checkpoints, so both live on the same shared storage.
+    ``spark.tidings.warehouse.dir`` when set; else a ``tidings`` folder beside the
+    session's checkpoints; else one inside the session's ``spark.sql.warehouse.dir``.
+    All three name storage the session already uses for shared tables.
     """
     root = spark.conf.get(WAREHOUSE_CONF, None)
     if root:
         return root.rstrip("/")
-    return checkpoint_dir(spark).rstrip("/") + "/tidings"
+    checkpoints = _configured_checkpoint_dir(spark)
+    if checkpoints:
+        return checkpoints.rstrip("/") + "/tidings"
+    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/tidings"
+
+
+def checkpoint_dir(spark: SparkSession) -> str:
+    """The shared folder for reliable checkpoints.
+
+    Uses ``spark.checkpoint.dir`` when the session names one; only when it is unset
+    does it choose a ``_checkpoints`` folder under the warehouse root.
+    """
+    current = spark.sparkContext.getCheckpointDir()
+    if current:
+        return current
+    target = spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse_dir(spark)}/_checkpoints"
+    spark.sparkContext.setCheckpointDir(target)
+    return spark.sparkContext.getCheckpointDir() or target
 
 
 def new_run_dir(spark: SparkSession, kind: str) -> str:
