@@ -70,3 +70,15 @@ def test_texts_and_links_line_up(spark, small_tables):
     missing = texts.join(links, ["category", "link_id"], "left_anti")
     assert missing.count() == 0
     assert links.groupBy("category", "url").count().where("count > 1").count() == 0
+
+
+def test_batch_run_audit_matches_the_audit_query(spark, small_tables):
+    from tidings.plans import audit, site
+
+    out = site.analysis_cycle(spark, small_tables)
+    recorded = dict(map(tuple, spark.read.parquet(f"{out['run_dir']}/audit_counts").collect()))
+    expected = dict(map(tuple, audit.audit_counts_job(spark, small_tables).collect()))
+    assert recorded == expected
+    assert recorded["id_collisions"] == 0
+    assert recorded["report"] == out["report"].count()
+    assert spark.read.parquet(f"{out['run_dir']}/rejects").count() == recorded["rejected"]

@@ -124,12 +124,14 @@ def sentiment_votes(scored: DataFrame) -> DataFrame:
     )
 
 
-def article_sentiment(scored: DataFrame, carry: tuple[str, ...] = ()) -> DataFrame:
+def article_sentiment(scored: DataFrame, carry: tuple[str, ...] = (), observation=None) -> DataFrame:
     """The winning label of each article whose title votes, stored on the title.
 
     Ties go to the title's own label, then to the alphabetically first label. The
     result keeps ``url``, the title ``text`` and any ``carry`` columns of the title
-    row, so later steps need no join back to the texts.
+    row, so later steps need no join back to the texts. An ``Observation`` collects
+    the number of voted articles with and without a voting title as a side effect of
+    whatever action computes the result.
     """
     voting = _voting(scored)
     is_title = F.col("text_type") == "title"
@@ -141,6 +143,12 @@ def article_sentiment(scored: DataFrame, carry: tuple[str, ...] = ()) -> DataFra
         F.max(F.when(is_title, F.col("text"))).alias("text"),
         *title_only,
     )
+    if observation is not None:
+        grouped = grouped.observe(
+            observation,
+            F.count_if(F.col("text_id").isNotNull()).alias("articles"),
+            F.count_if(F.col("text_id").isNull()).alias("voted_without_title"),
+        )
     labels = F.array_distinct(F.transform("ballots", lambda b: b["sentiment"]))
     tallies = F.transform(
         labels,

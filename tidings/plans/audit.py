@@ -55,6 +55,39 @@ def audit_counts(
     return out.fillna(0, ["row_count"])
 
 
+def stage_counts(parsed: DataFrame, contents: DataFrame, lexicon: DataFrame) -> dict[str, int]:
+    """Counts of the stages that written tables of a run can answer, with few passes."""
+    per_payload = parsed.groupBy("payload_id").agg(
+        F.max(F.col("reason").isNull().cast("int")).alias("ok"),
+        F.max(F.when(F.col("reason").isNull(), F.size("items"))).alias("n_items"),
+    )
+    p = per_payload.agg(
+        F.count(F.lit(1)).alias("payloads"), F.sum("ok").alias("accepted"), F.sum("n_items").alias("items")
+    ).first()
+    titles = contents.where(F.col("text_type") == "title")
+    keys = contents.select("text_id", "url", "text_type", "pos").distinct()
+    counts = {
+        "payloads": p["payloads"],
+        "accepted": p["accepted"] or 0,
+        "rejected": p["payloads"] - (p["accepted"] or 0),
+        "items": p["items"] or 0,
+        "contents": contents.count(),
+        "links": contents.select("category", "link_id").distinct().count(),
+        "entities": en.canonical_entities(en.filter_entities(en.extract_entities(titles, lexicon))).count(),
+        "id_collisions": keys.groupBy("text_id").count().where("count > 1").count(),
+    }
+    return {k: int(v) for k, v in counts.items()}
+
+
+STAGES = ["payloads", "accepted", "rejected", "items", "contents", "links", "entities", "articles", "report",
+          "voted_without_title", "id_collisions"]
+
+
+def audit_frame(spark: SparkSession, counts: dict[str, int]) -> DataFrame:
+    """The audit table from stage counts, in the usual stage order."""
+    return spark.createDataFrame([(s, int(counts.get(s, 0))) for s in STAGES], "stage string, row_count bigint")
+
+
 def audit_counts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row counts per stage of the analysis run over the whole payload table."""
     lexicon = read_table(spark, tables_dir, "term_lexicon")

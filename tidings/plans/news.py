@@ -62,8 +62,12 @@ def analyse(payloads: DataFrame, lexicon: DataFrame) -> Analysis:
     return analyse_parsed(feeds.parse_once(payloads), lexicon)
 
 
-def analyse_parsed(parsed: DataFrame, lexicon: DataFrame) -> Analysis:
-    """The analysis from parsed payloads (raw or landed by the batch run)."""
+def analyse_parsed(parsed: DataFrame, lexicon: DataFrame, observation=None) -> Analysis:
+    """The analysis from parsed payloads (raw or landed by the batch run).
+
+    ``observation`` (a ``pyspark.sql.Observation``) receives article counts while the
+    report is computed.
+    """
     current = fd.current_cycles(parsed)
     deduped = ct.dedupe_items(feeds.items_of(parsed), current)
     contents = ct.build_contents(deduped)
@@ -73,7 +77,7 @@ def analyse_parsed(parsed: DataFrame, lexicon: DataFrame) -> Analysis:
         tagged = scored.withColumn(
             "_entities", F.when(F.col("text_type") == "title", matcher.matches(F.col("text")))
         )
-        articles = st.override_sentiment(st.article_sentiment(tagged, carry=("_entities",)))
+        articles = st.override_sentiment(st.article_sentiment(tagged, carry=("_entities",), observation=observation))
         found = articles.select(
             "category", "text_id", "sentiment", "text", "url", F.inline("_entities")
         )
@@ -82,7 +86,7 @@ def analyse_parsed(parsed: DataFrame, lexicon: DataFrame) -> Analysis:
     else:
         contents = materialize(contents)
         scored = st.score_sentiment(contents, lexicon)
-        articles = st.override_sentiment(st.article_sentiment(scored))
+        articles = st.override_sentiment(st.article_sentiment(scored, observation=observation))
         titles = contents.where(F.col("text_type") == "title")
         entities = en.canonical_entities(en.filter_entities(en.extract_entities(titles, lexicon)))
         mentions = rp.entity_sentiments(entities, articles).select(*MENTION_COLUMNS)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime, timezone
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import feeds as fd
 from tidings.operators import report as rp
 from tidings.plans import news
-from tidings.plans.audit import audit_counts
+from tidings.plans.audit import audit_frame, stage_counts
 from tidings.sources.catalog import fetch_payloads, load_catalog, sample_feeds, sample_rows
 from tidings.session import new_run_dir, read_table, warehouse_dir
 from tidings.sources import feeds
@@ -182,6 +182,7 @@ def analysis_cycle(
     to this run's folder partitioned by cycle, with the rejects beside them. The
     report is computed in one pass from that table; the texts are written once and
     feed the published texts and links and the audit, so nothing is parsed twice.
+    Article counts for the audit are observed while the report is written.
     """
     run_dir = new_run_dir(spark, "analysis_cycle")
     payloads = news.payloads_of(spark, tables_dir, categories)
@@ -195,7 +196,8 @@ def analysis_cycle(
         "errorifexists"
     ).parquet(f"{run_dir}/rejects")
     lexicon = read_table(spark, tables_dir, "term_lexicon")
-    run = news.analyse_parsed(landed, lexicon)
+    observed = Observation("analysis_cycle")
+    run = news.analyse_parsed(landed, lexicon, observed)
     run.contents.write.mode("errorifexists").parquet(f"{run_dir}/contents")
     contents = spark.read.parquet(f"{run_dir}/contents")
     texts, links = news.ct.split_links(contents)
@@ -204,8 +206,8 @@ def analysis_cycle(
         {"report": run.report, "feeds": fd.feed_sources(landed), "links": links, "texts": texts}, as_of
     )
     report = store.read_all("report")
-    audit = audit_counts(landed, contents, run.articles, report, lexicon)
-    audit.write.mode("errorifexists").parquet(f"{run_dir}/audit_counts")
+    counts = {**stage_counts(landed, contents, lexicon), **observed.get, "report": report.count()}
+    audit_frame(spark, counts).write.mode("errorifexists").parquet(f"{run_dir}/audit_counts")
     if categories is not None:
         report = report.where(F.col("category").isin(categories))
     return {"report": report, "metadata": metadata, "store": store, "run_dir": run_dir}
