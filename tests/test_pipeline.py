@@ -82,3 +82,22 @@ def test_batch_run_audit_matches_the_audit_query(spark, small_tables):
     assert recorded["id_collisions"] == 0
     assert recorded["report"] == out["report"].count()
     assert spark.read.parquet(f"{out['run_dir']}/rejects").count() == recorded["rejected"]
+
+
+def test_current_cycle_parse_equals_full_parse(spark, small_tables):
+    from tidings.operators import feeds as fd
+    from tidings.sources import feeds
+
+    payloads = read_table(spark, small_tables, "feed_payloads")
+    full = fd.current_cycles(feeds.parse_once(payloads))
+    part = fd.current_cycles(feeds.parse_current(payloads))
+    assert _rows(part) == _rows(full)
+    # a category whose newest status-200 cycle holds only malformed payloads falls back
+    newest = payloads.where("category = 'world' and status = 200").agg(F.max("cycle_id")).first()[0]
+    broken = payloads.withColumn(
+        "body", F.when((F.col("category") == "world") & (F.col("cycle_id") == newest), F.lit("<rss><channel>")).otherwise(F.col("body"))
+    )
+    full = fd.current_cycles(feeds.parse_once(broken))
+    part = fd.current_cycles(feeds.parse_current(broken))
+    assert _rows(part) == _rows(full)
+    assert dict(map(tuple, part.collect()))["world"] < newest

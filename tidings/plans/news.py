@@ -2,7 +2,7 @@
 
 ``analyse`` declares the whole run as one plan per category set. Its shape at scale:
 
-* payload bodies are parsed where they are read (no shuffle);
+* only each category's current cycle is parsed, where it is read (no shuffle);
 * items are deduplicated per ``(category, url)``: shuffle 1, partially aggregated;
 * texts, entity matching, sentiment scoring and the per-article vote all keep that
   hash partitioning, so the vote and the entity-to-article join add no shuffle;
@@ -59,7 +59,7 @@ def analyse(payloads: DataFrame, lexicon: DataFrame) -> Analysis:
     shuffles are the item deduplication and the report grouping. A very large
     gazetteer is matched by a join on checkpointed texts instead.
     """
-    return analyse_parsed(feeds.parse_once(payloads), lexicon)
+    return analyse_parsed(feeds.parse_current(payloads), lexicon)
 
 
 def analyse_parsed(parsed: DataFrame, lexicon: DataFrame, observation=None) -> Analysis:
@@ -110,7 +110,7 @@ def _items(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    parsed = feeds.parse_once(read_table(spark, tables_dir, "feed_payloads"))
+    parsed = feeds.parse_current(read_table(spark, tables_dir, "feed_payloads"))
     return ct.dedupe_items(feeds.items_of(parsed), fd.current_cycles(parsed))
 
 

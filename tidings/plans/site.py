@@ -31,7 +31,7 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def feed_sources_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Usable source feeds of each category's current cycle."""
-    return fd.feed_sources(_parsed(spark, tables_dir))
+    return fd.feed_sources(feeds.parse_current(read_table(spark, tables_dir, "feed_payloads"), keep_title=True))
 
 
 def display_times_job(spark: SparkSession, tables_dir: str, zone: str = "America/Los_Angeles") -> DataFrame:
@@ -95,9 +95,10 @@ def category_overview(ranking: DataFrame, sources: DataFrame, metadata: DataFram
 def category_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked entities, source feeds and stamp of every stamped category."""
     parsed = _parsed(spark, tables_dir)
-    ranking = rp.positivity(news.analyse_parsed(parsed, read_table(spark, tables_dir, "term_lexicon")).report)
+    current = feeds.parse_current(read_table(spark, tables_dir, "feed_payloads"), keep_title=True)
+    ranking = rp.positivity(news.analyse_parsed(current, read_table(spark, tables_dir, "term_lexicon")).report)
     metadata = merge_metadata(spark.createDataFrame([], METADATA_SCHEMA), fd.cycle_stamp_changes(parsed))
-    return category_overview(ranking, fd.feed_sources(parsed), metadata)
+    return category_overview(ranking, fd.feed_sources(current), metadata)
 
 
 def category_page_job(

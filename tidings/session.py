@@ -61,3 +61,13 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def ensure_table(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The Parquet table at ``path``, created empty with ``schema`` when missing.
+
+    Appending an empty frame creates the folder once and changes nothing after, so
+    readers never probe for a path that may not exist.
+    """
+    spark.createDataFrame([], schema).write.mode("append").parquet(path)
+    return spark.read.schema(schema).parquet(path)

@@ -205,6 +205,34 @@ def parse_once(payloads: DataFrame, keep_title: bool = False) -> DataFrame:
     return materialize(parsed.drop("body"))
 
 
+def parse_current(payloads: DataFrame, keep_title: bool = False) -> DataFrame:
+    """Parsed rows covering each category's current cycle, parsing as little as possible.
+
+    A category's current cycle is its newest cycle with an accepted payload. Only a
+    status-200 payload with a category can be accepted, so the newest such cycle is
+    found from small columns alone, without reading or parsing bodies, and only
+    that cycle is parsed. A category none of whose payloads there are accepted also
+    gets its older cycles parsed, so the result always holds its true current cycle
+    and nothing accepted from a newer one. Downstream ``current_cycles`` then picks
+    the exact cycle.
+    """
+    candidates = (
+        payloads.where((F.col("status") == 200) & F.col("category").isNotNull())
+        .groupBy("category")
+        .agg(F.max("cycle_id").alias("cycle_id"))
+    )
+    candidates = materialize(candidates)
+    newest = parse_once(payloads.join(F.broadcast(candidates), ["category", "cycle_id"], "left_semi"), keep_title)
+    settled = newest.where(F.col("reason").isNull()).select("category").distinct()
+    unsettled = candidates.join(settled, "category", "left_anti")
+    if unsettled.isEmpty():
+        return newest
+    older = payloads.join(
+        F.broadcast(unsettled.withColumnRenamed("cycle_id", "_newest")), "category"
+    ).where(F.col("cycle_id") < F.col("_newest")).drop("_newest")
+    return newest.unionByName(parse_once(older, keep_title))
+
+
 def ingest_feeds(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Route every payload to its parser: (items, rejects).
 

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators.subscribers import EMAIL_PATTERN
 from tidings.functions.vocab import FREQUENCIES
+from tidings.session import ensure_table
 
 REQUEST_SCHEMA = "token string, email string, frequency string, requested_at timestamp"
 CONFIRMATION_SCHEMA = "token string, confirmed_at timestamp"
@@ -34,22 +35,18 @@ class VerifiedSink:
         self.spark = spark
         self.root = f"{out_dir.rstrip('/')}/verified"
 
+    def _versions(self) -> DataFrame:
+        return ensure_table(self.spark, f"{self.root}/_versions", "batch_id long")
+
     def current(self) -> DataFrame:
-        try:
-            versions = self.spark.read.parquet(f"{self.root}/_versions").orderBy(F.desc("batch_id")).first()
-        except Exception:
-            versions = None
+        versions = self._versions().orderBy(F.desc("batch_id")).first()
         if versions is None:
             return self.spark.createDataFrame([], VERIFIED_SCHEMA)
         return self.spark.read.schema(VERIFIED_SCHEMA).parquet(f"{self.root}/v={versions['batch_id']}")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         path = f"{self.root}/v={batch_id}"
-        try:
-            done = self.spark.read.parquet(f"{self.root}/_versions").where(F.col("batch_id") == batch_id).count() > 0
-        except Exception:
-            done = False
-        if done:
+        if self._versions().where(F.col("batch_id") == batch_id).count() > 0:
             return
         merged = (
             self.current()
