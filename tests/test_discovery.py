@@ -2,6 +2,7 @@ import datetime as dt
 
 from tidings.operators import discovery as dv
 
+# Sites, pages and robots rules below are made up for the test.
 PAGES = "page_id long, url string, status int, html string, fetched_at timestamp"
 SITES = "site_id long, site_url string, added_at timestamp"
 RULES = "host string, user_agent string, directive string, path string, line_no int"

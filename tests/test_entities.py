@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 from tidings.operators import entities as en
 
 
+# Names, titles and tags below are made up for the test.
+
+
 def _names(spark, names):
     df = spark.createDataFrame(
         [("world", i, 0, n, "ORG") for i, n in enumerate(names)],

@@ -1,5 +1,7 @@
 from tidings.sources import feeds
 
+# All feed bodies below are made up for the test; TRUNCATED and JSON are deliberately not
+# well-formed XML.
 SCHEMA = "payload_id long, cycle_id int, category string, feed_url string, status int, content_type string, body string, fetched_at timestamp, landed_at timestamp"
 
 RSS2 = ('<?xml version="1.0"?><rss version="2.0" xmlns:media="http://m.example/"><channel><title>Chan &amp; Co</title>'
