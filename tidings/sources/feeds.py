@@ -137,6 +137,7 @@ def routed_entries(feed_url: Column, doc: Column) -> Column:
 
 PARSED_TYPE = f"struct<well_formed:boolean,items:array<{ITEM_TYPE}>>"
 SPREAD_CONF = "spark.tidings.payloadPartitions"
+MAX_INLINE_CATEGORIES = 1000
 
 
 def _spread(payloads: DataFrame) -> DataFrame:
@@ -214,23 +215,35 @@ def parse_current(payloads: DataFrame, keep_title: bool = False) -> DataFrame:
     that cycle is parsed. A category none of whose payloads there are accepted also
     gets its older cycles parsed, so the result always holds its true current cycle
     and nothing accepted from a newer one. Downstream ``current_cycles`` then picks
-    the exact cycle.
+    the exact cycle. The newest cycles (one row per category) become a filter on
+    ``cycle_id`` that the Parquet scan can use to skip row groups; beyond
+    ``MAX_INLINE_CATEGORIES`` categories everything is parsed instead.
     """
     candidates = (
         payloads.where((F.col("status") == 200) & F.col("category").isNotNull())
         .groupBy("category")
         .agg(F.max("cycle_id").alias("cycle_id"))
+        .limit(MAX_INLINE_CATEGORIES + 1)
+        .collect()
     )
-    candidates = materialize(candidates)
-    newest = parse_once(payloads.join(F.broadcast(candidates), ["category", "cycle_id"], "left_semi"), keep_title)
-    settled = newest.where(F.col("reason").isNull()).select("category").distinct()
-    unsettled = candidates.join(settled, "category", "left_anti")
-    if unsettled.isEmpty():
+    if len(candidates) > MAX_INLINE_CATEGORIES:
+        return parse_once(payloads, keep_title)
+    if not candidates:
+        return parse_once(payloads.where(F.lit(False)), keep_title)
+    newest_cycle = None
+    for row in candidates:
+        term = (F.col("category") == row["category"]) & (F.col("cycle_id") == row["cycle_id"])
+        newest_cycle = term if newest_cycle is None else newest_cycle | term
+    newest = parse_once(payloads.where(newest_cycle), keep_title)
+    settled = {r["category"] for r in newest.where(F.col("reason").isNull()).select("category").distinct().collect()}
+    unsettled = [r for r in candidates if r["category"] not in settled]
+    if not unsettled:
         return newest
-    older = payloads.join(
-        F.broadcast(unsettled.withColumnRenamed("cycle_id", "_newest")), "category"
-    ).where(F.col("cycle_id") < F.col("_newest")).drop("_newest")
-    return newest.unionByName(parse_once(older, keep_title))
+    older_cycles = None
+    for row in unsettled:
+        term = (F.col("category") == row["category"]) & (F.col("cycle_id") < row["cycle_id"])
+        older_cycles = term if older_cycles is None else older_cycles | term
+    return newest.unionByName(parse_once(payloads.where(older_cycles), keep_title))
 
 
 def ingest_feeds(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
