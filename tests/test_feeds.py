@@ -98,3 +98,19 @@ def test_feed_title_is_first_title_anywhere(spark):
     df = spark.createDataFrame([(b,) for b in bodies], "body string")
     got = [r.t for r in df.select(feeds.feed_title(F.col("body")).alias("t")).collect()]
     assert got == ["Item first", "A &amp; B", "A &amp; B", ""]
+
+
+def test_preset_files_feed_the_catalog(spark, tmp_path):
+    from tidings.sources.catalog import load_catalog, preset_catalog
+
+    # preset lists made up for the test
+    news = tmp_path / "feeds-news.json"
+    news.write_text('{"urls": [" HTTPS://A.example.org/rss ", "https://a.example.org/rss", "https://b.example.org/x"]}')
+    empty = tmp_path / "feeds-markets.json"
+    empty.write_text('{"urls": []}')
+    rows = load_catalog(preset_catalog(spark, {"world": str(news), "markets": str(empty)})).collect()
+    assert sorted((r.category, r.url, r.host) for r in rows) == [
+        ("world", "https://A.example.org/rss", "a.example.org"),
+        ("world", "https://a.example.org/rss", "a.example.org"),
+        ("world", "https://b.example.org/x", "b.example.org"),
+    ]

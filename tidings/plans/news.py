@@ -8,8 +8,11 @@
   hash partitioning, so the vote and the entity-to-article join add no shuffle;
 * the report groups by ``(category, entity_name)``: shuffle 2.
 
-The texts table feeds two branches (entities and sentiment), so it is checkpointed
-once to the shared checkpoint folder; the parse upstream then runs once.
+The parsed payload rows are checkpointed once to the shared checkpoint folder,
+so the current-cycle lookup and the items read the same parse. Titles are matched
+against the gazetteer in the same per-row pass that scores sentiment, and each
+title's matches travel with its article's vote, so no join back to the texts is
+needed.
 """
 
 from __future__ import annotations

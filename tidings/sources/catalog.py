@@ -39,6 +39,27 @@ def load_catalog(catalog: DataFrame) -> DataFrame:
     )
 
 
+PRESET_SCHEMA = "urls array<string>"
+
+
+def preset_catalog(spark, files: dict[str, str]) -> DataFrame:
+    """Catalog rows from preset files holding ``{"urls": [...]}``, one file per category.
+
+    ``files`` maps a category to its preset file; the result has the catalog's
+    ``category``, ``url`` and ``preset_file`` columns and feeds ``load_catalog``.
+    """
+    frames = [
+        spark.read.schema(PRESET_SCHEMA).option("multiLine", True).json(path).select(
+            F.lit(category).alias("category"), F.explode_outer("urls").alias("url"), F.lit(path).alias("preset_file")
+        )
+        for category, path in sorted(files.items())
+    ]
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.where(F.col("url").isNotNull())
+
+
 def _uniform(seed: int, *cols: str) -> Column:
     """A reproducible number in [0, 1) from a seeded hash of ``cols``."""
     bits = F.xxhash64(F.lit(seed), *cols).bitwiseAND(F.lit((1 << 53) - 1))
