@@ -1,3 +1,5 @@
+import pytest
+
 from tidings.sources import feeds
 
 # All feed bodies below are made up for the test; TRUNCATED and JSON are deliberately not
@@ -114,3 +116,80 @@ def test_preset_files_feed_the_catalog(spark, tmp_path):
         ("world", "https://a.example.org/rss", "a.example.org"),
         ("world", "https://b.example.org/x", "b.example.org"),
     ]
+
+
+def _parse_plain_xml(body):
+    """A tree of (name, attributes, children, text) by expat without namespace processing.
+
+    Prefixed names such as ``media:title`` stay distinct from ``title``; entities are
+    decoded once and CDATA is kept literally. Returns None when the body is not
+    well-formed XML.
+    """
+    import xml.parsers.expat
+
+    root = {"name": None, "attrs": {}, "children": [], "text": []}
+    stack = [root]
+    parser = xml.parsers.expat.ParserCreate()
+
+    def start(name, attrs):
+        node = {"name": name, "attrs": attrs, "children": [], "text": []}
+        stack[-1]["children"].append(node)
+        stack.append(node)
+
+    def end(name):
+        stack.pop()
+
+    def chars(data):
+        stack[-1]["text"].append(data)
+
+    parser.StartElementHandler = start
+    parser.EndElementHandler = end
+    parser.CharacterDataHandler = chars
+    try:
+        parser.Parse(body, True)
+    except xml.parsers.expat.ExpatError:
+        return None
+    return root["children"][0] if root["children"] else None
+
+
+def _brute_force_items(body, kind):
+    doc = _parse_plain_xml(body)
+    if doc is None:
+        return None
+
+    def kids(node, name):
+        return [c for c in node["children"] if c["name"] == name]
+
+    def text(node):
+        return "" if node is None else "".join(node["text"]).strip(" \t\r\n\x0b\x0c")
+
+    def first(node, name):
+        found = kids(node, name)
+        return found[0] if found else None
+
+    out = []
+    if kind == "rss":
+        entries = [i for c in kids(doc, "channel") for i in kids(c, "item")] + kids(doc, "item")
+        for pos, it in enumerate(entries):
+            out.append((pos, text(first(it, "link")), text(first(it, "title")), text(first(it, "description"))))
+    else:
+        for pos, it in enumerate(kids(doc, "entry")):
+            link = first(it, "link")
+            href = "" if link is None else link["attrs"].get("href", "").strip()
+            out.append((pos, href, text(first(it, "title")), text(first(it, "content"))))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_parsers_agree_with_a_brute_force_parse(spark, tables_root, scale):
+    import os
+
+    payloads = spark.read.parquet(os.path.join(tables_root, scale, "feed_payloads.parquet"))
+    rows = payloads.where("status = 200 and body is not null and body != ''").select("payload_id", "body").distinct().collect()
+    for kind, parser in (("rss", feeds.rss_items), ("atom", feeds.atom_items)):
+        got = {}
+        for r in parser(payloads).collect():
+            got.setdefault(r.payload_id, []).append((r.item_pos, r.url, r.title, r.body))
+        for r in rows:
+            expected = _brute_force_items(r.body, kind) or []
+            assert sorted(got.get(r.payload_id, [])) == expected, (kind, r.payload_id)
