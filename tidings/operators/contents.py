@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from tidings.functions import ids
 from tidings.functions import text as tx
 from tidings.sources.feeds import AGGREGATOR_HOST
+from tidings.operators.util import broadcast_if_small
 
 ITEM_KEY = ["payload_id", "item_pos", "related_pos"]
 
@@ -79,11 +80,11 @@ def dedupe_items(items: DataFrame, current: DataFrame | None = None) -> DataFram
 
     The survivor is the least (is_related, feed_url, item_pos, related_pos,
     payload_id). ``current`` gives each category's current cycle; by default it is
-    the newest cycle among the items. It has one row per category, so it is
-    broadcast; the deduplication aggregates map-side before its shuffle, which keeps
+    the newest cycle among the items. It has one row per category and is broadcast
+    after a size check; the deduplication aggregates map-side before its shuffle, which keeps
     a URL repeated in many feeds from concentrating rows in one task.
     """
-    current = F.broadcast(current_cycles(items) if current is None else current)
+    current = broadcast_if_small(current_cycles(items) if current is None else current)
     survivor = F.min(
         F.struct(
             "is_related", "feed_url", "item_pos", "related_pos", "payload_id", "cycle_id", "title", "body"

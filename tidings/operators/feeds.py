@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.functions import ids, times
 from tidings.sources.feeds import feed_title
 from tidings.sources.tables import stamp_key
+from tidings.operators.util import broadcast_if_small
 
 
 def accepted(parsed: DataFrame) -> DataFrame:
@@ -28,7 +29,7 @@ def current_cycles(parsed: DataFrame) -> DataFrame:
 
 def current_cycle_payloads(parsed: DataFrame) -> DataFrame:
     """Accepted payloads of each category's current cycle."""
-    return accepted(parsed).join(F.broadcast(current_cycles(parsed)), ["category", "cycle_id"], "left_semi")
+    return accepted(parsed).join(broadcast_if_small(current_cycles(parsed)), ["category", "cycle_id"], "left_semi")
 
 
 def feed_sources(parsed: DataFrame) -> DataFrame:

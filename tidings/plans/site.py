@@ -15,6 +15,7 @@ from tidings.sources.catalog import fetch_payloads, load_catalog, sample_feeds,
 from tidings.session import new_run_dir, read_table, warehouse_dir
 from tidings.sources import feeds
 from tidings.sources.tables import (
+from tidings.operators.util import broadcast_if_small
     METADATA_SCHEMA,
     STAMP_SUFFIX,
     SnapshotStore,
@@ -107,7 +108,7 @@ def category_page_job(
     """Ranked entities of one category with mood, type description and stamp."""
     page = news.top_entities_job(spark, tables_dir, category, min_score, limit, offset)
     stamp = stamps(merge_metadata_job(spark, tables_dir)).where(F.col("category") == category)
-    return page.withColumn("category", F.lit(category)).join(F.broadcast(stamp), "category").select(
+    return page.withColumn("category", F.lit(category)).join(broadcast_if_small(stamp), "category").select(
         "rank",
         "entity_name",
         "entity_type",
@@ -123,7 +124,7 @@ def home_page_job(spark: SparkSession, tables_dir: str, k: int = 8, min_score: i
     """Top entities of every stamped category with mood, above a positivity threshold."""
     top = news.top_entities_by_category_job(spark, tables_dir, k, min_score)
     stamp = stamps(merge_metadata_job(spark, tables_dir))
-    return top.join(F.broadcast(stamp), "category").select(
+    return top.join(broadcast_if_small(stamp), "category").select(
         "category",
         "rank",
         "entity_name",
