@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions import text as tx
 from tidings.functions.vocab import ENTITY_ALIASES, SKIPPED_ENTITY_TYPES, STOPLISTED_NAMES
+from tidings.operators import sentiment as st
 
 MAP_LOOKUP_LIMIT = 20_000
 BROADCAST_TERM_LIMIT = 2_000_000
@@ -118,6 +119,25 @@ class EntityMatcher:
         ).cast(MATCH_TYPE)
 
 
+def lexicon_lookups(lexicon: DataFrame) -> tuple["EntityMatcher | None", list | None]:
+    """The gazetteer matcher and the collected sentiment weights, in one job.
+
+    Each side is collected only up to its size limit; a side over its limit comes
+    back as None and its operator falls back to a join.
+    """
+    gaz = gazetteer(lexicon).select(
+        F.lit("entity").alias("kind"), "term", "label", F.lit(None).cast("double").alias("weight")
+    ).limit(MAP_LOOKUP_LIMIT + 1)
+    weights = st.term_weights(lexicon).select(
+        F.lit("sentiment").alias("kind"), "term", F.lit(None).cast("string").alias("label"), "weight"
+    ).limit(st.MAP_LOOKUP_LIMIT + 1)
+    rows = gaz.unionByName(weights).collect()
+    terms = [(r["term"], r["label"]) for r in rows if r["kind"] == "entity"]
+    scored = [r for r in rows if r["kind"] == "sentiment"]
+    matcher = None if len(terms) > MAP_LOOKUP_LIMIT else EntityMatcher(terms, max((len(t) for t, _ in terms), default=0))
+    return matcher, (None if len(scored) > st.MAP_LOOKUP_LIMIT else scored)
+
+
 def extract_entities(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Entity occurrences in ``titles`` (any frame with a ``text`` column).
 

@@ -39,10 +39,15 @@ def _tokens(text: Column) -> Column:
     return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda t: F.lower(t))
 
 
-def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Adds one annotation per text: ``begin`` 0, ``end`` (inclusive), ``label``, ``score``."""
+def score_sentiment(texts: DataFrame, lexicon: DataFrame, rows: list | None = None) -> DataFrame:
+    """Adds one annotation per text: ``begin`` 0, ``end`` (inclusive), ``label``, ``score``.
+
+    ``rows`` may hold the already collected ``term_weights`` of the lexicon (at most
+    ``MAP_LOOKUP_LIMIT`` of them), saving a job.
+    """
     weights = term_weights(lexicon)
-    rows = weights.limit(MAP_LOOKUP_LIMIT + 1).collect()
+    if rows is None:
+        rows = weights.limit(MAP_LOOKUP_LIMIT + 1).collect()
     if len(rows) <= MAP_LOOKUP_LIMIT:
         if rows:
             lookup = F.create_map(*[F.lit(x) for r in rows for x in (r["term"], float(r["weight"]))])

@@ -51,6 +51,7 @@ def payloads_of(spark: SparkSession, tables_dir: str, categories: list[str] | No
     return payloads
 
 
+MAX_INLINE_CYCLES = 1000
 MENTION_COLUMNS = ["category", "text_id", "begin", "entity_name", "entity_type", "sentiment", "text", "url"]
 
 
@@ -71,12 +72,14 @@ def analyse_parsed(parsed: DataFrame, lexicon: DataFrame, observation=None) -> A
     ``observation`` (a ``pyspark.sql.Observation``) receives article counts while the
     report is computed.
     """
-    current = fd.current_cycles(parsed)
+    current = fd.current_cycles(parsed).limit(MAX_INLINE_CYCLES + 1).collect()
+    if len(current) > MAX_INLINE_CYCLES:
+        current = fd.current_cycles(parsed)
     deduped = ct.dedupe_items(feeds.items_of(parsed), current)
     contents = ct.build_contents(deduped)
-    matcher = en.EntityMatcher.build(lexicon)
+    matcher, weights = en.lexicon_lookups(lexicon)
     if matcher is not None:
-        scored = st.score_sentiment(contents, lexicon)
+        scored = st.score_sentiment(contents, lexicon, weights)
         tagged = scored.withColumn(
             "_entities", F.when(F.col("text_type") == "title", matcher.matches(F.col("text")))
         )
