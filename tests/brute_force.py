@@ -241,3 +241,90 @@ def report(payload_rows, lexicon_rows, stoplist, phrases):
               len(e["all"]), len(e["pos"]), len(e["neg"]))
         for key, e in out.items()
     }, texts
+
+
+def survivors(payload_rows):
+    """(category, url) -> (payload_id, item_pos, related_pos) of each current item."""
+    seen, accepted_cycles, items = set(), {}, []
+    for r in payload_rows:
+        if r["payload_id"] in seen:
+            continue
+        seen.add(r["payload_id"])
+        reason, found = parse(r)
+        if reason is None:
+            accepted_cycles[r["category"]] = max(accepted_cycles.get(r["category"], -1), r["cycle_id"])
+            items += [(r, it) for it in found]
+    best = {}
+    for r, (pos, rel_pos, rel, url, _, _) in items:
+        if r["cycle_id"] != accepted_cycles[r["category"]]:
+            continue
+        order = (rel, r["feed_url"], pos, rel_pos, r["payload_id"])
+        key = (r["category"], url)
+        if key not in best or order < best[key]:
+            best[key] = order
+    return {k: (v[4], v[2], v[3]) for k, v in best.items()}
+
+
+def reasons(payload_rows):
+    out = {}
+    for r in payload_rows:
+        out[r["payload_id"]] = parse(r)[0]
+    return out
+
+
+def cycle_stamps(payload_rows):
+    """Last-updated key per category: long display form of the newest accepted cycle's latest fetch."""
+    from zoneinfo import ZoneInfo
+
+    latest = {}
+    for r in payload_rows:
+        if parse(r)[0] is None:
+            key = (r["category"], r["cycle_id"])
+            latest[key] = max(latest.get(key, r["fetched_at"]), r["fetched_at"])
+    newest = {}
+    for (category, cycle), ts in latest.items():
+        if category not in newest or cycle > newest[category][0]:
+            newest[category] = (cycle, ts)
+    zone = ZoneInfo("America/Los_Angeles")
+    out = {}
+    for category, (_, ts) in newest.items():
+        local = ts.astimezone(zone)
+        hour = local.hour % 12 or 12
+        out[f"{category}_page_analysis_last_updated"] = f"{local:%b} {local.day}, {local.year}, {hour}:{local:%M:%S} {local:%p}"
+    return out
+
+
+def _first_title(node):
+    if node["name"] == "title":
+        return node
+    for c in node["children"]:
+        found = _first_title(c)
+        if found is not None:
+            return found
+    return None
+
+
+def sources(payload_rows):
+    """(category, url) -> (feed_id, title, last_scraped) of each current-cycle feed."""
+    parsed, seen = [], set()
+    for r in payload_rows:
+        if r["payload_id"] in seen:
+            continue
+        seen.add(r["payload_id"])
+        if parse(r)[0] is None:
+            parsed.append(r)
+    newest = {}
+    for r in parsed:
+        newest[r["category"]] = max(newest.get(r["category"], -1), r["cycle_id"])
+    best = {}
+    for r in parsed:
+        if r["cycle_id"] != newest[r["category"]]:
+            continue
+        key = (r["category"], r["feed_url"])
+        if key not in best or (r["fetched_at"], r["payload_id"]) > (best[key]["fetched_at"], best[key]["payload_id"]):
+            best[key] = r
+    out = {}
+    for (category, url), r in best.items():
+        title = _text(_first_title(_parse_plain_xml(r["body"])))
+        out[(category, url)] = (stable_id(url), title or url, r["fetched_at"])
+    return out

@@ -28,3 +28,43 @@ def test_texts_and_report_match_the_plain_version(spark, tables_root, scale):
         for r in run.report.collect()
     }
     assert got == expected_report
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_ingest_dedupe_and_stamps_match_the_plain_version(spark, tables_root, scale):
+    import datetime as dt
+
+    from tidings.plans import site
+
+    tables = os.path.join(tables_root, scale)
+    rows = []
+    for r in read_table(spark, tables, "feed_payloads").collect():
+        d = r.asDict()
+        d["fetched_at"] = d["fetched_at"].replace(tzinfo=dt.timezone.utc)
+        rows.append(d)
+    got = {(r.category, r.url): (r.payload_id, r.item_pos, r.related_pos) for r in news.dedupe_items_job(spark, tables).collect()}
+    assert got == brute_force.survivors(rows)
+    from tidings.sources import feeds
+
+    _, rejects = feeds.ingest_feeds(read_table(spark, tables, "feed_payloads"))
+    expected = {k: v for k, v in brute_force.reasons(rows).items() if v is not None}
+    assert {r.payload_id: r.reason for r in rejects.collect()} == expected
+    stamps = dict(map(tuple, site.merge_metadata_job(spark, tables).collect()))
+    assert stamps == brute_force.cycle_stamps(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_feed_sources_match_the_plain_version(spark, tables_root, scale):
+    import datetime as dt
+
+    from tidings.plans import site
+
+    tables = os.path.join(tables_root, scale)
+    rows = []
+    for r in read_table(spark, tables, "feed_payloads").collect():
+        d = r.asDict()
+        d["fetched_at"] = d["fetched_at"].replace(tzinfo=dt.timezone.utc)
+        rows.append(d)
+    got = {(r.category, r.url): (r.feed_id, r.title, r.last_scraped.replace(tzinfo=dt.timezone.utc))
+           for r in site.feed_sources_job(spark, tables).collect()}
+    assert got == brute_force.sources(rows)
