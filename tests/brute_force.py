@@ -214,7 +214,7 @@ def report(payload_rows, lexicon_rows, stoplist, phrases):
             a["votes"][label] = a["votes"].get(label, 0) + (2 if t["text_type"] == "title" else 1)
             if t["text_type"] == "title":
                 a["title"] = (t, label)
-    mentions = []
+    mentions, pages = [], {}
     for (category, url), a in articles.items():
         if a["title"] is None:
             continue
@@ -229,6 +229,7 @@ def report(payload_rows, lexicon_rows, stoplist, phrases):
             name = canonical(term, stoplist)
             if name is not None:
                 mentions.append((category, name, kind, title["text_id"], win))
+                pages.setdefault((category, name, win), set()).add((title["text_id"], title["text"], url))
     out = {}
     for category, name, kind, text_id, sentiment in mentions:
         e = out.setdefault((category, name), {"types": {}, "pos": set(), "neg": set(), "all": set()})
@@ -236,11 +237,13 @@ def report(payload_rows, lexicon_rows, stoplist, phrases):
         e["all"].add(text_id)
         if sentiment in ("pos", "neg"):
             e[sentiment].add(text_id)
-    return {
+    report_rows = {
         key: (min(e["types"], key=lambda k: (-e["types"][k], k)), sorted(e["pos"]), sorted(e["neg"]),
               len(e["all"]), len(e["pos"]), len(e["neg"]))
         for key, e in out.items()
-    }, texts
+    }
+    first_pages = {key: sorted(rows)[:100] for key, rows in pages.items() if key[2] in ("pos", "neg")}
+    return report_rows, texts, first_pages
 
 
 def survivors(payload_rows):

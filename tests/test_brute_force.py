@@ -15,7 +15,7 @@ def test_texts_and_report_match_the_plain_version(spark, tables_root, scale):
     tables = os.path.join(tables_root, scale)
     payloads = [r.asDict() for r in read_table(spark, tables, "feed_payloads").collect()]
     lexicon = [r.asDict() for r in read_table(spark, tables, "term_lexicon").collect()]
-    expected_report, expected_texts = brute_force.report(payloads, lexicon, set(STOPLISTED_NAMES), NEGATIVE_PHRASES)
+    expected_report, expected_texts, expected_pages = brute_force.report(payloads, lexicon, set(STOPLISTED_NAMES), NEGATIVE_PHRASES)
 
     run = news.run_analysis(spark, tables)
     got_texts = {(r.category, r.text_id): (r.url, r.text_type, r.pos, r.text, r.link_id) for r in run.contents.collect()}
@@ -29,6 +29,11 @@ def test_texts_and_report_match_the_plain_version(spark, tables_root, scale):
     }
     assert got == expected_report
 
+    pages = {}
+    for r in news.entity_mentions_job(spark, tables).collect():
+        pages.setdefault((r.category, r.entity_name, r.side), []).append((r.text_id, r.text, r.url))
+    assert {k: sorted(v) for k, v in pages.items()} == expected_pages
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_dedupe_and_stamps_match_the_plain_version(spark, tables_root, scale):
