@@ -121,3 +121,15 @@ def test_extract_articles_keeps_prose_and_drops_boilerplate(spark):
     assert r.title == "The Headline"
     assert r.text == "The first paragraph tells the story in plain words.\nA second paragraph adds more detail about what happened."
     assert r.excerpt == "The first paragraph tells the story in plain words. A second paragraph adds more detail about what happened."
+
+
+def test_redirect_chain_stops_at_the_hop_limit(spark):
+    pages = [(i, f"http://c{i}.example/", 200, f"<redirect><newLocation>http://c{i + 1}.example/</newLocation></redirect>", T)
+             for i in range(12)]
+    pages_df = spark.createDataFrame(pages, PAGES)
+    sites = spark.createDataFrame([(1, "http://c0.example/", T), (2, "http://c9.example/", T)], SITES)
+    index = dv.page_index(pages_df)
+    got = {r.site_id: (r.final_url, r.hops, r.stopped)
+           for r in dv.resolve_redirects(dv.classify_sites(sites, index), index, max_hops=4).collect()}
+    assert got[1] == ("http://c4.example/", 4, "max_hops")
+    assert got[2] == ("http://c12.example/", 3, "missing")
