@@ -122,3 +122,21 @@ def test_chunk_entities_dangling_inside_tag_of_other_type_starts_a_span(spark):
     df = spark.createDataFrame([(1, "m", "ner", 1, "a b c", anns)], schema)
     rows = en.chunk_entities(df).orderBy("span_pos").collect()
     assert [(r.begin, r.end, r.entity_type) for r in rows] == [(0, 0, "ORG"), (2, 4, "PERSON")]
+
+
+def test_large_lexicon_paths_agree_with_the_map_paths(spark, monkeypatch):
+    from tidings.operators import sentiment as st
+
+    lexicon = spark.createDataFrame(
+        [("Ann Lee", "entity", "PERSON", None), ("Ann", "entity", "PERSON", None), ("Lee Corp", "entity", "ORG", None),
+         ("wins", "sentiment", "pos", 2.0), ("loses", "sentiment", "neg", 1.0)],
+        "term string, kind string, label string, weight double",
+    )
+    titles = spark.createDataFrame(
+        [(1, "Ann Lee Corp wins"), (2, "Lee Corp loses to Ann"), (3, "nothing")], "text_id long, text string")
+    by_map = sorted(map(tuple, en.extract_entities(titles, lexicon).collect()))
+    scores_map = sorted(map(tuple, st.score_sentiment(titles, lexicon).collect()))
+    monkeypatch.setattr(en, "MAP_LOOKUP_LIMIT", 0)
+    monkeypatch.setattr(st, "MAP_LOOKUP_LIMIT", 0)
+    assert sorted(map(tuple, en.extract_entities(titles, lexicon).collect())) == by_map
+    assert sorted(map(tuple, st.score_sentiment(titles, lexicon).collect())) == scores_map

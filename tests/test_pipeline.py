@@ -101,3 +101,13 @@ def test_current_cycle_parse_equals_full_parse(spark, small_tables):
     part = fd.current_cycles(feeds.parse_current(broken))
     assert _rows(part) == _rows(full)
     assert dict(map(tuple, part.collect()))["world"] < newest
+
+
+def test_large_lexicon_plan_gives_the_same_report(spark, small_tables, analysis, monkeypatch):
+    from tidings.operators import entities as en
+    from tidings.operators import sentiment as st
+
+    monkeypatch.setattr(en, "MAP_LOOKUP_LIMIT", 0)
+    monkeypatch.setattr(st, "MAP_LOOKUP_LIMIT", 0)
+    joined = news.run_analysis(spark, small_tables)
+    assert _rows(joined.report) == _rows(analysis.report)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidings.functions import text as tx
 from tidings.functions.vocab import ENTITY_ALIASES, SKIPPED_ENTITY_TYPES, STOPLISTED_NAMES
 from tidings.operators import sentiment as st
+from tidings.session import materialize
 
 MAP_LOOKUP_LIMIT = 20_000
 BROADCAST_TERM_LIMIT = 2_000_000
@@ -153,8 +154,11 @@ def extract_entities(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
 
 
 def _extract_by_join(titles: DataFrame, gaz: DataFrame, max_chars: int, n_terms: int) -> DataFrame:
-    """Large gazetteers: candidate rows joined to the terms, then picked per title."""
-    keyed = titles.withColumn("_row", F.monotonically_increasing_id())
+    """Large gazetteers: candidate rows joined to the terms, then picked per title.
+
+    The titles are checkpointed with their row keys first, so both uses see the same keys.
+    """
+    keyed = materialize(titles.withColumn("_row", F.monotonically_increasing_id()))
     text = F.col("text")
     cands = keyed.select(
         "_row", "text", F.explode(candidate_spans(text, max_chars)).alias("_c")

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.labels import normalize_label
 from tidings.functions.vocab import NEGATIVE_PHRASES
+from tidings.session import materialize
 
 MAP_LOOKUP_LIMIT = 50_000
 TITLE_WEIGHT = 2
@@ -70,8 +71,11 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, rows: list | None = No
 
 
 def _score_by_join(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Large lexicons: tokens joined to weights, summed per text and joined back."""
-    keyed = texts.withColumn("_row", F.monotonically_increasing_id())
+    """Large lexicons: tokens joined to weights, summed per text and joined back.
+
+    The texts are checkpointed with their row keys first, so both uses see the same keys.
+    """
+    keyed = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
     sums = (
         keyed.select("_row", F.posexplode(_tokens(F.col("text"))).alias("_p", "term"))
         .join(weights, "term")
