@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from tidings.operators import models as md
 from tidings.plans import models
-from tidings.session import new_run_dir, read_table
+from tidings.session import read_table
 
 
 def test_embedding_classifier_laws(spark, tables_root):
@@ -30,13 +30,13 @@ def test_saved_model_reloads_to_the_same_predictions(spark, tables_root):
     tables = os.path.join(tables_root, "sf0.01")
     gold = read_table(spark, tables, "gold_sentences")
     train = gold.where("actual is not null and text_id % 10 != 0").withColumn("target", F.split("actual", "/")[0])
-    path = new_run_dir(spark, "model-test")
-    fitted, reloaded = md.fit_save_reload(train, path)
-    fitted2, reloaded2 = md.fit_save_reload(train, path)
+    fitted, reloaded, path = md.fit_save_reload(train)
     texts = gold.select("text_id", "text")
     a = {r.text_id: r.predicted_label for r in md.with_labels(fitted, fitted.transform(texts)).collect()}
-    b = {r.text_id: r.predicted_label for r in md.with_labels(reloaded2, reloaded2.transform(texts)).collect()}
+    b = {r.text_id: r.predicted_label for r in md.with_labels(reloaded, reloaded.transform(texts)).collect()}
     assert a == b
+    # saving again over the same folder replaces it
+    fitted.write().overwrite().save(path)
 
 
 def test_trained_classifier_beats_the_bars(spark, tables_root):

@@ -13,6 +13,8 @@ from pyspark.ml.classification import LogisticRegression, NaiveBayes
 from pyspark.ml.feature import CountVectorizer, IndexToString, RegexTokenizer, StringIndexer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, Window
+
+from tidings.session import new_run_dir
 from pyspark.sql import functions as F
 
 NEUTRAL_THRESHOLD = 0.7
@@ -117,11 +119,18 @@ def with_labels(model: PipelineModel, scored: DataFrame) -> DataFrame:
     return IndexToString(inputCol="prediction", outputCol="predicted_label", labels=labels).transform(scored)
 
 
-def fit_save_reload(train: DataFrame, path: str, label_col: str = "target") -> tuple[PipelineModel, PipelineModel]:
-    """Fit the text classifier, save it over ``path`` and load it back."""
+def fit_save_reload(train: DataFrame, label_col: str = "target") -> tuple[PipelineModel, PipelineModel, str]:
+    """Fit the text classifier, save it in a new folder of this run, and load it back.
+
+    The model is saved twice to that folder, the second save replacing the first, so
+    replacing a saved copy is exercised on every run; only this run's own copy is
+    ever replaced. Returns the fitted model, the reloaded one and the folder.
+    """
     fitted = text_classifier(label_col).fit(train)
+    path = new_run_dir(train.sparkSession, "text_classifier")
+    fitted.write().save(path)
     fitted.write().overwrite().save(path)
-    return fitted, PipelineModel.load(path)
+    return fitted, PipelineModel.load(path), path
 
 
 def binary_sentiment(model: PipelineModel, texts: DataFrame) -> DataFrame:

@@ -67,8 +67,7 @@ def saved_model_scores_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fit a text classifier, overwrite its saved copy, reload it and score every gold sentence."""
     gold = read_table(spark, tables_dir, "gold_sentences")
     train = _gold_targets(gold).where(~_holdout("text_id", 10))
-    path = new_run_dir(spark, "saved_model")
-    _, reloaded = md.fit_save_reload(train, path)
+    _, reloaded, _ = md.fit_save_reload(train)
     scored = md.with_labels(reloaded, reloaded.transform(gold.select("text_id", "text")))
     return scored.select("text_id", F.col("predicted_label").alias("prediction"))
 

@@ -184,7 +184,7 @@ def split_links_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The texts table; the links table is written beside it in the work area."""
     texts, links = ct.split_links(_contents(spark, tables_dir))
     out = new_run_dir(spark, "split_links")
-    links.write.mode("overwrite").partitionBy("category").parquet(f"{out}/links")
+    links.write.mode("errorifexists").partitionBy("category").parquet(f"{out}/links")
     return texts
 
 

@@ -5,11 +5,14 @@ to confirmation clicks with an event-time interval join on the token. Watermarks
 both sides let Spark drop a token's state once no click within its 24 hours can
 still arrive (clicks are at most two hours out of order). Matches go through
 ``foreachBatch`` into a table keeping the earliest confirmation per token, written
-as a new version per batch and skipped when a batch is replayed.
+to a new folder per batch and recorded only after the write, so a replayed batch
+is skipped and a failed attempt leaves nothing that readers follow.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,16 +39,16 @@ class VerifiedSink:
         self.root = f"{out_dir.rstrip('/')}/verified"
 
     def _versions(self) -> DataFrame:
-        return ensure_table(self.spark, f"{self.root}/_versions", "batch_id long")
+        return ensure_table(self.spark, f"{self.root}/_versions", "batch_id long, path string")
 
     def current(self) -> DataFrame:
         versions = self._versions().orderBy(F.desc("batch_id")).first()
         if versions is None:
             return self.spark.createDataFrame([], VERIFIED_SCHEMA)
-        return self.spark.read.schema(VERIFIED_SCHEMA).parquet(f"{self.root}/v={versions['batch_id']}")
+        return self.spark.read.schema(VERIFIED_SCHEMA).parquet(versions["path"])
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/v={batch_id}"
+        path = f"{self.root}/v={batch_id}-{uuid.uuid4().hex}"
         if self._versions().where(F.col("batch_id") == batch_id).count() > 0:
             return
         merged = (
@@ -55,8 +58,10 @@ class VerifiedSink:
             .agg(F.min_by(F.struct("email", "frequency", "requested_at", "confirmed_at"), "confirmed_at").alias("v"))
             .select("token", "v.*")
         )
-        merged.write.mode("overwrite").parquet(path)
-        self.spark.createDataFrame([(batch_id,)], "batch_id long").write.mode("append").parquet(f"{self.root}/_versions")
+        merged.write.mode("errorifexists").parquet(path)
+        self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(
+            f"{self.root}/_versions"
+        )
 
 
 def verify_signups_stream(
