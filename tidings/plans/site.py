@@ -240,3 +240,29 @@ def fetch_payloads_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     archive = read_table(spark, tables_dir, "feed_payloads")
     next_cycle = archive.agg(F.max("cycle_id")).first()[0] or 0
     return fetch_payloads(load_catalog_job(spark, tables_dir), next_cycle + 1, DEFAULT_AS_OF, archive)
+
+
+# Reference SQL (DuckDB dialect, tables as views under their names) stating what the
+# display-time and catalog queries return; the test suite compares the jobs with it.
+
+DISPLAY_TIMES_SQL = """
+WITH p AS (SELECT DISTINCT payload_id, fetched_at FROM feed_payloads),
+f AS (SELECT payload_id, fetched_at,
+             strftime(timezone('America/Los_Angeles', fetched_at), '%b %-d, %Y, %-I:%M:%S %p') AS long_form,
+             strftime(timezone('America/Los_Angeles', fetched_at), '%a, %-d %b %Y') AS short_form
+      FROM p)
+SELECT payload_id, long_form, short_form, date_trunc('second', fetched_at) AS parsed FROM f
+"""
+
+LISTED_FEEDS_SQL = """
+WITH t AS (
+  SELECT DISTINCT category,
+         CASE WHEN regexp_matches(trim(url, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '^[A-Za-z][A-Za-z0-9+.\\-]*://')
+              THEN lower(regexp_extract(trim(url, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '^([A-Za-z][A-Za-z0-9+.\\-]*)://', 1))
+                   || regexp_replace(trim(url, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)), '^[A-Za-z][A-Za-z0-9+.\\-]*', '')
+              ELSE trim(url, ' ' || chr(9) || chr(10) || chr(13) || chr(11) || chr(12)) END AS url
+  FROM feed_catalog WHERE category IS NOT NULL AND url IS NOT NULL)
+SELECT category, url,
+       nullif(lower(regexp_extract(url, '^[A-Za-z][A-Za-z0-9+.\\-]*://(?:[^/?#@]*@)?([^/?#:]*)', 1)), '') AS host
+FROM t
+"""
