@@ -200,3 +200,18 @@ SELECT * FROM (
 """
 
 SUBSCRIBER_CAPACITY_SQL = "SELECT count(*) AS subscribers, count(*) >= 100 AS at_capacity FROM subscriber_list"
+
+MERGED_SUBSCRIBERS_SQL = f"""
+WITH v AS ({VERIFIED_SIGNUPS_SQL}),
+pe AS (SELECT email, arg_max(frequency, struct_pack(c := confirmed_at, t := token)) AS new_frequency,
+              min(confirmed_at) AS first_confirmed
+       FROM v GROUP BY email),
+top AS (SELECT coalesce(max(subscriber_id), 0) AS top FROM subscriber_list)
+SELECT s.subscriber_id, s.email, s.created_at, coalesce(pe.new_frequency, s.frequency) AS frequency,
+       s.last_digest_at, s.metadata
+FROM subscriber_list s LEFT JOIN pe USING (email)
+UNION ALL
+SELECT top.top + row_number() OVER (ORDER BY pe.email) AS subscriber_id, pe.email, pe.first_confirmed AS created_at,
+       pe.new_frequency AS frequency, CAST(NULL AS TIMESTAMPTZ) AS last_digest_at, CAST(NULL AS VARCHAR) AS metadata
+FROM pe, top WHERE pe.email NOT IN (SELECT email FROM subscriber_list)
+"""
