@@ -143,3 +143,20 @@ SELECT model, texts, correct, CASE WHEN texts > 0 THEN correct / texts END AS ac
        CAST(row_number() OVER (ORDER BY CASE WHEN texts > 0 THEN correct / texts END DESC NULLS LAST, model) AS INTEGER) AS rank
 FROM ({MODEL_COMPARISON_SQL})
 """
+
+ENTITY_SPANS_SQL = """
+WITH o AS (SELECT DISTINCT ON (output_id) * FROM model_outputs WHERE task = 'ner' AND annotations IS NOT NULL ORDER BY output_id),
+t AS (SELECT output_id, text_id, text, unnest(annotations) AS a, generate_subscripts(annotations, 1) AS i FROM o),
+u AS (SELECT output_id, text_id, text, i, a."begin" AS b, a."end" AS e, coalesce(a.result, 'O') AS tag FROM t),
+v AS (SELECT *, substr(tag, 3) AS kind, lag(tag) OVER (PARTITION BY output_id ORDER BY i) AS prev_tag FROM u),
+x AS (SELECT *,
+             starts_with(tag, 'B-') OR (starts_with(tag, 'I-') AND NOT coalesce(
+                 regexp_matches(prev_tag, '^[BI]-') AND substr(prev_tag, 3) = kind, false)) AS is_start
+      FROM v),
+y AS (SELECT *, sum(CASE WHEN is_start THEN 1 ELSE 0 END) OVER (PARTITION BY output_id ORDER BY i) AS span_no FROM x),
+z AS (SELECT output_id, text_id, text, span_no, arg_min(b, i) AS b, arg_max(e, i) AS e, arg_min(kind, i) AS kind
+      FROM y WHERE span_no > 0 AND (is_start OR starts_with(tag, 'I-')) GROUP BY ALL)
+SELECT output_id, CAST(span_no - 1 AS INTEGER) AS span_pos, text_id, b AS "begin", e AS "end", kind AS entity_type,
+       substr(text, b + 1, e - b + 1) AS entity_name
+FROM z
+"""
