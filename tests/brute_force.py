@@ -214,14 +214,16 @@ def report(payload_rows, lexicon_rows, stoplist, phrases):
             a["votes"][label] = a["votes"].get(label, 0) + (2 if t["text_type"] == "title" else 1)
             if t["text_type"] == "title":
                 a["title"] = (t, label)
-    mentions, pages = [], {}
+    mentions, pages, winners = [], {}, {}
     for (category, url), a in articles.items():
         if a["title"] is None:
             continue
         title, title_label = a["title"]
         win = min(a["votes"], key=lambda l: (-a["votes"][l], l != title_label, l))
+        voted = (win, a["votes"][win])
         if any(p in title["text"].lower() for p in phrases):
             win = "neg"
+        winners[(category, title["text_id"])] = (voted[0], voted[1], win, a["votes"])
         for begin, term in find_terms(title["text"], labels):
             kind = labels[term]
             if kind in SKIP_TYPES:
@@ -243,7 +245,7 @@ def report(payload_rows, lexicon_rows, stoplist, phrases):
         for key, e in out.items()
     }
     first_pages = {key: sorted(rows)[:100] for key, rows in pages.items() if key[2] in ("pos", "neg")}
-    return report_rows, texts, first_pages
+    return report_rows, texts, first_pages, winners
 
 
 def survivors(payload_rows):

@@ -15,7 +15,7 @@ def test_texts_and_report_match_the_plain_version(spark, tables_root, scale):
     tables = os.path.join(tables_root, scale)
     payloads = [r.asDict() for r in read_table(spark, tables, "feed_payloads").collect()]
     lexicon = [r.asDict() for r in read_table(spark, tables, "term_lexicon").collect()]
-    expected_report, expected_texts, expected_pages = brute_force.report(payloads, lexicon, set(STOPLISTED_NAMES), NEGATIVE_PHRASES)
+    expected_report, expected_texts, expected_pages, expected_articles = brute_force.report(payloads, lexicon, set(STOPLISTED_NAMES), NEGATIVE_PHRASES)
 
     run = news.run_analysis(spark, tables)
     got_texts = {(r.category, r.text_id): (r.url, r.text_type, r.pos, r.text, r.link_id) for r in run.contents.collect()}
@@ -34,6 +34,16 @@ def test_texts_and_report_match_the_plain_version(spark, tables_root, scale):
         pages.setdefault((r.category, r.entity_name, r.side), []).append((r.text_id, r.text, r.url))
     assert {k: sorted(v) for k, v in pages.items()} == expected_pages
 
+    voted = {(r.category, r.text_id): (r.sentiment, r.votes) for r in news.article_sentiment_job(spark, tables).collect()}
+    assert voted == {k: (v[0], v[1]) for k, v in expected_articles.items()}
+    final = {(r.category, r.text_id): r.sentiment for r in news.override_sentiment_job(spark, tables).collect()}
+    assert final == {k: v[2] for k, v in expected_articles.items()}
+    titles = {r.text_id: r.link_id for r in run.contents.where("text_type = 'title'").collect()}
+    tallies = {(r.category, r.link_id, r.sentiment): r.votes for r in news.sentiment_votes_job(spark, tables).collect()}
+    for (category, text_id), (_, _, _, votes) in expected_articles.items():
+        for label, n in votes.items():
+            assert tallies[(category, titles[text_id], label)] == n
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 def test_ingest_dedupe_and_stamps_match_the_plain_version(spark, tables_root, scale):
