@@ -333,3 +333,30 @@ def sources(payload_rows):
         title = _text(_first_title(_parse_plain_xml(r["body"])))
         out[(category, url)] = (stable_id(url), title or url, r["fetched_at"])
     return out
+
+
+def title_entities(texts, lexicon_rows, stoplist):
+    """(extracted, filtered, canonical) entity rows of every title, keyed by (category, text_id, begin)."""
+    labels = {}
+    for r in lexicon_rows:
+        if r["kind"] == "entity":
+            labels[r["term"]] = min(labels.get(r["term"], r["label"]), r["label"])
+    extracted, filtered, canon = {}, {}, {}
+    for t in texts:
+        if t["text_type"] != "title":
+            continue
+        for begin, term in find_terms(t["text"], labels):
+            k = (t["category"], t["text_id"], begin)
+            kind = labels[term]
+            extracted[k] = (term, kind)
+            if kind in SKIP_TYPES:
+                continue
+            trimmed = re.sub(r"\W+$|^\W+", "", term, flags=re.A)
+            if trimmed.lower() in stoplist:
+                continue
+            titled = " ".join(w[:1].upper() + w[1:].lower() for w in trimmed.split(" "))
+            if titled == "":
+                continue
+            filtered[k] = (titled, kind)
+            canon[k] = (canonical(term, stoplist), kind)
+    return extracted, filtered, canon

@@ -83,3 +83,16 @@ def test_feed_sources_match_the_plain_version(spark, tables_root, scale):
     got = {(r.category, r.url): (r.feed_id, r.title, r.last_scraped.replace(tzinfo=dt.timezone.utc))
            for r in site.feed_sources_job(spark, tables).collect()}
     assert got == brute_force.sources(rows)
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_entity_steps_match_the_plain_version(spark, tables_root, scale):
+    tables = os.path.join(tables_root, scale)
+    payloads = [r.asDict() for r in read_table(spark, tables, "feed_payloads").collect()]
+    lexicon = [r.asDict() for r in read_table(spark, tables, "term_lexicon").collect()]
+    texts = brute_force.contents(payloads)
+    extracted, filtered, canon = brute_force.title_entities(texts, lexicon, set(STOPLISTED_NAMES))
+    for job, expected in ((news.extract_entities_job, extracted), (news.filter_entities_job, filtered),
+                          (news.canonical_entities_job, canon)):
+        got = {(r.category, r.text_id, r.begin): (r.entity_name, r.entity_type) for r in job(spark, tables).collect()}
+        assert got == expected, job.__name__
