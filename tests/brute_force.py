@@ -360,3 +360,33 @@ def title_entities(texts, lexicon_rows, stoplist):
             filtered[k] = (titled, kind)
             canon[k] = (canonical(term, stoplist), kind)
     return extracted, filtered, canon
+
+
+def text_scores(texts, lexicon_rows):
+    """(category, text_id) -> (score, label) by the lexicon rules."""
+    weights = {}
+    for r in lexicon_rows:
+        if r["kind"] == "sentiment":
+            key = (r["term"].lower(), r["label"])
+            weights.setdefault(key, None)
+            if r["weight"] is not None:
+                weights[key] = r["weight"] if weights[key] is None else max(weights[key], r["weight"])
+    net = {}
+    for (term, label), w in weights.items():
+        net[term] = net.get(term, 0.0) + (0.0 if w is None else (w if label == "pos" else -w if label == "neg" else 0.0))
+    out = {}
+    for t in texts:
+        score = sum(net.get(tok.lower(), 0.0) for tok in re.findall(r"[^\W\d_]+", t["text"]))
+        out[(t["category"], t["text_id"])] = (score, "POSITIVE" if score > 0 else "NEGATIVE")
+    return out
+
+
+def rankings(report_rows, k=8):
+    """Positivity per entity and the top k of each category by mentions, then name."""
+    scores = {key: round(v[4] / v[3] * 100) for key, v in report_rows.items()}
+    top = {}
+    for category in {c for c, _ in report_rows}:
+        names = sorted((n for c, n in report_rows if c == category), key=lambda n: (-report_rows[(category, n)][3], n.encode()))
+        for rank, name in enumerate(names[:k], 1):
+            top[(category, rank)] = (name, scores[(category, name)])
+    return scores, top

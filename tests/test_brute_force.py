@@ -34,6 +34,18 @@ def test_texts_and_report_match_the_plain_version(spark, tables_root, scale):
         pages.setdefault((r.category, r.entity_name, r.side), []).append((r.text_id, r.text, r.url))
     assert {k: sorted(v) for k, v in pages.items()} == expected_pages
 
+    scored = {(r.category, r.text_id): (r.score, r.label) for r in news.score_sentiment_job(spark, tables).collect()}
+    expected_scores = brute_force.text_scores(expected_texts, lexicon)
+    assert {k: v[1] for k, v in scored.items()} == {k: v[1] for k, v in expected_scores.items()}
+    assert all(abs(scored[k][0] - v[0]) < 1e-9 for k, v in expected_scores.items())
+
+    scores, top = brute_force.rankings(expected_report)
+    got_scores = {(r.category, r.entity_name): r.positivity_score for r in news.positivity_job(spark, tables).collect()}
+    assert got_scores == scores
+    got_top = {(r.category, r.rank): (r.entity_name, r.positivity_score)
+               for r in news.top_entities_by_category_job(spark, tables).collect()}
+    assert got_top == top
+
     voted = {(r.category, r.text_id): (r.sentiment, r.votes) for r in news.article_sentiment_job(spark, tables).collect()}
     assert voted == {k: (v[0], v[1]) for k, v in expected_articles.items()}
     final = {(r.category, r.text_id): r.sentiment for r in news.override_sentiment_job(spark, tables).collect()}
