@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tidings.llm.decontamination import remove_passages
 from tidings.llm.lines import drop_shared_lines
 from tidings.session import read_table
 
@@ -14,3 +15,12 @@ def shared_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     kept = F.sha2(F.coalesce("text", F.lit("")), 256).alias("kept_sha256")
     return drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", kept)
+
+
+def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, how many of its words lie in benchmark passages, and which items those come from."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    items = F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256")
+    return remove_passages(docs, read_table(spark, tables_dir, "benchmark")).select(
+        "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated")
+    )
