@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.decontamination import remove_passages
 from tidings.llm.lines import drop_shared_lines
+from tidings.llm.near_duplicates import near_duplicates
 from tidings.session import read_table
 
 
@@ -24,3 +25,8 @@ def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return remove_passages(docs, read_table(spark, tables_dir, "benchmark")).select(
         "doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"), items, (F.col("n_hit") > 0).alias("contaminated")
     )
+
+
+def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the group of documents that share at least 80% of its four-word shingles."""
+    return near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
