@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.llm.decontamination import remove_passages
 from tidings.llm.lines import drop_shared_lines
 from tidings.llm.near_duplicates import near_duplicates
+from tidings.llm.quality import judge_quality
 from tidings.session import read_table
 
 
@@ -30,3 +31,9 @@ def benchmark_passages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicates_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the group of documents that share at least 80% of its four-word shingles."""
     return near_duplicates(read_table(spark, tables_dir, "documents"), width=4)
+
+
+def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, its text counts and whether it passes the basic rules and is no outlier of its kind."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
+    return judge_quality(docs).drop("text", "lang", "source")
