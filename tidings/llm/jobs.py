@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tidings.llm.decontamination import remove_passages
 from tidings.llm.lines import drop_shared_lines
 from tidings.llm.near_duplicates import near_duplicates
+from tidings.llm.packing import pack_sequences
 from tidings.llm.quality import judge_quality
 from tidings.session import read_table
 
@@ -37,3 +38,8 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, its text counts and whether it passes the basic rules and is no outlier of its kind."""
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang", "source")
     return judge_quality(docs).drop("text", "lang", "source")
+
+
+def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The training sequence, and the place in it, of every piece of every document."""
+    return pack_sequences(read_table(spark, tables_dir, "documents"))
