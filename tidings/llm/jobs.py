@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,14 @@ from tidings.llm.decontamination import remove_passages
 from tidings.llm.lines import drop_shared_lines
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.packing import pack_sequences
+from tidings.llm.pseudonyms import pseudonymise
 from tidings.llm.quality import judge_quality
 from tidings.session import read_table
 
+#: The setting that holds the secret key of pseudonyms. Without it each run draws a new key,
+#: and pseudonyms are linked within that run only.
+PSEUDONYM_KEY = "spark.tidings.pseudonym.key"
+
 
 def shared_lines_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, how many lines it has, how many of them others repeat, and the digest of what is left."""
@@ -43,3 +50,10 @@ def quality_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def packed_sequences_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The training sequence, and the place in it, of every piece of every document."""
     return pack_sequences(read_table(spark, tables_dir, "documents"))
+
+
+def pseudonyms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document with keyed pseudonyms for its personal data, and where they stand."""
+    key = spark.conf.get(PSEUDONYM_KEY, None)
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    return pseudonymise(docs, key.encode() if key else secrets.token_bytes(32))
