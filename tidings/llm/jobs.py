@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.llm.decontamination import remove_passages
+from tidings.llm.licenses import find_licenses
 from tidings.llm.lines import drop_shared_lines
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.packing import pack_sequences
@@ -57,3 +58,8 @@ def pseudonyms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     key = spark.conf.get(PSEUDONYM_KEY, None)
     docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
     return pseudonymise(docs, key.encode() if key else secrets.token_bytes(32))
+
+
+def licenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document, the licence texts and notices found in it."""
+    return find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")

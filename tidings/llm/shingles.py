@@ -63,12 +63,18 @@ def words_of_texts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
         start = stop
 
 
+def shingles_of(words: np.ndarray, width: int) -> np.ndarray:
+    """The hash of every ``width`` words in a row."""
+    shingles = words[: max(0, len(words) - width + 1)]
+    for k in range(1, width if len(shingles) else 0):
+        shingles = mix(shingles * np.uint64(BASE) + words[k : k + len(shingles)])
+    return shingles
+
+
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
     """For each text the sorted hashes of its distinct ``width``-word shingles; fewer words make one shingle."""
     for _, words, ends in words_of_texts(texts):
-        shingles = words[: max(0, len(words) - width + 1)]
-        for k in range(1, width if len(shingles) else 0):
-            shingles = mix(shingles * np.uint64(BASE) + words[k : k + len(shingles)])
+        shingles = shingles_of(words, width)
         start = 0
         for end in ends.tolist():
             if end - start >= width:
