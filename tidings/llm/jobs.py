@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import secrets
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,7 +15,9 @@ from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.packing import pack_sequences
 from tidings.llm.pseudonyms import pseudonymise
 from tidings.llm.quality import judge_quality
-from tidings.session import read_table
+from tidings.llm.toxicity import fit_toxicity, score_toxicity
+from tidings.llm.warc import normalise_archives, read_archives, write_archives
+from tidings.session import new_run_dir, read_table
 
 #: The setting that holds the secret key of pseudonyms. Without it each run draws a new key,
 #: and pseudonyms are linked within that run only.
@@ -63,3 +66,20 @@ def pseudonyms_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licenses_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document, the licence texts and notices found in it."""
     return find_licenses(read_table(spark, tables_dir, "documents").select("doc_id", "text")).drop("text")
+
+
+def toxicity_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's toxicity score, by a model that a fifth of the documents take no part in training."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text", "lang")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = fit_toxicity(docs, read_table(spark, tables_dir, "labels").filter(~held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"), "toxic")
+
+
+def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's record, read back from the normalised WARC archives that the pages were written to."""
+    folder = new_run_dir(spark, "warc")
+    written = write_archives(read_table(spark, tables_dir, "pages"), f"{folder}/streams", f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
+    records = read_archives(normalise_archives(written, f"{folder}/archives"))
+    return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

@@ -31,8 +31,11 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     return tuple(np.cumprod(np.r_[1, np.full(size, b, np.uint64)], dtype=np.uint64) for b in (BASE, BASE_INVERSE))
 
 
-def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The hash of every word in the joined bytes of texts that stop at ``ends``, and how many words precede each end."""
+def _word_hashes(data: np.ndarray, ends: np.ndarray, beginnings: tuple[int, ...]) -> tuple[np.ndarray, np.ndarray]:
+    """The hash of every word in the joined bytes of texts that stop at ``ends``, and how many words precede each end.
+
+    With ``beginnings``, a row for each word: its hash, then those of its first so many bytes.
+    """
     word = ~SPACE[data]
     first, last = word.copy(), word.copy()
     first[1:] &= ~word[:-1]
@@ -45,10 +48,14 @@ def _word_hashes(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.nda
     up, down = _powers(size)
     total = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(BYTE_CODES[data] * up[: len(data)], out=total[1:])
-    return mix((total[last + 1] - total[first]) * down[first]), np.searchsorted(first, ends)
+    hashes = mix((total[last + 1] - total[first]) * down[first])
+    if beginnings:
+        parts = ((total[np.minimum(last + 1, first + n)] - total[first]) * down[first] + np.uint64(n) for n in beginnings)
+        hashes = np.stack([hashes, *map(mix, parts)], axis=1)
+    return hashes, np.searchsorted(first, ends)
 
 
-def words_of_texts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def words_of_texts(texts: pa.Array, beginnings: tuple[int, ...] = ()) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(number of the first text, word hashes, words before the end of each text) for chunks of a batch.
 
     ``texts`` are binary; a null has no words. Words are runs without ASCII white space, A-Z lower-cased.
@@ -59,7 +66,7 @@ def words_of_texts(texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarra
     start = 0
     while start < len(texts):
         stop = max(start + 1, int(np.searchsorted(offsets, offsets[start] + CHUNK_BYTES, "right")) - 1)
-        yield start, *_word_hashes(data[offsets[start] : offsets[stop]], offsets[start + 1 : stop + 1] - offsets[start])
+        yield start, *_word_hashes(data[offsets[start] : offsets[stop]], offsets[start + 1 : stop + 1] - offsets[start], beginnings)
         start = stop
 
 
