@@ -16,9 +16,18 @@ from tidings.llm.packing import pack_sequences
 from tidings.llm.pseudonyms import pseudonymise
 from tidings.llm.quality import judge_quality
 from tidings.llm.toxicity import fit_toxicity, score_toxicity
+from tidings.llm.url_templates import judge_urls
 from tidings.llm.warc import normalise_archives, read_archives, write_archives
 from tidings.session import new_run_dir, read_table
 
+#: Which sites and sections the corpus takes pages from; the longest rule that fits a URL decides.
+SITE_RULES = [
+    ("allow", "com/"),
+    ("block", "example.com/en/"),
+    ("allow", "www.example.com/en/"),
+    ("block", "net/es/"),
+    ("block", "net/fr/"),
+]
 #: The setting that holds the secret key of pseudonyms. Without it each run draws a new key,
 #: and pseudonyms are linked within that run only.
 PSEUDONYM_KEY = "spark.tidings.pseudonym.key"
@@ -83,3 +92,8 @@ def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     written = write_archives(read_table(spark, tables_dir, "pages"), f"{folder}/streams", f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%SZ}")
     records = read_archives(normalise_archives(written, f"{folder}/archives"))
     return records.select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every page's URL with the site rule or path template that allows or blocks it."""
+    return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES).drop("url")
