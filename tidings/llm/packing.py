@@ -40,7 +40,7 @@ def pack(lengths: list[int], capacities: tuple[int, ...], sequence_cost: int) ->
             if not bins_with[free]:
                 some ^= 1 << free
         else:
-            free = min((c for c in capacities if c >= length), key=lambda c: ((c + sequence_cost) / max(1, min(c, left)), c))
+            free = min((c for c in capacities if c >= length), key=lambda c: ((c + sequence_cost) / max(1, min(c, left)), -c))
             chosen = len(filled)
             filled.append(0)
         of.append(chosen)
