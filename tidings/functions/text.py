@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from tidings.functions.vocab import SENTENCE_ABBREVIATIONS
 
-# A markup tag or one ASCII white-space character; runs of either separate pieces.
-MARKUP_RUN = r"(?:<[^>]+>|\s)+"
+# A markup tag.
+TAG = r"<[^>]+>"
 # An HTML character reference with the white space around it.
 ESCAPE = r"\s*&\S*;\s*"
 # A web address up to its last word character.
@@ -27,7 +27,8 @@ MIN_SENTENCE_CHARS = 10
 
 def strip_markup(col: Column) -> Column:
     """Drop tags, collapse ASCII white space to one space, trim; keeps case and entities."""
-    spaced = F.regexp_replace(col, MARKUP_RUN, " ")
+    # Two plain patterns: one repeated group of both would recurse once for each tag or space.
+    spaced = F.regexp_replace(F.regexp_replace(col, TAG, " "), r"\s+", " ")
     return F.regexp_replace(spaced, r"^ | $", "")
 
 
@@ -78,4 +79,4 @@ def trim_space(col: Column) -> Column:
 
 def strip_tags_and_trim(col: Column) -> Column:
     """Delete markup tags and remove surrounding white space."""
-    return trim_space(F.regexp_replace(col, r"<[^>]+>", ""))
+    return trim_space(F.regexp_replace(col, TAG, ""))

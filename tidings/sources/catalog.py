@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions.text import trim_space
+from tidings.functions.urls import url_host
 
 SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*)(://.*)$"
 
@@ -23,12 +24,6 @@ def normalize_url(url: Column) -> Column:
     ).otherwise(trimmed)
 
 
-def url_host(url: Column) -> Column:
-    """Lower-cased host of a URL, NULL when it has none or does not parse."""
-    host = F.lower(F.try_parse_url(url, F.lit("HOST")))
-    return F.when(host != "", host)
-
-
 def load_catalog(catalog: DataFrame) -> DataFrame:
     """Distinct (category, url) of listed feeds with their host."""
     return (

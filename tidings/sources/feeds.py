@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from tidings.functions.text import strip_tags_and_trim, trim_space
 from tidings.session import materialize
 
-RSS_ITEM = "struct<title:string,link:string,description:string>"
-ATOM_ENTRY = "struct<title:string,link:array<struct<_href:string>>,content:string>"
+RSS_ITEM = "struct<title:array<string>,link:array<string>,description:array<string>>"
+ATOM_ENTRY = "struct<title:array<string>,link:array<struct<_href:string>>,content:array<string>>"
 FEED_SCHEMA = (
-    f"struct<channel:struct<item:array<{RSS_ITEM}>>,item:array<{RSS_ITEM}>,"
+    f"struct<channel:array<struct<item:array<{RSS_ITEM}>>>,item:array<{RSS_ITEM}>,"
     f"entry:array<{ATOM_ENTRY}>,_corrupt_record:string>"
 )
 ITEM_TYPE = "struct<item_pos:int,related_pos:int,is_related:boolean,url:string,title:string,body:string>"
@@ -39,15 +39,32 @@ PAYLOAD_COLUMNS = ["payload_id", "cycle_id", "category", "feed_url", "status", "
 
 
 def parse_feed(body: Column) -> Column:
-    """The parsed feed struct of a body; malformed bodies set ``_corrupt_record``."""
-    return F.from_xml(body, FEED_SCHEMA, {"mode": "PERMISSIVE"})
+    """The parsed feed struct of a body.
+
+    It is NULL when anything but comments and white space follows the root element, and
+    has a ``_corrupt_record`` when the root element itself is malformed.
+    """
+    return F.when(_has_one_root(body), F.from_xml(body, FEED_SCHEMA, {"mode": "PERMISSIVE"}))
+
+
+def _has_one_root(body: Column) -> Column:
+    """Whether the tag that opens a body is also the last that closes, and no second feed begins."""
+    tags = F.regexp_replace(body, r"(?s)<!\[CDATA\[.*?\]\]>|<!--.*?-->|<\?.*?\?>", "")
+    opened = F.regexp_extract(tags, r"(?s)^[\s\uFEFF]*(?:<!DOCTYPE[^>\[]*(?:\[.*?\]\s*)?>\s*)?<([^\s/>]+)", 1)
+    closed = F.regexp_extract(tags, r"</([^\s>]+)\s*>\s*$", 1)
+    feed = "(?:rss|feed|rdf:RDF)"
+    begun, ended = (F.regexp_count(tags, F.lit(rf"<{slash}{feed}[\s/>]")) for slash in ("", "/"))
+    return ((opened == closed) & (begun <= 1) & (ended <= 1)) | tags.rlike(r"^\s*<[^<>]*/>\s*$")
+
+
+def _first(values: Column) -> Column:
+    return F.get(values, 0)
 
 
 def _rss_items(doc: Column) -> Column:
-    return F.concat(
-        F.coalesce(doc["channel"]["item"], F.array().cast(f"array<{RSS_ITEM}>")),
-        F.coalesce(doc["item"], F.array().cast(f"array<{RSS_ITEM}>")),
-    )
+    none = F.array().cast(f"array<{RSS_ITEM}>")
+    in_channels = F.flatten(F.transform(doc["channel"], lambda c: F.coalesce(c["item"], none)))
+    return F.concat(F.coalesce(in_channels, none), F.coalesce(doc["item"], none))
 
 
 def _as_items(entries: Column, url, title, body) -> Column:
@@ -68,9 +85,9 @@ def rss_entries(doc: Column, with_body: bool = True) -> Column:
     """Items of an RSS 2.0 or 1.0 document as the common item array."""
     return _as_items(
         _rss_items(doc),
-        lambda e: e["link"],
-        lambda e: e["title"],
-        (lambda e: e["description"]) if with_body else (lambda e: F.lit("")),
+        lambda e: _first(e["link"]),
+        lambda e: _first(e["title"]),
+        (lambda e: _first(e["description"])) if with_body else (lambda e: F.lit("")),
     )
 
 
@@ -80,8 +97,8 @@ def atom_entries(doc: Column) -> Column:
     return _as_items(
         entries,
         lambda e: F.get(e["link"], 0)["_href"],
-        lambda e: e["title"],
-        lambda e: e["content"],
+        lambda e: _first(e["title"]),
+        lambda e: _first(e["content"]),
     )
 
 
@@ -95,7 +112,7 @@ def aggregator_entries(doc: Column) -> Column:
     items = _rss_items(doc)
 
     def expand(e: Column, i: Column) -> Column:
-        description = F.coalesce(e["description"], F.lit(""))
+        description = F.coalesce(_first(e["description"]), F.lit(""))
         hrefs = F.regexp_extract_all(description, F.lit(ANCHOR), 1)
         texts = F.regexp_extract_all(description, F.lit(ANCHOR), 2)
         n_related = F.greatest(F.size(hrefs) - 1, F.lit(0))
@@ -114,8 +131,8 @@ def aggregator_entries(doc: Column) -> Column:
             i.cast("int").alias("item_pos"),
             F.lit(0).alias("related_pos"),
             F.lit(False).alias("is_related"),
-            F.coalesce(e["link"], F.lit("")).alias("url"),
-            F.coalesce(e["title"], F.lit("")).alias("title"),
+            F.coalesce(_first(e["link"]), F.lit("")).alias("url"),
+            F.coalesce(_first(e["title"]), F.lit("")).alias("title"),
             F.lit("").alias("body"),
         )
         return F.concat(F.array(main), related)
@@ -252,7 +269,7 @@ def ingest_feeds(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
     Items hold one row per item of each distinct accepted payload; rejects hold one
     row per distinct rejected payload with its reason.
     """
-    parsed = parsed_payloads(payloads)
+    parsed = parse_once(payloads)
     items = items_of(parsed).dropDuplicates(["payload_id", "item_pos", "related_pos"])
     rejects = (
         parsed.where(F.col("reason").isNotNull())
@@ -297,11 +314,12 @@ def aggregator_items(payloads: DataFrame) -> DataFrame:
     )
 
 
-HEADLINE_SCHEMA = "struct<articles:array<struct<title:variant,url:variant,source:variant>>>"
+HEADLINE_SCHEMA = "struct<articles:array<variant>>"
 
 
-def _json_string(value: Column) -> Column:
-    """A JSON value as text when it is a string; NULL for other types or absence."""
+def _json_string(element: Column, path: str) -> Column:
+    """The text at ``path`` of a JSON value; NULL for other types or absence."""
+    value = F.try_variant_get(element, path, "variant")
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
@@ -320,9 +338,9 @@ def headline_json_items(payloads: DataFrame) -> DataFrame:
         .select(
             "payload_id",
             F.col("item_pos").cast("int"),
-            _json_string(F.col("a")["title"]).alias("title"),
-            _json_string(F.col("a")["url"]).alias("url"),
-            _json_string(F.try_variant_get(F.col("a")["source"], "$.name", "variant")).alias("source_name"),
+            _json_string(F.col("a"), "$.title").alias("title"),
+            _json_string(F.col("a"), "$.url").alias("url"),
+            _json_string(F.col("a"), "$.source.name").alias("source_name"),
         )
         .dropDuplicates(["payload_id", "item_pos"])
     )
@@ -330,6 +348,8 @@ def headline_json_items(payloads: DataFrame) -> DataFrame:
 
 def feed_title(body: Column) -> Column:
     """Decoded, trimmed text of the first ``title`` element anywhere in a body."""
-    raw = F.regexp_extract(body, FIRST_TITLE, 1)
-    decoded = F.from_xml(F.concat(F.lit("<t>"), raw, F.lit("</t>")), "struct<_VALUE:string>")
+    cdata = r"(?s)(<!\[CDATA\[.*?\]\]>)"
+    raw = F.regexp_extract(F.regexp_replace(body, cdata + "|<!--.*?-->", "$1"), FIRST_TITLE, 1)
+    text = F.regexp_replace(raw, cdata + "|<[^>]*>", "$1")
+    decoded = F.from_xml(F.concat(F.lit("<t>"), text, F.lit("</t>")), "struct<_VALUE:string>")
     return F.coalesce(decoded["_VALUE"], F.lit(""))
