@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from tidings.operators.subscribers import EMAIL_PATTERN
 from tidings.functions.vocab import FREQUENCIES
 from tidings.session import ensure_table
+from tidings.sources.tables import stream_path
 
 REQUEST_SCHEMA = "token string, email string, frequency string, requested_at timestamp"
 CONFIRMATION_SCHEMA = "token string, confirmed_at timestamp"
@@ -66,21 +67,19 @@ class VerifiedSink:
 
 def verify_signups_stream(
     spark: SparkSession,
-    requests_dir: str,
-    confirmations_dir: str,
+    requests_table: str,
+    confirmations_table: str,
     out_dir: str,
-    requests_glob: str = "*.parquet",
-    confirmations_glob: str = "*.parquet",
     ttl: str = "24 hours",
     lateness: str = "2 hours",
 ) -> DataFrame:
     """Drain both streams and return the verified tokens."""
     requests = (
-        spark.readStream.schema(REQUEST_SCHEMA).option("pathGlobFilter", requests_glob).parquet(requests_dir)
+        spark.readStream.schema(REQUEST_SCHEMA).parquet(stream_path(requests_table))
         .withColumn("reason", _reason())
     )
     clicks = (
-        spark.readStream.schema(CONFIRMATION_SCHEMA).option("pathGlobFilter", confirmations_glob).parquet(confirmations_dir)
+        spark.readStream.schema(CONFIRMATION_SCHEMA).parquet(stream_path(confirmations_table))
         .where(F.col("token").isNotNull() & F.col("confirmed_at").isNotNull())
         .withWatermark("confirmed_at", lateness)
         .alias("c")
