@@ -36,16 +36,20 @@ def predictions(labelled: DataFrame) -> DataFrame:
 
 
 def compare_models(labelled: DataFrame, gold: DataFrame) -> DataFrame:
-    """Correct predictions out of the gold texts each model predicted, and label skew."""
+    """Correct predictions out of the gold texts each model predicted, and label skew.
+
+    A model that predicted no gold text has a row of zeros.
+    """
     known = gold.where(F.col("actual").isNotNull()).select("text_id", "actual")
-    joined = predictions(labelled).join(known, "text_id")
+    joined = predictions(labelled).join(known, "text_id", "left")
+    known = F.col("actual").isNotNull()
     correct = F.array_contains(F.split(F.col("actual"), "/"), F.col("prediction"))
     return joined.groupBy("model").agg(
-        F.count(F.lit(1)).alias("texts"),
-        F.count_if(correct).alias("correct"),
-        F.count_if(F.col("prediction") == "pos").alias("pos_predictions"),
-        F.count_if(F.col("prediction") == "neg").alias("neg_predictions"),
-        F.count_if(~F.col("prediction").isin("pos", "neg")).alias("other_predictions"),
+        F.count_if(known).alias("texts"),
+        F.count_if(known & correct).alias("correct"),
+        F.count_if(known & (F.col("prediction") == "pos")).alias("pos_predictions"),
+        F.count_if(known & (F.col("prediction") == "neg")).alias("neg_predictions"),
+        F.count_if(known & ~F.col("prediction").isin("pos", "neg")).alias("other_predictions"),
     )
 
 

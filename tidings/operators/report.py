@@ -62,6 +62,16 @@ def entity_report(mentions: DataFrame) -> DataFrame:
     )
 
 
+def mention_counts(mentions: DataFrame) -> DataFrame:
+    """The sizes that ``entity_report`` gives, without the ids behind them."""
+    return mentions.groupBy("category", "entity_name").agg(
+        F.mode("entity_type", True).alias("entity_type"),
+        F.count_distinct("text_id").alias("total_num_texts"),
+        F.count_distinct(F.when(F.col("sentiment") == "pos", F.col("text_id"))).alias("positive_mentions"),
+        F.count_distinct(F.when(F.col("sentiment") == "neg", F.col("text_id"))).alias("negative_mentions"),
+    )
+
+
 def check_report(report: DataFrame) -> DataFrame:
     """Rows breaking the report laws: overlapping id sets or more mentions than texts."""
     return report.where(
@@ -200,8 +210,8 @@ def recommend_reading(ranking: DataFrame, reading_pool: DataFrame, k: int = 3, s
     """Up to ``k`` seeded-random suggestions per entity and sentiment from the matching pool.
 
     The pool is ``negative`` for the ``negative`` sentiment, else the entity's type.
-    The pool table is small by nature (a curated list) and is broadcast after a size
-    check; each request picks its items by a seeded hash, so the choice is stable.
+    Each pool is one row with its items (a curated list); a request sorts its pool's
+    items by a seeded hash, so the choice is stable and only ``k`` of them become rows.
     """
     requests = ranking.select("category", "entity_name", "entity_type").withColumn(
         "sentiment", F.explode(F.array(F.lit("positive"), F.lit("negative")))
@@ -209,12 +219,14 @@ def recommend_reading(ranking: DataFrame, reading_pool: DataFrame, k: int = 3, s
     requests = requests.withColumn(
         "pool", F.when(F.col("sentiment") == "negative", F.lit("negative")).otherwise(F.col("entity_type"))
     )
-    pool = broadcast_if_small(reading_pool.select("pool", "item").distinct())
-    candidates = requests.join(pool, "pool")
-    order = F.xxhash64(F.lit(seed), "category", "entity_name", "sentiment", "item")
-    w = Window.partitionBy("category", "entity_name", "sentiment").orderBy(order, "item")
-    return (
-        candidates.withColumn("_r", F.row_number().over(w))
-        .where(F.col("_r") <= k)
-        .select("category", "entity_name", "sentiment", "item")
+    pools = reading_pool.where("item is not null").groupBy("pool").agg(F.collect_set("item").alias("items"))
+    candidates = requests.join(broadcast_if_small(pools), "pool")
+    keyed = F.transform(
+        "items",
+        lambda item: F.struct(
+            F.xxhash64(F.lit(seed), "category", "entity_name", "sentiment", item).alias("order"), item.alias("item")
+        ),
+    )
+    return candidates.select(
+        "category", "entity_name", "sentiment", F.explode(F.slice(F.array_sort(keyed), 1, k)["item"]).alias("item")
     )

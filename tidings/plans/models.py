@@ -129,12 +129,12 @@ FROM ({NORMALIZED_LABELS_SQL}) GROUP BY ALL
 MODEL_COMPARISON_SQL = f"""
 WITH c AS (SELECT model, text_id, label, count(*) AS n FROM ({NORMALIZED_LABELS_SQL}) GROUP BY ALL),
 p AS (SELECT model, text_id, arg_min(label, (-n, label)) AS prediction FROM c GROUP BY ALL),
-j AS (SELECT p.*, g.actual FROM p JOIN gold_sentences g USING (text_id) WHERE g.actual IS NOT NULL)
-SELECT model, count(*) AS texts,
+j AS (SELECT p.*, g.actual FROM p LEFT JOIN gold_sentences g ON g.text_id = p.text_id AND g.actual IS NOT NULL)
+SELECT model, count(actual) AS texts,
        count(*) FILTER (WHERE list_contains(string_split(actual, '/'), prediction)) AS correct,
-       count(*) FILTER (WHERE prediction = 'pos') AS pos_predictions,
-       count(*) FILTER (WHERE prediction = 'neg') AS neg_predictions,
-       count(*) FILTER (WHERE prediction NOT IN ('pos', 'neg')) AS other_predictions
+       count(*) FILTER (WHERE prediction = 'pos' AND actual IS NOT NULL) AS pos_predictions,
+       count(*) FILTER (WHERE prediction = 'neg' AND actual IS NOT NULL) AS neg_predictions,
+       count(*) FILTER (WHERE prediction NOT IN ('pos', 'neg') AND actual IS NOT NULL) AS other_predictions
 FROM j GROUP BY model
 """
 

@@ -42,6 +42,7 @@ class Analysis:
     articles: DataFrame
     mentions: DataFrame
     report: DataFrame
+    counts: DataFrame
 
 
 def payloads_of(spark: SparkSession, tables_dir: str, categories: list[str] | None = None) -> DataFrame:
@@ -97,7 +98,7 @@ def analyse_parsed(parsed: DataFrame, lexicon: DataFrame, observation=None) -> A
         entities = en.canonical_entities(en.filter_entities(en.extract_entities(titles, lexicon)))
         mentions = rp.entity_sentiments(entities, articles).select(*MENTION_COLUMNS)
     report = rp.entity_report(mentions)
-    return Analysis(parsed, deduped, contents, scored, articles, mentions, report)
+    return Analysis(parsed, deduped, contents, scored, articles, mentions, report, rp.mention_counts(mentions))
 
 
 def run_analysis(spark: SparkSession, tables_dir: str, categories: list[str] | None = None) -> Analysis:
@@ -258,7 +259,7 @@ def entity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def positivity_job(spark: SparkSession, tables_dir: str, min_score: int = 0) -> DataFrame:
     """Positivity score of each reported entity at or above ``min_score``."""
-    return rp.positivity(run_analysis(spark, tables_dir).report, min_score)
+    return rp.positivity(run_analysis(spark, tables_dir).counts, min_score)
 
 
 def mood_bands_job(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -270,8 +271,8 @@ def top_entities_job(
     spark: SparkSession, tables_dir: str, category: str = "world", min_score: int = 0, limit: int = 100, offset: int = 0
 ) -> DataFrame:
     """One page of a category's most-mentioned entities."""
-    report = run_analysis(spark, tables_dir, [category]).report
-    return rp.top_entities(rp.positivity(report, min_score), category, limit, offset)
+    counts = run_analysis(spark, tables_dir, [category]).counts
+    return rp.top_entities(rp.positivity(counts, min_score), category, limit, offset)
 
 
 def top_entities_by_category_job(spark: SparkSession, tables_dir: str, k: int = 8, min_score: int = 0) -> DataFrame:
@@ -291,7 +292,7 @@ def entity_mentions_job(
     """Headlines and urls behind each entity's positive and negative counts."""
     run = run_analysis(spark, tables_dir)
     sides = (side,) if side else ("pos", "neg")
-    return rp.entity_mentions(run.mentions, run.report, name, entity_type, sides, limit, offset)
+    return rp.entity_mentions(run.mentions, run.counts, name, entity_type, sides, limit, offset)
 
 
 def mentions_by_sentiment_job(

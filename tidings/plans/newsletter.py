@@ -83,7 +83,7 @@ def subscriber_capacity_job(spark: SparkSession, tables_dir: str, cap: int = 100
 
 
 def _top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return rp.top_entities_by_category(rp.positivity(news.run_analysis(spark, tables_dir).report), 8)
+    return rp.top_entities_by_category(rp.positivity(news.run_analysis(spark, tables_dir).counts), 8)
 
 
 def digest_outbox_job(spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -211,7 +211,8 @@ SELECT s.subscriber_id, s.email, s.created_at, coalesce(pe.new_frequency, s.freq
        s.last_digest_at, s.metadata
 FROM subscriber_list s LEFT JOIN pe USING (email)
 UNION ALL
-SELECT top.top + row_number() OVER (ORDER BY pe.email) AS subscriber_id, pe.email, pe.first_confirmed AS created_at,
+SELECT top.top + 1 + ('0x' || substr(md5(pe.email), 1, 4))::BIGINT
+           + 65536 * (row_number() OVER (PARTITION BY substr(md5(pe.email), 1, 4) ORDER BY pe.email) - 1) AS subscriber_id, pe.email, pe.first_confirmed AS created_at,
        pe.new_frequency AS frequency, CAST(NULL AS TIMESTAMPTZ) AS last_digest_at, CAST(NULL AS VARCHAR) AS metadata
 FROM pe, top WHERE pe.email NOT IN (SELECT email FROM subscriber_list)
 """

@@ -95,19 +95,26 @@ def category_overview(ranking: DataFrame, sources: DataFrame, metadata: DataFram
 
 def category_overview_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked entities, source feeds and stamp of every stamped category."""
-    parsed = _parsed(spark, tables_dir)
     current = feeds.parse_current(read_table(spark, tables_dir, "feed_payloads"), keep_title=True)
-    ranking = rp.positivity(news.analyse_parsed(current, read_table(spark, tables_dir, "term_lexicon")).report)
-    metadata = merge_metadata(spark.createDataFrame([], METADATA_SCHEMA), fd.cycle_stamp_changes(parsed))
+    ranking = rp.positivity(news.analyse_parsed(current, read_table(spark, tables_dir, "term_lexicon")).counts)
+    metadata = merge_metadata(spark.createDataFrame([], METADATA_SCHEMA), fd.cycle_stamp_changes(current))
     return category_overview(ranking, fd.feed_sources(current), metadata)
 
 
+def _counts_and_stamps(spark: SparkSession, tables_dir: str, categories: list[str] | None = None) -> tuple[DataFrame, DataFrame]:
+    """Mention counts and last-updated stamps, both from one parse of the current cycles."""
+    current = feeds.parse_current(news.payloads_of(spark, tables_dir, categories))
+    counts = news.analyse_parsed(current, read_table(spark, tables_dir, "term_lexicon")).counts
+    changes = fd.cycle_stamp_changes(current)
+    return counts, stamps(merge_metadata(spark.createDataFrame([], METADATA_SCHEMA), changes))
+
+
 def category_page_job(
     spark: SparkSession, tables_dir: str, category: str = "world", min_score: int = 0, limit: int = 100, offset: int = 0
 ) -> DataFrame:
     """Ranked entities of one category with mood, type description and stamp."""
-    page = news.top_entities_job(spark, tables_dir, category, min_score, limit, offset)
-    stamp = stamps(merge_metadata_job(spark, tables_dir)).where(F.col("category") == category)
+    counts, stamp = _counts_and_stamps(spark, tables_dir, [category])
+    page = rp.top_entities(rp.positivity(counts, min_score), category, limit, offset)
     return page.withColumn("category", F.lit(category)).join(broadcast_if_small(stamp), "category").select(
         "rank",
         "entity_name",
@@ -122,8 +129,8 @@ def category_page_job(
 
 def home_page_job(spark: SparkSession, tables_dir: str, k: int = 8, min_score: int = 50) -> DataFrame:
     """Top entities of every stamped category with mood, above a positivity threshold."""
-    top = news.top_entities_by_category_job(spark, tables_dir, k, min_score)
-    stamp = stamps(merge_metadata_job(spark, tables_dir))
+    counts, stamp = _counts_and_stamps(spark, tables_dir)
+    top = rp.top_entities_by_category(rp.positivity(counts, min_score), k)
     return top.join(broadcast_if_small(stamp), "category").select(
         "category",
         "rank",
@@ -138,7 +145,7 @@ def home_page_job(spark: SparkSession, tables_dir: str, k: int = 8, min_score: i
 def entity_page_job(spark: SparkSession, tables_dir: str, k: int = 8, limit: int = 100) -> DataFrame:
     """Both sides' mentions of every landing-page entity, with its type description."""
     run = news.run_analysis(spark, tables_dir)
-    top = rp.top_entities_by_category(rp.positivity(run.report), k)
+    top = rp.top_entities_by_category(rp.positivity(run.counts), k)
     mentions = rp.entity_mentions(
         run.mentions.join(top.select("category", "entity_name"), ["category", "entity_name"], "left_semi"),
         limit=limit,
@@ -203,15 +210,16 @@ def analysis_cycle(
     run.contents.write.mode("errorifexists").parquet(f"{run_dir}/contents")
     contents = spark.read.parquet(f"{run_dir}/contents")
     texts, links = news.ct.split_links(contents)
+    analysed = sorted(r["category"] for r in landed.where("category is not null").select("category").distinct().collect())
     store = SnapshotStore(spark, root or f"{warehouse_dir(spark)}/published")
     metadata = store.publish(
-        {"report": run.report, "feeds": fd.feed_sources(landed), "links": links, "texts": texts}, as_of
+        {"report": run.report, "feeds": fd.feed_sources(landed), "links": links, "texts": texts},
+        as_of,
+        categories=analysed,
     )
-    report = store.read_all("report")
+    report = store.read_all("report", analysed)
     counts = {**stage_counts(landed, contents, lexicon), **observed.get, "report": report.count()}
     audit_frame(spark, counts).write.mode("errorifexists").parquet(f"{run_dir}/audit_counts")
-    if categories is not None:
-        report = report.where(F.col("category").isin(categories))
     return {"report": report, "metadata": metadata, "store": store, "run_dir": run_dir}
 
 
