@@ -124,19 +124,12 @@ def test_chunk_entities_dangling_inside_tag_of_other_type_starts_a_span(spark):
     assert [(r.begin, r.end, r.entity_type) for r in rows] == [(0, 0, "ORG"), (2, 4, "PERSON")]
 
 
-def test_large_lexicon_paths_agree_with_the_map_paths(spark, monkeypatch):
-    from tidings.operators import sentiment as st
-
+def test_terms_in_long_titles_and_beyond_the_basic_plane(spark):
     lexicon = spark.createDataFrame(
-        [("Ann Lee", "entity", "PERSON", None), ("Ann", "entity", "PERSON", None), ("Lee Corp", "entity", "ORG", None),
-         ("wins", "sentiment", "pos", 2.0), ("loses", "sentiment", "neg", 1.0)],
+        [("Ann Lee", "entity", "PERSON", None), ("Ann", "entity", "PERSON", None), ("Lee Corp", "entity", "ORG", None)],
         "term string, kind string, label string, weight double",
     )
-    titles = spark.createDataFrame(
-        [(1, "Ann Lee Corp wins"), (2, "Lee Corp loses to Ann"), (3, "nothing")], "text_id long, text string")
-    by_map = sorted(map(tuple, en.extract_entities(titles, lexicon).collect()))
-    scores_map = sorted(map(tuple, st.score_sentiment(titles, lexicon).collect()))
-    monkeypatch.setattr(en, "MAP_LOOKUP_LIMIT", 0)
-    monkeypatch.setattr(st, "MAP_LOOKUP_LIMIT", 0)
-    assert sorted(map(tuple, en.extract_entities(titles, lexicon).collect())) == by_map
-    assert sorted(map(tuple, st.score_sentiment(titles, lexicon).collect())) == scores_map
+    filler = "word " * 4000
+    titles = [(1, "Ann Lee Corp"), (2, f"{filler}Lee Corp"), (3, "\U0001F600 Ann"), (4, None), (5, ""), (6, "Annex")]
+    found = en.extract_entities(spark.createDataFrame(titles, "text_id long, text string"), lexicon).collect()
+    assert sorted((r.text_id, r.begin, r.entity_name) for r in found) == [(1, 0, "Ann Lee"), (2, len(filler), "Lee Corp"), (3, 2, "Ann")]

@@ -57,6 +57,8 @@ def test_report_plan_has_no_python_stage_and_two_report_shuffles(analysis):
     # cycle (one row per category, broadcast) and the report grouping; the vote and
     # the entity-to-article step add none
     exchanges = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line]
+    # the lexicon's few terms are grouped on their own before they are broadcast
+    exchanges = [line for line in exchanges if "hashpartitioning(term#" not in line]
     assert len(exchanges) <= 3, plan
     assert any("url" in line for line in exchanges) and any("entity_name" in line for line in exchanges)
     assert "SortMergeJoin" not in plan
@@ -103,11 +105,13 @@ def test_current_cycle_parse_equals_full_parse(spark, small_tables):
     assert dict(map(tuple, part.collect()))["world"] < newest
 
 
-def test_large_lexicon_plan_gives_the_same_report(spark, small_tables, analysis, monkeypatch):
-    from tidings.operators import entities as en
-    from tidings.operators import sentiment as st
-
-    monkeypatch.setattr(en, "MAP_LOOKUP_LIMIT", 0)
-    monkeypatch.setattr(st, "MAP_LOOKUP_LIMIT", 0)
-    joined = news.run_analysis(spark, small_tables)
-    assert _rows(joined.report) == _rows(analysis.report)
+def test_report_is_the_same_with_a_large_lexicon(spark, small_tables, analysis):
+    lexicon = news.read_table(spark, small_tables, "term_lexicon")
+    unused = spark.range(60_000).select(
+        F.concat(F.lit("qx"), "id").alias("term"),
+        F.when(F.col("id") % 2 == 0, "entity").otherwise("sentiment").alias("kind"),
+        F.when(F.col("id") % 2 == 0, "ORG").otherwise("pos").alias("label"),
+        F.lit(1.0).alias("weight"),
+    )
+    run = news.analyse(news.payloads_of(spark, small_tables), lexicon.unionByName(unused))
+    assert _rows(run.report) == _rows(analysis.report)

@@ -75,29 +75,18 @@ def current_cycles(items: DataFrame) -> DataFrame:
     return items.groupBy("category").agg(F.max("cycle_id").alias("cycle_id"))
 
 
-def cycle_filter(current: list) -> Column:
-    """A filter keeping each category's current cycle, from collected (category, cycle_id) rows."""
-    keep = F.lit(False)
-    for row in current:
-        keep = keep | ((F.col("category") == row["category"]) & (F.col("cycle_id") == row["cycle_id"]))
-    return keep
-
-
-def dedupe_items(items: DataFrame, current: DataFrame | list | None = None) -> DataFrame:
+def dedupe_items(items: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """One item per (category, url) of each category's current cycle.
 
     The survivor is the least (is_related, feed_url, item_pos, related_pos,
     payload_id). ``current`` gives each category's current cycle; by default it is
-    the newest cycle among the items. Given as collected rows it becomes a plain
-    filter; as a frame (one row per category) it is broadcast after a size check.
+    the newest cycle among the items. With one row per category it is broadcast
+    after a size check.
     The deduplication aggregates map-side before its shuffle, which keeps
     a URL repeated in many feeds from concentrating rows in one task.
     """
-    if isinstance(current, list):
-        in_current = items.where(cycle_filter(current))
-    else:
-        table = broadcast_if_small(current_cycles(items) if current is None else current)
-        in_current = items.join(table, ["category", "cycle_id"], "left_semi")
+    table = broadcast_if_small(current_cycles(items) if current is None else current)
+    in_current = items.join(table, ["category", "cycle_id"], "left_semi")
     survivor = F.min(
         F.struct(
             "is_related", "feed_url", "item_pos", "related_pos", "payload_id", "cycle_id", "title", "body"

@@ -5,10 +5,8 @@ against titles: a term occurs where its exact text appears with no Unicode lette
 or digit right before or after it; scanning left to right, the leftmost occurrence
 wins, the longest one at that position, and occurrences never overlap.
 
-Candidate spans are enumerated inside each row with higher-order functions, so a
-bounded gazetteer is matched with no shuffle at all; a gazetteer above
-``MAP_LOOKUP_LIMIT`` terms is instead joined to exploded candidates, broadcast when
-small enough and hash-joined otherwise.
+Candidate spans, no longer than the longest term, are enumerated inside each row and
+meet the gazetteer in a join, whatever its size.
 """
 
 from __future__ import annotations
@@ -18,13 +16,10 @@ from pyspark.sql import functions as F
 
 from tidings.functions import text as tx
 from tidings.functions.vocab import ENTITY_ALIASES, SKIPPED_ENTITY_TYPES, STOPLISTED_NAMES
-from tidings.operators import sentiment as st
-from tidings.session import materialize
+from tidings.operators.util import with_known_terms
 
-MAP_LOOKUP_LIMIT = 20_000
-BROADCAST_TERM_LIMIT = 2_000_000
 WORD_CHAR = r"[\p{L}\p{Nd}]"
-SPAN_TYPE = "array<struct<s:int,nl:int,e:int>>"
+SPAN_TYPE = "array<struct<s:int,nl:int,e:int,term:string,label:string>>"
 
 
 def gazetteer(lexicon: DataFrame) -> DataFrame:
@@ -36,35 +31,28 @@ def gazetteer(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def _is_word_char(text: Column, i: Column) -> Column:
-    return text.substr(i + 1, F.lit(1)).rlike(WORD_CHAR)
+def candidate_spans(text: Column, max_chars: int) -> Column:
+    """All spans bounded by non-word characters, at most ``max_chars`` long, with their text as ``term``."""
 
+    def spans(word: Column) -> Column:
+        """``word`` tells for each character whether it is part of a word."""
+        n = F.size(word)
+        starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | ~F.get(word, i - 1))
+        ends = lambda s: F.filter(F.sequence(s + 1, F.least(n, s + max_chars)), lambda e: (e == n) | ~F.get(word, e))
+        span = lambda s, e: F.struct(s.alias("s"), (s - e).alias("nl"), e.alias("e"), text.substr(s + 1, e - s).alias("term"))
+        return F.flatten(F.transform(starts, lambda s: F.transform(ends(s), lambda e: span(s, e))))
 
-def candidate_spans(text: Column, max_chars: int) -> Column:
-    """All (start, end) spans bounded by non-word characters, at most ``max_chars`` long."""
-    n = F.length(text)
-    positions = F.when(n > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
-    starts = F.filter(positions, lambda i: (i == 0) | ~_is_word_char(text, i - 1))
-    ends = F.transform(
-        F.filter(positions, lambda i: (i == n - 1) | ~_is_word_char(text, i + 1)), lambda i: i + 1
-    )
-    return F.flatten(
-        F.transform(
-            starts,
-            lambda s: F.transform(
-                F.filter(ends, lambda e: (e > s) & (e - s <= max_chars)),
-                lambda e: F.struct(s.cast("int").alias("s"), (s - e).cast("int").alias("nl"), e.cast("int").alias("e")),
-            ),
-        )
-    )
+    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
+    # A one-element array binds the characters, so that they are classified once for each text.
+    in_words = F.transform(F.array(F.transform(characters, lambda c: c.rlike(WORD_CHAR))), spans)[0]
+    return F.when(F.length(text) > 0, in_words)
 
 
 def leftmost_longest(spans: Column) -> Column:
-    """Non-overlapping spans picked left to right, longest first at each start."""
-    ordered = F.array_sort(spans)
+    """Non-overlapping spans picked left to right, longest first at each start, from spans in that order."""
     start = F.struct(F.array().cast(SPAN_TYPE).alias("picked"), F.lit(-1).alias("end"))
     return F.aggregate(
-        ordered,
+        spans,
         start,
         lambda acc, c: F.when(
             c["s"] >= acc["end"],
@@ -74,69 +62,20 @@ def leftmost_longest(spans: Column) -> Column:
     )
 
 
-def _span_text(text: Column, span: Column) -> Column:
-    return text.substr(span["s"] + 1, span["e"] - span["s"])
+def match_entities(texts: DataFrame, lexicon: DataFrame, only: Column | None = None) -> DataFrame:
+    """Adds ``_entities``: (begin, entity_name, entity_type) of each gazetteer term in ``text``.
 
-
-MATCH_TYPE = "array<struct<begin:int,entity_name:string,entity_type:string>>"
-
-
-class EntityMatcher:
-    """Gazetteer lookup applied inside each row, for gazetteers of bounded size.
-
-    ``build`` collects the terms only after checking there are at most
-    ``MAP_LOOKUP_LIMIT`` of them; it returns None for larger gazetteers, which are
-    matched by a join instead.
+    ``only`` restricts the search to the texts for which it holds.
     """
-
-    def __init__(self, pairs: list[tuple[str, str]], max_chars: int):
-        self.lookup = F.create_map(*[F.lit(x) for pair in pairs for x in pair]) if pairs else None
-        self.max_chars = max_chars
-
-    @classmethod
-    def build(cls, lexicon: DataFrame) -> "EntityMatcher | None":
-        rows = gazetteer(lexicon).limit(MAP_LOOKUP_LIMIT + 1).collect()
-        if len(rows) > MAP_LOOKUP_LIMIT:
-            return None
-        pairs = [(r["term"], r["label"]) for r in rows]
-        return cls(pairs, max((len(t) for t, _ in pairs), default=0))
-
-    def matches(self, text: Column) -> Column:
-        """Array of (begin, entity_name, entity_type) occurrences in ``text``."""
-        if self.lookup is None:
-            return F.array().cast(MATCH_TYPE)
-        lookup = self.lookup
-        found = F.filter(
-            candidate_spans(text, self.max_chars),
-            lambda c: F.try_element_at(lookup, _span_text(text, c)).isNotNull(),
-        )
-        return F.transform(
-            leftmost_longest(found),
-            lambda m: F.struct(
-                m["s"].alias("begin"),
-                _span_text(text, m).alias("entity_name"),
-                F.element_at(lookup, _span_text(text, m)).alias("entity_type"),
-            ),
-        ).cast(MATCH_TYPE)
-
-
-def lexicon_lookups(lexicon: DataFrame) -> tuple["EntityMatcher | None", list | None]:
-    """The gazetteer matcher and the collected sentiment weights, in one job.
-
-    Each side is collected only up to its size limit; a side over its limit comes
-    back as None and its operator falls back to a join.
-    """
-    gaz = gazetteer(lexicon).select(
-        F.lit("entity").alias("kind"), "term", "label", F.lit(None).cast("double").alias("weight")
-    ).limit(MAP_LOOKUP_LIMIT + 1)
-    weights = st.term_weights(lexicon).select(
-        F.lit("sentiment").alias("kind"), "term", F.lit(None).cast("string").alias("label"), "weight"
-    ).limit(st.MAP_LOOKUP_LIMIT + 1)
-    rows = gaz.unionByName(weights).collect()
-    terms = [(r["term"], r["label"]) for r in rows if r["kind"] == "entity"]
-    scored = [r for r in rows if r["kind"] == "sentiment"]
-    matcher = None if len(terms) > MAP_LOOKUP_LIMIT else EntityMatcher(terms, max((len(t) for t, _ in terms), default=0))
-    return matcher, (None if len(scored) > st.MAP_LOOKUP_LIMIT else scored)
+    terms = gazetteer(lexicon)
+    longest = terms.agg(F.max(F.length("term"))).first()[0] or 0
+    spans = candidate_spans(F.col("text"), longest)
+    found = with_known_terms(texts, spans if only is None else F.when(only, spans), terms, "_spans")
+    entities = F.transform(
+        leftmost_longest(F.col("_spans")),
+        lambda m: F.struct(m["s"].alias("begin"), m["term"].alias("entity_name"), m["label"].alias("entity_type")),
+    )
+    return found.withColumn("_entities", entities).drop("_spans")
 
 
 def extract_entities(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
@@ -145,38 +84,7 @@ def extract_entities(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
     Adds ``begin`` (0-based code point offset), ``entity_name`` and ``entity_type``
     to the title's other columns; titles without a match give no rows.
     """
-    matcher = EntityMatcher.build(lexicon)
-    if matcher is None:
-        gaz = gazetteer(lexicon)
-        stats = gaz.agg(F.count("*").alias("n"), F.max(F.length("term")).alias("m")).first()
-        return _extract_by_join(titles, gaz, stats["m"], stats["n"])
-    return titles.select("*", F.inline(matcher.matches(F.col("text"))))
-
-
-def _extract_by_join(titles: DataFrame, gaz: DataFrame, max_chars: int, n_terms: int) -> DataFrame:
-    """Large gazetteers: candidate rows joined to the terms, then picked per title.
-
-    The titles are checkpointed with their row keys first, so both uses see the same keys.
-    """
-    keyed = materialize(titles.withColumn("_row", F.monotonically_increasing_id()))
-    text = F.col("text")
-    cands = keyed.select(
-        "_row", "text", F.explode(candidate_spans(text, max_chars)).alias("_c")
-    ).select("_row", "_c", _span_text(text, F.col("_c")).alias("term"))
-    terms = F.broadcast(gaz) if n_terms <= BROADCAST_TERM_LIMIT else gaz
-    hits = cands.join(terms, "term").groupBy("_row").agg(
-        F.collect_list("_c").alias("_found"), F.map_from_entries(F.collect_set(F.struct("term", "label"))).alias("_labels")
-    )
-    picked = keyed.join(hits, "_row").select(
-        "*", F.explode(leftmost_longest(F.col("_found"))).alias("_m")
-    )
-    name = _span_text(text, F.col("_m"))
-    return picked.select(
-        *titles.columns,
-        F.col("_m")["s"].alias("begin"),
-        name.alias("entity_name"),
-        F.element_at(F.col("_labels"), name).alias("entity_type"),
-    )
+    return match_entities(titles, lexicon).select(*titles.columns, F.inline("_entities"))
 
 
 def filter_entities(entities: DataFrame) -> DataFrame:

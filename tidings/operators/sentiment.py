@@ -2,8 +2,8 @@
 
 The default backend scores each text against a sentiment lexicon (``term_lexicon``
 rows of kind ``sentiment``): tokens are maximal runs of Unicode letters,
-lower-cased; a ``pos`` term adds its weight and a ``neg`` term subtracts it. A
-bounded lexicon is applied as a map lookup inside each row (no shuffle).
+lower-cased; a ``pos`` term adds its weight and a ``neg`` term subtracts it. Tokens
+meet the lexicon in a join, whatever its size.
 
 An article's vote counts its title twice and each description sentence once. All
 texts of an article come from one deduplicated item, so when texts are still
@@ -17,52 +17,32 @@ from pyspark.sql import functions as F
 
 from tidings.functions.labels import normalize_label
 from tidings.functions.vocab import NEGATIVE_PHRASES
-from tidings.session import materialize
+from tidings.operators.util import with_known_terms
 
-MAP_LOOKUP_LIMIT = 50_000
 TITLE_WEIGHT = 2
 MIN_VOTING_SPAN = 4
 
 
 def term_weights(lexicon: DataFrame) -> DataFrame:
     """Net weight per lower-cased term: a (term, label) listed twice counts once."""
-    per_label = (
-        lexicon.where(F.col("kind") == "sentiment")
-        .select(F.lower("term").alias("term"), "label", "weight")
-        .groupBy("term", "label")
-        .agg(F.max("weight").alias("weight"))
-    )
-    signed = F.when(F.col("label") == "pos", F.col("weight")).when(F.col("label") == "neg", -F.col("weight"))
-    return per_label.groupBy("term").agg(F.sum(F.coalesce(signed, F.lit(0.0))).alias("weight"))
+    strongest = [F.coalesce(F.max(F.when(F.col("label") == side, F.col("weight"))), F.lit(0.0)) for side in ("pos", "neg")]
+    terms = lexicon.where(F.col("kind") == "sentiment").select(F.lower("term").alias("term"), "label", "weight")
+    return terms.groupBy("term").agg((strongest[0] - strongest[1]).alias("weight"))
 
 
 def _tokens(text: Column) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0), lambda t: F.lower(t))
+    words = F.regexp_extract_all(text, F.lit(r"\p{L}+"), 0)
+    return F.transform(words, lambda t, i: F.struct(i.alias("at"), F.lower(t).alias("term")))
 
 
-def score_sentiment(texts: DataFrame, lexicon: DataFrame, rows: list | None = None) -> DataFrame:
+def score_sentiment(texts: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Adds one annotation per text: ``begin`` 0, ``end`` (inclusive), ``label``, ``score``.
 
-    ``rows`` may hold the already collected ``term_weights`` of the lexicon (at most
-    ``MAP_LOOKUP_LIMIT`` of them), saving a job.
+    Weights are summed in the order of their tokens, so a score is the same on every run.
     """
-    weights = term_weights(lexicon)
-    if rows is None:
-        rows = weights.limit(MAP_LOOKUP_LIMIT + 1).collect()
-    if len(rows) <= MAP_LOOKUP_LIMIT:
-        if rows:
-            lookup = F.create_map(*[F.lit(x) for r in rows for x in (r["term"], float(r["weight"]))])
-            score = F.aggregate(
-                _tokens(F.col("text")),
-                F.lit(0.0),
-                lambda acc, t: acc + F.coalesce(F.try_element_at(lookup, t), F.lit(0.0)),
-            )
-        else:
-            score = F.lit(0.0)
-        scored = texts.withColumn("score", score)
-    else:
-        scored = _score_by_join(texts, weights)
-    return scored.select(
+    scored = with_known_terms(texts, _tokens(F.col("text")), term_weights(lexicon), "_weights")
+    score = F.aggregate("_weights", F.lit(0.0), lambda total, t: total + t["weight"])
+    return scored.withColumn("score", score).drop("_weights").select(
         "*",
         F.lit(0).alias("begin"),
         (F.length("text") - 1).alias("end"),
@@ -70,21 +50,6 @@ def score_sentiment(texts: DataFrame, lexicon: DataFrame, rows: list | None = No
     )
 
 
-def _score_by_join(texts: DataFrame, weights: DataFrame) -> DataFrame:
-    """Large lexicons: tokens joined to weights, summed per text and joined back.
-
-    The texts are checkpointed with their row keys first, so both uses see the same keys.
-    """
-    keyed = materialize(texts.withColumn("_row", F.monotonically_increasing_id()))
-    sums = (
-        keyed.select("_row", F.posexplode(_tokens(F.col("text"))).alias("_p", "term"))
-        .join(weights, "term")
-        .groupBy("_row")
-        .agg(F.sum("weight").alias("score"))
-    )
-    return keyed.join(sums, "_row", "left").fillna(0.0, ["score"]).drop("_row")
-
-
 def flatten_sentiment(outputs: DataFrame) -> DataFrame:
     """One row per sentiment annotation spanning more than four characters."""
     rows = outputs.where((F.col("task") == "sentiment") & F.col("annotations").isNotNull()).dropDuplicates(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
@@ -16,3 +16,26 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     """
     n = df.limit(row_limit + 1).count()
     return F.broadcast(df) if n <= row_limit else df
+
+
+def with_known_terms(texts: DataFrame, pieces: Column, terms: DataFrame, name: str) -> DataFrame:
+    """Add ``name``: those ``pieces`` of each text that ``terms`` knows, in order, with what it says of them.
+
+    ``pieces`` is an array of structs whose field ``term`` is looked up in the column ``term``.
+    The pieces become rows that meet the terms in a join, so the cost of a piece does not grow
+    with their number and Spark chooses the join. Texts hash-partitioned by category and url
+    are gathered again without a shuffle if the terms were broadcast.
+    """
+    place = [c for c in ("category", "url") if c in texts.columns]
+    # Numbered before the pieces become rows, so that those of a text share its number.
+    numbered = texts.withColumn("_pieces", pieces).withColumn("_row", F.monotonically_increasing_id())
+    text = F.struct(*texts.columns).alias("_text")
+    rows = numbered.select(*place, text, "_row", F.explode_outer("_pieces").alias("_piece"))
+    known = terms.select(F.col("term").alias("_term"), *(c for c in terms.columns if c != "term"))
+    found = rows.join(known, F.col("_piece.term") == F.col("_term"), "left")
+    values = [c for c in terms.columns if c != "term"]
+    hit = F.when(F.col("_term").isNotNull(), F.struct("_piece.*", *(known[c] for c in values)))
+    gathered = found.groupBy(*place, "_row").agg(F.first("_text").alias("_text"), F.array_sort(F.collect_list(hit)).alias("_found"))
+    # Category and url come from the grouping, which keeps the frame's partitioning known.
+    own = [F.col(c) if c in place else F.col("_text")[c].alias(c) for c in texts.columns]
+    return gathered.select(*own, F.col("_found").alias(name))

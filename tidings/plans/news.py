@@ -27,7 +27,7 @@ from tidings.operators import entities as en
 from tidings.operators import feeds as fd
 from tidings.operators import report as rp
 from tidings.operators import sentiment as st
-from tidings.session import materialize, new_run_dir, read_table
+from tidings.session import new_run_dir, read_table
 from tidings.sources import feeds
 
 
@@ -52,17 +52,14 @@ def payloads_of(spark: SparkSession, tables_dir: str, categories: list[str] | No
     return payloads
 
 
-MAX_INLINE_CYCLES = 1000
 MENTION_COLUMNS = ["category", "text_id", "begin", "entity_name", "entity_type", "sentiment", "text", "url"]
 
 
 def analyse(payloads: DataFrame, lexicon: DataFrame) -> Analysis:
     """Declare the analysis of ``payloads`` with the gazetteer and sentiment ``lexicon``.
 
-    With a bounded gazetteer, titles are matched in the same per-row pass that scores
-    sentiment, and each title's matches ride along with the article vote; the only
-    shuffles are the item deduplication and the report grouping. A very large
-    gazetteer is matched by a join on checkpointed texts instead.
+    Each title's matches ride along with the article vote. With a lexicon that Spark
+    broadcasts, the only shuffles are the item deduplication and the report grouping.
     """
     return analyse_parsed(feeds.parse_current(payloads), lexicon)
 
@@ -73,30 +70,14 @@ def analyse_parsed(parsed: DataFrame, lexicon: DataFrame, observation=None) -> A
     ``observation`` (a ``pyspark.sql.Observation``) receives article counts while the
     report is computed.
     """
-    current = fd.current_cycles(parsed).limit(MAX_INLINE_CYCLES + 1).collect()
-    if len(current) > MAX_INLINE_CYCLES:
-        current = fd.current_cycles(parsed)
-    deduped = ct.dedupe_items(feeds.items_of(parsed), current)
+    deduped = ct.dedupe_items(feeds.items_of(parsed), fd.current_cycles(parsed))
     contents = ct.build_contents(deduped)
-    matcher, weights = en.lexicon_lookups(lexicon)
-    if matcher is not None:
-        scored = st.score_sentiment(contents, lexicon, weights)
-        tagged = scored.withColumn(
-            "_entities", F.when(F.col("text_type") == "title", matcher.matches(F.col("text")))
-        )
-        articles = st.override_sentiment(st.article_sentiment(tagged, carry=("_entities",), observation=observation))
-        found = articles.select(
-            "category", "text_id", "sentiment", "text", "url", F.inline("_entities")
-        )
-        mentions = en.canonical_entities(en.filter_entities(found)).select(*MENTION_COLUMNS)
-        articles = articles.drop("_entities")
-    else:
-        contents = materialize(contents)
-        scored = st.score_sentiment(contents, lexicon)
-        articles = st.override_sentiment(st.article_sentiment(scored, observation=observation))
-        titles = contents.where(F.col("text_type") == "title")
-        entities = en.canonical_entities(en.filter_entities(en.extract_entities(titles, lexicon)))
-        mentions = rp.entity_sentiments(entities, articles).select(*MENTION_COLUMNS)
+    scored = st.score_sentiment(contents, lexicon)
+    tagged = en.match_entities(scored, lexicon, F.col("text_type") == "title")
+    articles = st.override_sentiment(st.article_sentiment(tagged, carry=("_entities",), observation=observation))
+    found = articles.select("category", "text_id", "sentiment", "text", "url", F.inline("_entities"))
+    mentions = en.canonical_entities(en.filter_entities(found)).select(*MENTION_COLUMNS)
+    articles = articles.drop("_entities")
     report = rp.entity_report(mentions)
     return Analysis(parsed, deduped, contents, scored, articles, mentions, report, rp.mention_counts(mentions))
 

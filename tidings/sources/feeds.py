@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tidings.functions.text import strip_tags_and_trim, trim_space
+from tidings.operators.util import broadcast_if_small
 from tidings.session import materialize
 
 RSS_ITEM = "struct<title:array<string>,link:array<string>,description:array<string>>"
@@ -154,7 +155,6 @@ def routed_entries(feed_url: Column, doc: Column) -> Column:
 
 PARSED_TYPE = f"struct<well_formed:boolean,items:array<{ITEM_TYPE}>>"
 SPREAD_CONF = "spark.tidings.payloadPartitions"
-MAX_INLINE_CATEGORIES = 1000
 
 
 def _spread(payloads: DataFrame) -> DataFrame:
@@ -232,35 +232,21 @@ def parse_current(payloads: DataFrame, keep_title: bool = False) -> DataFrame:
     that cycle is parsed. A category none of whose payloads there are accepted also
     gets its older cycles parsed, so the result always holds its true current cycle
     and nothing accepted from a newer one. Downstream ``current_cycles`` then picks
-    the exact cycle. The newest cycles (one row per category) become a filter on
-    ``cycle_id`` that the Parquet scan can use to skip row groups; beyond
-    ``MAX_INLINE_CATEGORIES`` categories everything is parsed instead.
+    the exact cycle. The oldest of the newest cycles becomes a filter on ``cycle_id``
+    by which the Parquet scan can skip row groups.
     """
-    candidates = (
-        payloads.where((F.col("status") == 200) & F.col("category").isNotNull())
-        .groupBy("category")
-        .agg(F.max("cycle_id").alias("cycle_id"))
-        .limit(MAX_INLINE_CATEGORIES + 1)
-        .collect()
-    )
-    if len(candidates) > MAX_INLINE_CATEGORIES:
-        return parse_once(payloads, keep_title)
-    if not candidates:
-        return parse_once(payloads.where(F.lit(False)), keep_title)
-    newest_cycle = None
-    for row in candidates:
-        term = (F.col("category") == row["category"]) & (F.col("cycle_id") == row["cycle_id"])
-        newest_cycle = term if newest_cycle is None else newest_cycle | term
-    newest = parse_once(payloads.where(newest_cycle), keep_title)
-    settled = {r["category"] for r in newest.where(F.col("reason").isNull()).select("category").distinct().collect()}
-    unsettled = [r for r in candidates if r["category"] not in settled]
-    if not unsettled:
-        return newest
-    older_cycles = None
-    for row in unsettled:
-        term = (F.col("category") == row["category"]) & (F.col("cycle_id") < row["cycle_id"])
-        older_cycles = term if older_cycles is None else older_cycles | term
-    return newest.unionByName(parse_once(payloads.where(older_cycles), keep_title))
+    fetched = payloads.where((F.col("status") == 200) & F.col("category").isNotNull())
+    newest = materialize(fetched.groupBy("category").agg(F.max("cycle_id").alias("newest")))
+    oldest = newest.agg(F.min("newest")).first()[0]
+    per_category = broadcast_if_small(newest)
+    recent = payloads.where(F.col("cycle_id") >= F.lit(oldest)).join(per_category, "category")
+    parsed = parse_once(recent.where(F.col("cycle_id") == F.col("newest")), keep_title)
+    settled = parsed.where(F.col("reason").isNull()).select("category").distinct()
+    unsettled = materialize(newest.join(settled, "category", "left_anti"))
+    if unsettled.isEmpty():
+        return parsed
+    older = payloads.join(broadcast_if_small(unsettled), "category").where(F.col("cycle_id") < F.col("newest"))
+    return parsed.unionByName(parse_once(older, keep_title))
 
 
 def ingest_feeds(payloads: DataFrame) -> tuple[DataFrame, DataFrame]:
