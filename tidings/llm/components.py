@@ -8,6 +8,16 @@ from pyspark.sql import functions as F
 from tidings.session import materialize
 
 
+def _with_least(edges: DataFrame, least: DataFrame) -> DataFrame:
+    """Add each node's ``least`` to its edges.
+
+    The node is compared within a struct, so the minima do not stay where they were grouped.
+    Spark then deals out both sides for this join alone and can split a node with very many edges.
+    """
+    by_node = least.select(F.struct("a").alias("node"), "least")
+    return edges.withColumn("node", F.struct("a")).join(by_node, "node").drop("node")
+
+
 def connected_components(edges: DataFrame) -> DataFrame:
     """(node, root) for every node of ``edges`` (columns ``a`` and ``b``); the root is the component's smallest node.
 
@@ -19,9 +29,9 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while True:
         both = edges.union(edges.select("b", "a"))
         least = both.groupBy("a").agg(F.min("b").alias("least")).select("a", F.least("a", "least").alias("least"))
-        larger = both.join(least, "a").filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
+        larger = _with_least(both, least).filter("b > a").select(F.col("b").alias("a"), F.col("least").alias("b")).distinct()
         least = larger.groupBy("a").agg(F.min("b").alias("least"))
-        smaller = larger.join(least, "a").select(
+        smaller = _with_least(larger, least).select(
             F.when(F.col("b") == F.col("least"), F.col("a")).otherwise(F.col("b")).alias("a"), F.col("least").alias("b")
         )
         linked = materialize(smaller.distinct())
