@@ -12,6 +12,7 @@ from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from tidings.llm.frames import with_results
+from tidings.operators.util import broadcast_if_small
 from tidings.session import materialize
 
 #: URLs that a segment value needs under its parent to be a branch of its own.
@@ -101,8 +102,8 @@ def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
     marks = [F.count_if(F.col("by_rule") == v).alias(c) for v, c in (("block", "blocked"), ("allow", "allowed"))]
     templates = materialize(path_templates(rows.groupBy("host", "path").agg(F.count("*").alias("n"), *marks)))
     impure = F.sum("blocked") / (F.sum("blocked") + F.sum("allowed") + PRIOR) >= IMPURE
-    rejected = templates.groupBy("host", "template").agg(impure.alias("rejected"))
-    by_path = templates.select("host", "path", "template").join(rejected, ["host", "template"])
+    rejected = templates.groupBy("host", "template").agg(impure.alias("rejected")).filter("rejected")
+    by_path = templates.select("host", "path", "template").join(broadcast_if_small(rejected), ["host", "template"], "left")
     judged = rows.join(by_path, ["host", "path"], "left")
     results = {
         "host": F.col("host"),
