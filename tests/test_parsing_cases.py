@@ -7,6 +7,7 @@ from tidings.functions.text import strip_markup
 from tidings.functions.urls import path_and_query, url_host
 from tidings.operators import discovery
 from tidings.sources import feeds
+from tidings.sources.pages import extract_articles
 
 ITEM = "<item><title>{}</title><link>http://a.example/{}</link></item>"
 
@@ -92,3 +93,11 @@ def test_anchors_with_quoted_angle_brackets(spark):
     pages = spark.createDataFrame([(1, "http://s.example/", html)], "page_id long, url string, html string")
     rows = discovery.page_links(pages, pages.select("page_id")).orderBy("pos").collect()
     assert [r.target for r in rows] == [f"http://s.example/{x}" for x in "defg"]
+
+
+def test_article_text_in_plain_divs(spark):
+    html = """<html><head><title>AT&amp;T &mdash; news</title></head><body><h1>AT&amp;T</h1><div>Text in a div &amp; more.
+        <div>Inner <b>bold</b></div>tail</div><p>Short.</p><div><a href=x>Only a link</a></div><nav>no</nav></body></html>"""
+    pages = spark.createDataFrame([(1, "u", 200, html), (2, "u", 200, "<rss>feed</rss>")], "page_id long, url string, status int, html string")
+    (row,) = extract_articles(pages).collect()
+    assert (row.title, row.text) == ("AT&T — news", "Text in a div & more.\nInner bold\ntail\nShort.")
