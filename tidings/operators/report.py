@@ -186,6 +186,32 @@ def entity_mentions(
     return paged.drop("_r").dropDuplicates(["category", "entity_name", "side", "text_id"])
 
 
+def entity_cooccurrence(mentions: DataFrame) -> DataFrame:
+    """Per category, how many headlines each pair of entities shares.
+
+    Pairs are formed within a headline, which names few entities, and counted map-side,
+    so two entities named everywhere cost no more than their common headlines.
+    """
+    named = mentions.groupBy("category", "text_id").agg(F.array_sort(F.collect_set("entity_name")).alias("names"))
+    pairs = F.flatten(
+        F.transform(
+            "names",
+            lambda a, i: F.transform(
+                F.slice("names", i + 2, F.size("names")), lambda b: F.struct(a.alias("entity_a"), b.alias("entity_b"))
+            ),
+        )
+    )
+    return named.select("category", F.inline(pairs)).groupBy("category", "entity_a", "entity_b").agg(
+        F.count("*").alias("headlines")
+    )
+
+
+def leading_mentions(mentions: DataFrame) -> DataFrame:
+    """One headline and its url for each entity: the smallest text id, a positive one if there is any."""
+    first = F.min_by(F.struct("text", "url"), F.struct(F.col("sentiment") != "pos", "text_id"))
+    return mentions.groupBy("category", "entity_name").agg(first.alias("lead")).select("category", "entity_name", "lead.*")
+
+
 def sides_for(sentiment: str) -> tuple[str, ...]:
     """Sides selected by a sentiment prefix: ``pos…``, ``neg…``, '' for both, else none."""
     if sentiment == "":

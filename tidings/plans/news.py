@@ -284,6 +284,11 @@ def mentions_by_sentiment_job(
     return rp.entity_mentions(run.mentions, sides=rp.sides_for(sentiment), limit=limit)
 
 
+def entity_cooccurrence_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per category, how many headlines each pair of entities shares."""
+    return rp.entity_cooccurrence(run_analysis(spark, tables_dir).mentions)
+
+
 def describe_entity_types_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each ranked entity with a readable description of its type."""
     return rp.describe_entity_types(positivity_job(spark, tables_dir))

@@ -94,6 +94,18 @@ def digest_outbox_job(spark: SparkSession, tables_dir: str, as_of: datetime = DE
     return spark.read.parquet(out)
 
 
+def digest_rendering_job(
+    spark: SparkSession, tables_dir: str, as_of: datetime = DEFAULT_AS_OF, host: str = "https://news.example"
+) -> DataFrame:
+    """The digest text each due subscriber would receive, written to the work area; nothing is sent."""
+    run = news.run_analysis(spark, tables_dir)
+    top = rp.top_entities_by_category(rp.positivity(run.counts), 8)
+    due = sb.due_subscribers(_subscribers(spark, tables_dir), as_of)
+    out = new_run_dir(spark, "digests")
+    sb.render_digests(due, top, rp.leading_mentions(run.mentions), host).write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def subscription_cycle(spark: SparkSession, tables_dir: str, cap: int = 100) -> dict:
     """Validate, classify and verify signups, then merge them into the subscriber table."""
     out = new_run_dir(spark, "subscription_cycle")
