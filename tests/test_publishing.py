@@ -4,8 +4,9 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidings.plans import site
+from tidings.plans import news, site
 from tidings.session import read_table
+from tidings.sources import feeds
 from tidings.sources.tables import SnapshotStore
 from tidings.streaming.payloads import ReportRefresher
 
@@ -38,3 +39,20 @@ def test_batch_replayed_after_a_crash_publishes_once(spark, tiny_tables, tmp_pat
         ReportRefresher(spark, lexicon, str(tmp_path), DAY)(payloads, 7)
     pointers = SnapshotStore(spark, f"{tmp_path}/published").pointers()
     assert pointers.where(F.col("batch_id") == 7).count() == 1
+
+
+def test_history_is_each_cycle_analysed_alone(spark, tiny_tables):
+    payloads, lexicon = (read_table(spark, tiny_tables, t) for t in ("feed_payloads", "term_lexicon"))
+    history = [tuple(map(str, r)) for r in news.refresh_report_history_job(spark, tiny_tables).collect()]
+    newest = {tuple(map(str, r)) for r in news.entity_report_job(spark, tiny_tables).collect()}
+    last = {c: max(int(r[1]) for r in history if r[0] == c) for c in {r[0] for r in history}}
+    assert {(r[0], *r[2:]) for r in history if int(r[1]) == last[r[0]]} == newest
+
+    accepted = {r.payload_id for r in feeds.parse_once(payloads).where("reason is null").collect()}
+    rows = {r.payload_id: r for r in payloads.drop("body").collect() if r.payload_id in accepted}.values()
+    for category, cycle in sorted({(r[0], int(r[1])) for r in history})[::12]:
+        own = [r for r in rows if r.category == category]
+        end = min((r.landed_at for r in own if r.cycle_id > cycle), default=None)
+        ids = [r.payload_id for r in own if r.cycle_id == cycle and (end is None or r.landed_at < end)]
+        alone = news.analyse(payloads.where(F.col("payload_id").isin(ids)), lexicon).report.collect()
+        assert {tuple(map(str, r)) for r in alone} == {(r[0], *r[2:]) for r in history if (r[0], r[1]) == (category, str(cycle))}

@@ -19,7 +19,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tidings.operators import contents as ct
@@ -27,7 +27,8 @@ from tidings.operators import entities as en
 from tidings.operators import feeds as fd
 from tidings.operators import report as rp
 from tidings.operators import sentiment as st
-from tidings.session import new_run_dir, read_table
+from tidings.operators.util import broadcast_if_small
+from tidings.session import materialize, new_run_dir, read_table
 from tidings.sources import feeds
 
 
@@ -238,6 +239,34 @@ def entity_report_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_analysis(spark, tables_dir).report
 
 
+def report_history(payloads: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """The entity report of every cycle of each category, as that cycle last published it.
+
+    A cycle's report stands once a newer cycle's first accepted payload lands; what lands
+    later never enters. Each category and cycle is analysed as a category of its own, in one
+    run over the whole history.
+    """
+    landed = payloads.groupBy("payload_id").agg(F.min("landed_at").alias("landed_at"))
+    accepted = feeds.parse_once(payloads).where(F.col("reason").isNull()).join(landed, "payload_id")
+    first = accepted.groupBy("category", "cycle_id").agg(F.min("landed_at").alias("first"))
+    newer = Window.partitionBy("category").orderBy(F.desc("cycle_id")).rowsBetween(Window.unboundedPreceding, -1)
+    ends = first.select("category", "cycle_id", F.min("first").over(newer).alias("end"))
+    in_time = accepted.join(broadcast_if_small(ends), ["category", "cycle_id"]).where("end is null or landed_at < end")
+    own = F.to_json(F.struct("category", "cycle_id"))
+    report = analyse_parsed(materialize(in_time.withColumn("category", own).drop("landed_at", "end")), lexicon).report
+    return report.withColumn("_of", F.from_json("category", "category string, cycle_id int")).select(
+        "_of.category", "_of.cycle_id", *(c for c in report.columns if c != "category")
+    )
+
+
+def refresh_report_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every cycle's entity report per category, written as a history table of this run."""
+    out = new_run_dir(spark, "report_history")
+    history = report_history(read_table(spark, tables_dir, "feed_payloads"), _lexicon(spark, tables_dir))
+    history.write.mode("errorifexists").parquet(out)
+    return spark.read.parquet(out)
+
+
 def positivity_job(spark: SparkSession, tables_dir: str, min_score: int = 0) -> DataFrame:
     """Positivity score of each reported entity at or above ``min_score``."""
     return rp.positivity(run_analysis(spark, tables_dir).counts, min_score)
