@@ -35,17 +35,58 @@ Unless required by applicable law or agreed to in writing, software distributed
 language governing permissions and limitations under the License.
 """
 
-GPL_3 = """
-This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public
-License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later
+GNU = """
+This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} as
+published by the Free Software Foundation; either version {version} of the License, or (at your option) any later
 version.
 """
 
+GNU_ONLY = """
+This {work} is free software; you can redistribute it and/or modify it under the terms of the GNU {name} version
+{version} as published by the Free Software Foundation.
+"""
+
+CC0 = """
+To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.
+"""
+
+CC0_SOFTWARE = """
+To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to this
+software to the public domain worldwide. This software is distributed without any warranty.
+"""
+
+UNLICENSE = """
+This is free and unencumbered software released into the public domain.
+Anyone is free to copy, modify, publish, use, compile, sell, or distribute this software, either in source code form or
+as a compiled binary, for any purpose, commercial or non-commercial, and by any means.
+"""
+
 MPL = """
 This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not
 distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.
 """
 
+#: (licence, name in its notices, what it covers, version)
+GNU_LICENSES = [
+    ("GPL-2.0", "General Public License", "program", "2"),
+    ("GPL-3.0", "General Public License", "program", "3"),
+    ("LGPL-2.0", "Library General Public License", "library", "2"),
+    ("LGPL-2.1", "Lesser General Public License", "library", "2.1"),
+    ("LGPL-3.0", "Lesser General Public License", "library", "3"),
+    ("AGPL-3.0", "Affero General Public License", "program", "3"),
+]
+
+#: Short names of the Creative Commons licences, and the long ones that their notices use.
+CC_LICENSES = [
+    ("BY", "Attribution"),
+    ("BY-SA", "Attribution-ShareAlike"),
+    ("BY-NC", "Attribution-NonCommercial"),
+    ("BY-ND", "Attribution-NoDerivatives"),
+    ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+    ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+]
+CC_VERSIONS = [("4.0", "International"), ("3.0", "Unported"), ("2.5", "Generic"), ("2.0", "Generic"), ("1.0", "Generic")]
+
 #: (licence, text); a licence may have several texts, and each needs five words or more.
 TEMPLATES = [
     ("MIT", MIT),
@@ -55,11 +96,46 @@ TEMPLATES = [
     ("BSD", BSD),
     ("Apache-2.0", APACHE),
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0."),
-    ("GPL-3.0", GPL_3),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
     ("MPL-2.0", MPL),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0."),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0."),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License."),
+    ("CC0-1.0", CC0),
+    ("CC0-1.0", CC0_SOFTWARE),
+    ("CC0-1.0", "Licensed under CC0 1.0."),
+    ("CC0-1.0", "CC0 1.0 Universal (CC0 1.0) Public Domain Dedication"),
+    ("CC0-1.0", "This work is licensed under a Creative Commons Zero 1.0 Universal License."),
+    ("Unlicense", UNLICENSE),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
 ]
+for _license, _name, _work, _version in GNU_LICENSES:
+    TEMPLATES += [
+        (_license, GNU.format(work=_work, name=_name, version=_version)),
+        (_license, GNU_ONLY.format(work=_work, name=_name, version=_version)),
+        (_license, f"This work is licensed under the GNU {_name}, version {_version}."),
+    ]
+for _short, _long in CC_LICENSES:
+    for _version, _scope in CC_VERSIONS:
+        TEMPLATES += [
+            (f"CC-{_short}-{_version}", f"Licensed under CC {_short} {_version}."),
+            (f"CC-{_short}-{_version}", f"This work is licensed under a Creative Commons {_long} {_version} {_scope} License."),
+        ]
+
+#: Words that tell licences of one family apart, with the term that each stands for.
+TERMS = {
+    "affero": "affero",
+    "lesser": "lesser",
+    "noncommercial": "nc",
+    "commercial": "nc",
+    "nc": "nc",
+    "sharealike": "sa",
+    "alike": "sa",
+    "sa": "sa",
+    "noderivatives": "nd",
+    "noderivs": "nd",
+    "derivatives": "nd",
+    "derivative": "nd",
+    "derivs": "nd",
+    "nd": "nd",
+}
+#: The same for words that do so only after a certain other word.
+TERMS_AFTER = {("gnu", "library"): "lesser"}
+#: Words after which a number is a version.
+BEFORE_VERSION = {"version", "v", "license", "licence", "attribution", "by", "cc0", "zero", "mpl", *TERMS}

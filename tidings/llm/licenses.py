@@ -3,6 +3,7 @@
 Winnowing keeps some of a text's word triples such that any five words in a row that two
 texts share leave a common one. An inverted index of the templates' triples names the
 candidates, and an alignment in a band around them tells how much of the template is there.
+Licences of one family differ in a word or two, so those words must agree as well.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ from pyspark.sql import functions as F
 
 from tidings.llm.decontamination import TO_WORDS, WORD
 from tidings.llm.frames import with_results
-from tidings.llm.license_texts import TEMPLATES
+from tidings.llm.license_texts import BEFORE_VERSION, TEMPLATES, TERMS, TERMS_AFTER
 from tidings.llm.shingles import shingles_of, words_of_texts
 
 GRAM = 3
@@ -63,6 +64,34 @@ def align(template: np.ndarray, words: np.ndarray, low: int, high: int) -> list[
     return places[::-1]
 
 
+def _hash_of(word: str) -> int:
+    return int(next(words_of_texts(pa.array([word.encode()], pa.binary())))[1][0])
+
+
+class Terms:
+    """The terms and versions that tell licences of one family apart, read from word hashes."""
+
+    def __init__(self):
+        self.terms = {_hash_of(word): term for word, term in TERMS.items()}
+        self.after = {(_hash_of(a), _hash_of(b)): term for (a, b), term in TERMS_AFTER.items()}
+        self.before_version = {_hash_of(word) for word in BEFORE_VERSION}
+        self.digits = {_hash_of(str(n)): str(n) for n in range(10)}
+
+    def read(self, words: np.ndarray) -> tuple[set[str], set[str]]:
+        """The terms and the versions among the words; a version ending in .0 is the same without it."""
+        terms, versions, version, before = set(), set(), None, 0
+        for word in [*words.tolist(), 0]:
+            if version is not None and word in self.digits:
+                version += self.digits[word]
+            else:
+                if version:
+                    versions.add(version[0] + version[1:].rstrip("0"))
+                version = "" if word in self.before_version else None
+            terms |= {self.terms.get(word), self.after.get((before, word))} - {None}
+            before = word
+        return terms, versions
+
+
 class LicenseIndex:
     """The templates' words, and an inverted index of their winnowed triples."""
 
@@ -74,6 +103,8 @@ class LicenseIndex:
             self.words += np.split(words, ends)[:-1]
         if min(map(len, self.words), default=GRAM + WINDOW) < GRAM + WINDOW - 1:
             raise ValueError(f"a template needs {GRAM + WINDOW - 1} words or more")
+        self.terms = Terms()
+        self.told_by = [self.terms.read(words) for words in self.words]
         entries = []
         for number, words in enumerate(self.words):
             grams = shingles_of(words, GRAM)
@@ -102,10 +133,15 @@ class LicenseIndex:
                 likely = likely[len(near) :]
                 a, b = max(first, near[0] - band), min(end, near[-1] + len(template) + band)
                 matched = align(template, words[a:b], near[0] - band - a, near[-1] + band - a)
-                if len(matched) >= self.coverage * len(template):
+                if len(matched) >= self.coverage * len(template) and self._agrees(number, words[a + matched[0] : a + matched[-1] + 1]):
                     found[doc].append((number, len(matched) / len(template), a + matched[0] - first, a + matched[-1] - first))
         return {doc: self._best(own) for doc, own in found.items()}
 
+    def _agrees(self, number: int, words: np.ndarray) -> bool:
+        """Whether the words name the template's terms, no others, and its version, if need be among others."""
+        (terms, versions), (own_terms, own_versions) = self.terms.read(words), self.told_by[number]
+        return terms == own_terms and versions >= own_versions
+
     def _best(self, found: list[tuple[int, float, int, int]]) -> list[tuple[int, float, int, int]]:
         """Where finds overlap, the one that matches the most words."""
         kept = []
@@ -120,7 +156,8 @@ def find_licenses(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES,
 
     ``templates`` holds (licence, text) pairs; a text needs five words or more. Returns the columns
     of ``docs`` plus ``licenses``, which replaces a column of that name: each find's licence, its
-    coverage and the characters from its first to its last matching word. Of finds that overlap,
+    coverage and the characters from its first to its last matching word. A find must name the same
+    version and the same terms, such as Lesser or NonCommercial, as the template. Of finds that overlap,
     the one with most words stays. A null or empty text has none; repeated rows are treated alike.
     """
     index = LicenseIndex(templates, coverage)
