@@ -28,6 +28,18 @@ def test_permutation_can_be_undone(size):
         ("192.0.2.77", "ip", r"\d{1,3}(\.\d{1,3}){3}"),
         ("2024-02-29", "date", r"(19|20)\d\d-[01]\d-[0-3]\d"),
         ("31/12/1999", "date", r"[0-3]\d/[01]\d/(19|20)\d\d"),
+        ("12/31/1999", "date", r"[01]\d/[1-3]\d/(19|20)\d\d"),
+        ("3/14/2024", "date", r"1?\d/[1-3]\d/(19|20)\d\d"),
+        ("4.3.2024", "date", r"[1-3]?\d\.1?\d\.(19|20)\d\d"),
+        ("2024-3-14", "date", r"(19|20)\d\d-1?\d-[1-3]?\d"),
+        ("020 7946 0958", "phone", r"0[1-9]\d \d{4} \d{4}"),
+        ("(020) 7946 0958", "phone", r"\(0[1-9]\d\) \d{4} \d{4}"),
+        ("01632 960123", "phone", r"0[1-9]\d{3} \d{6}"),
+        ("01 99 00 12 34", "phone", r"0[1-9]( \d\d){4}"),
+        ("555 555 0123", "phone", r"[2-9]\d\d [2-9]\d\d \d{4}"),
+        ("0044 20 7946 0958", "phone", r"0044 \d\d \d{4} \d{4}"),
+        ("GB82 WEST 1234 5698 7654 32", "iban", r"GB\d\d [A-Z]{4} \d{4} \d{4} \d{4} \d\d"),
+        ("DE89370400440532013000", "iban", r"DE\d{20}"),
         ("0123456789abcdef" * 2, "secret", r"[0-9a-f]{32}"),
     ],
 )
@@ -40,7 +52,7 @@ def test_format_stays_and_value_goes(value, kind, form):
     assert kind == "secret" or pseudonymise_text(first, KEY)[1][0][0] == kind and again != first
 
 
-@pytest.mark.parametrize("text", ["4111111111111112", "300.1.1.1", "2023-02-30", "1.2.3.4.5", "12345678901234567890", "x@y", "price 12.50", ""])
+@pytest.mark.parametrize("text", ["4111111111111112", "300.1.1.1", "2023-02-30", "1.2.3.4.5", "12345678901234567890", "x@y", "price 12.50", "", "13/32/2024", "GB83WEST12345698765432", "100 200 3000"])
 def test_invalid_values_stay(text):
     assert pseudonymise_text(text, KEY) == (text, [])
 
@@ -50,3 +62,20 @@ def test_two_cards_in_a_row_and_links_across_documents(spark):
     new = {r.doc_id: r for r in pseudonymise(frame(spark, rows), KEY).collect()}
     assert len(new[1].found) == 2
     assert new[1].text.split()[1] == new[2].text.replace(" ", "")
+
+
+def test_dates_read_as_month_and_day_stay_apart_from_others():
+    days = [f"{month:02d}/{day:02d}/2023" for month in (1, 3, 5, 7, 8, 10, 12) for day in range(1, 32)]
+    assert len({pseudonymise_text(day, KEY)[0] for day in days}) == len(days)
+
+
+# Made-up numbers from ranges reserved for fiction.
+@pytest.mark.parametrize(
+    "ways",
+    [
+        ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "0044 20 7946 0958"],
+        ["+1 555 555 0123", "555 555 0123", "555-555-0123", "(555) 555 0123"],
+    ],
+)
+def test_a_phone_number_is_linked_however_it_is_written(ways):
+    assert len({re.sub(r"\D", "", pseudonymise_text(way, KEY)[0])[-9:] for way in ways}) == 1

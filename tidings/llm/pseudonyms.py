@@ -35,6 +35,28 @@ ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
 HEX = {c: "0123456789abcdef" for c in "0123456789abcdef"} | {c: "0123456789ABCDEF" for c in "ABCDEF"}
 FIRST_DAY = datetime.date(1900, 1, 1)
 N_DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
+#: Countries by the length of their bank account numbers (IBAN).
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+IBAN = "|".join(f"(?:{'|'.join(c.split())})\\d\\d(?: ?[0-9A-Z]){{{n - 4}}}" for n, c in IBAN_COUNTRIES.items())
 
 
 def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) -> int:
@@ -90,12 +112,42 @@ def _card(text: str, shift) -> str | None:
     return re.sub(r"\d", lambda _: next(new), text)
 
 
+def _account(text: str, shift) -> str | None:
+    """Keeps the country; the two digits after it check the rest."""
+
+    def check(rest: str) -> str:
+        number = "".join(str(int(c, 36)) for c in rest.replace(" ", "") + text[:2])
+        return f"{98 - int(number + '00') % 97:02d}"
+
+    if check(text[4:]) != text[2:4]:
+        return None
+    new = _spelled(text[4:], ALPHABET_OF, shift)
+    return text[:2] + check(new) + new
+
+
+def _phone_form(text: str) -> tuple[bool, bool]:
+    """Whether a number without its prefix starts with 0, and whether it can be a North American one."""
+    digits = re.sub(r"\D", "", text)
+    return digits[0] == "0", bool(re.fullmatch(r"[2-9]\d\d[2-9]\d{6}", digits))
+
+
 def _phone(text: str, shift) -> str | None:
-    """Keeps the country code, which is set off by a space, point, dash or bracket."""
-    code = re.match(r"\+\d{1,3}(?=[ .(-])|", text)[0]
+    """Keeps the country code, which is set off by a space, point, dash or bracket, or the 0 before an area code.
+
+    The rest is permuted until it has the form of the old one, so a number is linked however it is written.
+    """
+    prefix = re.match(r"(?:\+|00)\d{1,3}(?:[ .-]?\(0\)|(?=[ .(-]))|\(?0(?=[1-9])|", text)[0]
     if not 8 <= len(re.sub(r"\D", "", text)) <= 15:
         return None
-    return code + _spelled(text[len(code) :], ALPHABET_OF, shift)
+    old = new = text[len(prefix) :]
+    while True:
+        new = _spelled(new, ALPHABET_OF, shift)
+        if _phone_form(new) == _phone_form(old):
+            return prefix + new
+
+
+def _national_phone(text: str, shift) -> str | None:
+    return _phone(text, shift) if 9 <= len(re.sub(r"\D", "", text)) <= 12 else None
 
 
 def _address(text: str, shift) -> str | None:
@@ -105,17 +157,33 @@ def _address(text: str, shift) -> str | None:
     return ".".join(map(str, shift(int.from_bytes(bytes(parts), "big"), 2**32).to_bytes(4, "big")))
 
 
-def _date(order: str):
+def _day(order: str, numbers: list[int]) -> int | None:
+    """The number of the day, if the numbers are a date in this order."""
+    try:
+        day = (datetime.date(**dict(zip(order.split(), numbers, strict=True))) - FIRST_DAY).days
+    except ValueError:
+        return None
+    return day if 0 <= day < N_DAYS else None
+
+
+def _date(*orders: str):
+    """Dates in the first of the ``orders`` that gives a valid one; their pseudonyms are read in the same order."""
+
     def date(text: str, shift) -> str | None:
         parts = re.split(r"(\D)", text)
-        try:
-            day = (datetime.date(**{k: int(x) for k, x in zip(order.split(), parts[::2], strict=True)}) - FIRST_DAY).days
-        except ValueError:
-            return None
-        if not 0 <= day < N_DAYS:
+        numbers = [int(x) for x in parts[::2]]
+        order = next((o for o in orders if _day(o, numbers) is not None), None)
+        if order is None:
             return None
-        new = FIRST_DAY + datetime.timedelta(shift(day, N_DAYS))
-        parts[::2] = (f"{getattr(new, k):02d}" for k in order.split())
+        earlier, day = orders[: orders.index(order)], _day(order, numbers)
+        while True:
+            day = shift(day, N_DAYS)
+            new = FIRST_DAY + datetime.timedelta(day)
+            numbers = [getattr(new, k) for k in order.split()]
+            if all(_day(o, numbers) is None for o in earlier):
+                break
+        width = min(map(len, parts[::2]))
+        parts[::2] = (f"{x:0{width}d}" for x in numbers)
         return "".join(parts)
 
     return date
@@ -133,13 +201,22 @@ def _secret(text: str, shift) -> str:
 #: Kind, pattern, and the function that gives a valid value's pseudonym. Earlier kinds win where two overlap.
 KINDS = [
     ("email", r"(?<![\w.+%-])[\w.+%-]+@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+", _mailbox),
+    ("iban", rf"(?<![0-9A-Za-z])(?=[A-Z][A-Z]\d\d)(?:{IBAN})(?![0-9A-Za-z])", _account),
     ("secret", r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])", _secret),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
-    ("date", r"(?<![\d/.-])\d{4}([-/.])\d\d\1\d\d(?![\d/-]|\.\d)", _date("year month day")),
-    ("date", r"(?<![\d/.-])\d\d([/.])\d\d\1\d{4}(?![\d/-]|\.\d)", _date("day month year")),
+    ("date", r"(?<![\d/.-])\d{4}(?:([-/.])\d\d\1\d\d|([-/])\d\d?\2\d\d?)(?![\d/-]|\.\d)", _date("year month day")),
+    ("date", r"(?<![\d/.-])\d\d?([-/.])\d\d?\1\d{4}(?![\d/-]|\.\d)", _date("day month year", "month day year")),
     ("card", r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)", _card),
     ("phone", r"(?<![\d+])\+\d{1,3}(?:[ .-]?\(\d{1,4}\)|[ .-]?\d{2,12})(?:[ .-]?\d{2,5}){0,4}(?!\d)", _phone),
     ("phone", r"(?<![\d+])(?:\(\d{3}\) ?|\d{3}[.-])\d{3}[.-]\d{4}(?!\d)", _phone),
+    ("phone", r"(?<![\d+])(?:\([2-9]\d\d\) ?|[2-9]\d\d[ .-])[2-9]\d\d[ .-]\d{4}(?!\d)", _phone),
+    ("phone", r"(?<![\d+])00[1-9]\d{0,2}(?: ?\(\d{1,4}\)|[ -]\d{2,12})(?:[ .-]?\d{2,5}){0,4}(?!\d)", _phone),
+    (
+        "phone",
+        r"(?<![\d+])(?<!\d[.,])(?:\(0[1-9]\d{0,3}\) ?|0[1-9]\d{0,3}[ ./-])"
+        r"(?:\d\d(?:[ .-]\d\d){2,3}|\d{3}[ .-]\d\d[ .-]\d\d|\d{3,4}[ .-]\d{3,4}|\d{5,8})(?!\d)",
+        _national_phone,
+    ),
 ]
 PATTERNS = [(kind, re.compile(pattern), to_pseudonym) for kind, pattern, to_pseudonym in KINDS]
 
@@ -183,9 +260,12 @@ def _pseudonymise(key: bytes):
 def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal values in ``text`` by keyed pseudonyms of the same format.
 
-    Recognised are mail addresses (their local part), card numbers with a valid check digit,
+    Recognised are mail addresses (their local part), card numbers and IBANs with valid check digits,
     phone numbers of 8 to 15 digits, IPv4 addresses, dates from 1900 to 2099 and hexadecimal
     secrets of 32 digits or more. Numbers that fail their check stay as they are.
+    A phone number needs a country code, or groups set off by spaces, points, dashes or brackets that
+    start with 0 or have 3, 3 and 4 digits. A date needs a year of four digits and a month in digits;
+    day/month is tried before month/day.
     Returns the columns of ``docs`` with the new ``text``, plus ``found``: kind, start and end of
     each replaced value in the old text, which replaces a column of that name.
 
