@@ -13,7 +13,7 @@ def sentences(seed: int, n_words: int, vocabulary: int = 400) -> str:
 
 
 def odd_texts() -> list[tuple[int | None, str | None]]:
-    """Null, empty, blank and very long texts, repeated rows and an unknown id."""
+    """Null, empty, blank and very long texts, repeated rows and unknown ids, one of them without text."""
     text = sentences(1, 90)
     return [
         (1, None),
@@ -25,6 +25,7 @@ def odd_texts() -> list[tuple[int | None, str | None]]:
         (7, text.upper()),
         (7, text.upper()),
         (None, text),
+        (None, None),
         (8, "éé ÀÀ 　 \x00 | end"),
         (9, text + "\nand a line of its own at the end"),
     ]

@@ -140,7 +140,7 @@ def _without(min_chars: int):
     def without(texts: pd.Series, drops: pd.Series) -> pd.DataFrame:
         left = []
         for text, drop in zip(texts, drops, strict=True):
-            if drop is None:
+            if drop is None or text is None:
                 left.append((None, 0))
                 continue
             lines, gone = text.split("\n"), set(drop)
