@@ -40,9 +40,18 @@ def line_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFra
 
 
 def near_dedup(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep one document of each group of near-duplicates."""
-    kept = near_duplicates(docs).filter("kept").select(F.col("doc_id").alias("kept_id")).distinct()
-    return docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]), "left_semi")
+    """Keep one row of each group of near-duplicates, one with the smallest doc_id.
+
+    Rows may repeat a doc_id, so each is known by a key of its own, which must be stored to stay the same.
+    """
+    path = new_run_dir(spark, "corpus")
+    docs.select(F.monotonically_increasing_id().alias("key"), F.struct("*").alias("row")).write.parquet(path)
+    rows = spark.read.parquet(path)
+    groups = near_duplicates(rows.select(F.col("key").alias("doc_id"), "row.text"))
+    groups = groups.select(F.col("doc_id").alias("key"), F.col("component_id").alias("group"))
+    order = F.struct(F.col("doc_id").isNull().alias("unknown"), "doc_id", "key")
+    first = rows.select("key", "row.doc_id").join(groups, "key").groupBy("group").agg(F.min(order).alias("first"))
+    return rows.join(first.select("first.key"), "key", "left_semi").select("row.*")
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

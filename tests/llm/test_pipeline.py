@@ -35,3 +35,12 @@ def test_every_stage_takes_effect(spark, tmp_path):
     packed = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {r.doc_id for r in packed} == set(clean)
     assert sum(r.length for r in packed) == sum(len(r.text.split()) + 1 for r in clean.values())
+
+
+def test_one_row_of_each_group_stays_when_ids_repeat(spark, tmp_path):
+    a, b, c = (sentences(i, 120, 3000) for i in range(3))
+    near_a = a.replace(a.split()[60], "changed")
+    rows = [(1, a), (1, a), (2, b), (2, near_a), (None, c), (None, c), (3, c), (4, None), (4, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = [tuple(r) for r in corpus_pipeline.near_dedup(spark, docs, str(tmp_path)).collect()]
+    assert sorted(left, key=str) == sorted([(1, a), (2, b), (3, c), (4, None), (4, None)], key=str)
