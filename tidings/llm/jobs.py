@@ -13,10 +13,12 @@ from tidings.llm.licenses import find_licenses
 from tidings.llm.lines import drop_shared_lines
 from tidings.llm.near_duplicates import near_duplicates
 from tidings.llm.packing import pack_sequences
+from tidings.llm.phrases import mine_phrases
 from tidings.llm.pseudonyms import pseudonymise
 from tidings.llm.quality import judge_quality
 from tidings.llm.toxicity import fit_toxicity, score_toxicity
 from tidings.llm.url_templates import judge_urls
+from tidings.llm.vector_search import top_inner_products
 from tidings.llm.warc import normalise_archives, read_archives, write_archives
 from tidings.session import new_run_dir, read_table
 
@@ -97,3 +99,14 @@ def archived_pages_job(spark: SparkSession, tables_dir: str) -> DataFrame:
 def url_verdicts_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every page's URL with the site rule or path template that allows or blocks it."""
     return judge_urls(read_table(spark, tables_dir, "pages").select("page_id", "url"), SITE_RULES).drop("url")
+
+
+def phrases_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language whose words meet far more often than chance."""
+    return mine_phrases(read_table(spark, tables_dir, "documents").select("lang", "text"))
+
+
+def nearest_vectors_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For a twentieth of all vectors, the 20 vectors with the largest inner products."""
+    vectors = read_table(spark, tables_dir, "embeddings").select("vec_id", "embedding")
+    return top_inner_products(vectors, vectors.filter(F.col("vec_id") % 20 == 0))
