@@ -4,9 +4,9 @@ Every word opens one window of the longest phrase's size, padded where its piece
 ends. Only these windows are counted: ROLLUP sums them over ever shorter beginnings, which
 gives the count of every phrase, every word and every language from one table.
 
-A phrase can be frequent only if all its neighbouring words are. A first pass counts pairs
-of neighbours in hashed buckets, and windows are padded behind a pair whose bucket stays
-below the limit. Buckets never count too little, so all counts that matter stay exact. The
+A phrase can be frequent only if its words and all pairs of neighbours are. A first pass
+counts both in hashed buckets, and windows are padded from where a bucket stays below the
+limit. Buckets never count too little, so all counts that matter stay exact. The
 buckets pass to the tasks as a bitmap whose size does not depend on the corpus.
 """
 
@@ -25,7 +25,7 @@ from tidings.session import materialize
 
 LONGEST = 5
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-#: Buckets that count pairs of neighbours; the bitmap takes an eighth of this in bytes.
+#: Buckets that count words and pairs of neighbours; the bitmap takes an eighth of this in bytes.
 BUCKETS = 1 << 27
 #: Bytes of text that a task splits at once.
 CHUNK_BYTES = 8_000_000
@@ -62,27 +62,28 @@ def _words(chunk: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray, np.nd
     return words.dictionary_encode(), rows[of], np.r_[of[1:] == of[:-1], False][: len(of)]
 
 
-def _buckets(words: pa.DictionaryArray, langs: pa.Array, rows: np.ndarray) -> np.ndarray:
-    """The bucket of each word with the next one, in its language."""
+def _buckets(words: pa.DictionaryArray, langs: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The bucket of each word, and that of each word with the next one, in its language."""
     codes, of_lang = words.indices.to_numpy(), langs.dictionary_encode()
     hashes = [np.array([zlib.crc32(x.as_buffer()) for x in d], np.uint64) for d in (words.dictionary, of_lang.dictionary)]
     first = hashes[0][codes]
     mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1][of_lang.indices.to_numpy()[rows]] << np.uint64(31))
-    mixed = (mixed + np.roll(first, -1)) * np.uint64(0xBF58476D1CE4E5B9)
-    return (mixed >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64)
+    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
+    return tuple(((x * np.uint64(0xBF58476D1CE4E5B9)) >> shift).astype(np.int64) for x in (mixed, mixed + np.roll(first, -1) + np.uint64(1)))
 
 
-def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap of the buckets that hold at least ``min_count`` pairs of neighbours."""
+def _frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap of the buckets that hold at least ``min_count`` words and pairs of neighbours."""
 
-    def pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in _chunks(batch):
                 words, rows, followed = _words(chunk)
-                buckets, n = np.unique(_buckets(words, chunk["lang"], rows)[followed], return_counts=True)
+                single, double = _buckets(words, chunk["lang"], rows)
+                buckets, n = np.unique(np.concatenate([single, double[followed]]), return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(buckets + 1), pa.array(n)], ["bucket", "n"])
 
-    counted = texts.mapInArrow(pairs, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+    counted = texts.mapInArrow(counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
     segments = counted.filter(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number("bucket").alias("segment"))
     found = segments.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bucket")).alias("bits"))
     bitmap = np.zeros(BUCKETS // 8, np.uint8)
@@ -92,24 +93,25 @@ def _frequent_pairs(texts: DataFrame, min_count: int) -> np.ndarray:
 
 
 def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """(lang, w1 to w5, n): how often each longest window opens, per chunk of texts."""
+    """(lang, w1 to w5, n): how often each longest window opens, per chunk of texts; rare words open an empty one."""
     shared = texts.sparkSession.sparkContext.broadcast(frequent)
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in _chunks(batch):
                 words, rows, followed = _words(chunk)
-                buckets = _buckets(words, chunk["lang"], rows)
-                followed &= (shared.value[buckets >> 3] >> (buckets & 7).astype(np.uint8) & 1).astype(bool)
-                codes, open_ = words.indices.to_numpy(), np.ones(len(words), bool)
-                columns = [chunk["lang"].dictionary_encode().indices.take(pa.array(rows))]
+                known, paired = ((shared.value[b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool) for b in _buckets(words, chunk["lang"], rows))
+                followed &= paired & np.roll(known, -1)
+                codes, langs, open_ = words.indices.to_numpy(), chunk["lang"].dictionary_encode(), known
+                columns = [langs.indices.take(pa.array(rows))]
                 for k in range(LONGEST):
                     columns.append(pa.array(np.roll(codes, -k), mask=~open_))
                     open_ = open_ & np.roll(followed, -k)
-                counted = pa.table(columns, ["lang", *WORDS]).group_by(["lang", *WORDS], use_threads=False).aggregate([([], "count_all")])
-                texts_of = {c: words.dictionary for c in WORDS} | {"lang": chunk["lang"].dictionary_encode().dictionary}
-                strings = [texts_of[c].take(counted[c].combine_chunks()).cast(pa.string()) for c in ("lang", *WORDS)]
-                yield from pa.table([*strings, counted["count_all"]], ["lang", *WORDS, "n"]).to_batches()
+                names = ["lang", *WORDS]
+                counted = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
+                terms = [langs.dictionary, *[words.dictionary] * LONGEST]
+                strings = [d.take(counted[c].combine_chunks()).cast(pa.string()) for d, c in zip(terms, names, strict=True)]
+                yield from pa.table([*strings, counted["count_all"]], [*names, "n"]).to_batches()
 
     return texts.mapInArrow(windows, f"lang string, {', '.join(f'{w} string' for w in WORDS)}, n long")
 
@@ -122,7 +124,7 @@ def phrase_counts(docs: DataFrame, min_count: int = 100) -> DataFrame:
     texts = docs.select(
         F.coalesce(F.col("lang").cast("string"), F.lit("und")).alias("lang"), F.coalesce("text", F.lit("")).cast("binary").alias("text")
     )
-    windows = _windows(texts, _frequent_pairs(texts, min_count))
+    windows = _windows(texts, _frequent_buckets(texts, min_count))
     summed = windows.rollup("lang", *WORDS).agg(F.sum("n").alias("n"), F.grouping_id().alias("left_out"))
     size = F.lit(LONGEST) - F.bit_count("left_out")
     # A padded window is the same as its shorter beginning.
