@@ -4,9 +4,9 @@ Every word opens one window of the longest phrase's size, padded where its piece
 ends. Only these windows are counted: ROLLUP sums them over ever shorter beginnings, which
 gives the count of every phrase, every word and every language from one table.
 
-A phrase can be frequent only if its words and all pairs of neighbours are. A first pass
-counts both in hashed buckets, and windows are padded from where a bucket stays below the
-limit. Buckets never count too little, so all counts that matter stay exact. The
+A phrase can be frequent only if its words and all two or three words in a row are. Earlier
+passes count these in hashed buckets, and windows are padded from where a bucket stays
+below the limit. Buckets never count too little, so all counts that matter stay exact. The
 buckets pass to the tasks as a bitmap whose size does not depend on the corpus.
 """
 
@@ -25,10 +25,10 @@ from tidings.session import materialize
 
 LONGEST = 5
 WORDS = [f"w{k}" for k in range(1, LONGEST + 1)]
-#: Buckets that count words and pairs of neighbours; the bitmap takes an eighth of this in bytes.
+#: Buckets that count up to three words in a row; the bitmap takes an eighth of this in bytes.
 BUCKETS = 1 << 27
 #: Bytes of text that a task splits at once.
-CHUNK_BYTES = 8_000_000
+CHUNK_BYTES = 2_000_000
 #: Letters to lower case, the ends of pieces to line feeds and tabs to spaces.
 TRANSLATION = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ.,;:!?\v\f\r\t", b"abcdefghijklmnopqrstuvwxyz" + b"\n" * 9 + b" ")
 
@@ -62,33 +62,48 @@ def _words(chunk: pa.RecordBatch) -> tuple[pa.DictionaryArray, np.ndarray, np.nd
     return words.dictionary_encode(), rows[of], np.r_[of[1:] == of[:-1], False][: len(of)]
 
 
-def _buckets(words: pa.DictionaryArray, langs: pa.Array, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The bucket of each word, and that of each word with the next one, in its language."""
-    codes, of_lang = words.indices.to_numpy(), langs.dictionary_encode()
-    hashes = [np.array([zlib.crc32(x.as_buffer()) for x in d], np.uint64) for d in (words.dictionary, of_lang.dictionary)]
-    first = hashes[0][codes]
-    mixed = (first * np.uint64(0x9E3779B97F4A7C15)) ^ (hashes[1][of_lang.indices.to_numpy()[rows]] << np.uint64(31))
-    shift = np.uint64(64 - BUCKETS.bit_length() + 1)
-    return tuple(((x * np.uint64(0xBF58476D1CE4E5B9)) >> shift).astype(np.int64) for x in (mixed, mixed + np.roll(first, -1) + np.uint64(1)))
+def _buckets(words: pa.DictionaryArray, langs: pa.DictionaryArray, rows: np.ndarray) -> list[np.ndarray]:
+    """The buckets of the one, two and three words that begin at each word, in its language."""
+    own, of_lang = (np.array([zlib.crc32(x.as_buffer()) for x in d.dictionary], np.uint64) for d in (words, langs))
+    own, mixed = own[words.indices.to_numpy()], of_lang[langs.indices.to_numpy()[rows]]
+    buckets = []
+    for k in range(3):
+        mixed = (mixed + np.roll(own, -k) + np.uint64(1)) * np.uint64(0x9E3779B97F4A7C15)
+        mixed ^= mixed >> np.uint64(32)
+        buckets.append((mixed * np.uint64(0xBF58476D1CE4E5B9) >> np.uint64(64 - BUCKETS.bit_length() + 1)).astype(np.int64))
+    return buckets
 
 
-def _frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
-    """A bitmap of the buckets that hold at least ``min_count`` words and pairs of neighbours."""
+def _promising(buckets: list[np.ndarray], followed: np.ndarray, bitmap: np.ndarray, counted: int) -> list[np.ndarray]:
+    """Whether the one, two and three words at each word share a piece and may be frequent by the sizes ``counted``."""
+    may = [(bitmap[b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool) if k < counted else True for k, b in enumerate(buckets)]
+    one = np.ones(len(followed), bool) & may[0]
+    two = followed & one & np.roll(one, -1) & may[1]
+    return [one, two, two & np.roll(two, -1) & may[2]]
 
-    def counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for chunk in _chunks(batch):
-                words, rows, followed = _words(chunk)
-                single, double = _buckets(words, chunk["lang"], rows)
-                buckets, n = np.unique(np.concatenate([single, double[followed]]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(buckets + 1), pa.array(n)], ["bucket", "n"])
 
-    counted = texts.mapInArrow(counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
-    segments = counted.filter(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number("bucket").alias("segment"))
-    found = segments.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bucket")).alias("bits"))
+def _frequent_buckets(texts: DataFrame, min_count: int) -> np.ndarray:
+    """A bitmap of the buckets with at least ``min_count`` words, pairs or, where those are frequent, threes of words."""
+    spark = texts.sparkSession
     bitmap = np.zeros(BUCKETS // 8, np.uint8)
-    for segment, bits in found.toLocalIterator():
-        bitmap[(segment - 1) * len(bits) : segment * len(bits)] = np.frombuffer(bits, np.uint8)
+    for first, last in ((0, 2), (2, 3)):
+        shared = spark.sparkContext.broadcast(bitmap)
+
+        def counts(batches: Iterator[pa.RecordBatch], first=first, last=last, shared=shared) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for chunk in _chunks(batch):
+                    words, rows, followed = _words(chunk)
+                    buckets = _buckets(words, chunk["lang"].dictionary_encode(), rows)
+                    promising = _promising(buckets, followed, shared.value, first)
+                    found = np.concatenate([buckets[k][promising[k]] for k in range(first, last)])
+                    yield pa.RecordBatch.from_arrays(list(map(pa.array, np.unique(found + 1, return_counts=True))), ["bucket", "n"])
+
+        counted = texts.mapInArrow(counts, "bucket long, n long").groupBy("bucket").agg(F.sum("n").alias("n"))
+        segments = counted.filter(F.col("n") >= min_count).groupBy(F.bitmap_bucket_number("bucket").alias("segment"))
+        frequent = segments.agg(F.bitmap_construct_agg(F.bitmap_bit_position("bucket")).alias("bits"))
+        bitmap = bitmap.copy()
+        for segment, bits in frequent.toLocalIterator():
+            bitmap[(segment - 1) * len(bits) : segment * len(bits)] |= np.frombuffer(bits, np.uint8)
     return bitmap
 
 
@@ -100,13 +115,13 @@ def _windows(texts: DataFrame, frequent: np.ndarray) -> DataFrame:
         for batch in batches:
             for chunk in _chunks(batch):
                 words, rows, followed = _words(chunk)
-                known, paired = ((shared.value[b >> 3] >> (b & 7).astype(np.uint8) & 1).astype(bool) for b in _buckets(words, chunk["lang"], rows))
-                followed &= paired & np.roll(known, -1)
-                codes, langs, open_ = words.indices.to_numpy(), chunk["lang"].dictionary_encode(), known
-                columns = [langs.indices.take(pa.array(rows))]
-                for k in range(LONGEST):
-                    columns.append(pa.array(np.roll(codes, -k), mask=~open_))
-                    open_ = open_ & np.roll(followed, -k)
+                langs = chunk["lang"].dictionary_encode()
+                one, two, three = _promising(_buckets(words, langs, rows), followed, shared.value, 3)
+                filled = [one, two, three]
+                while len(filled) < LONGEST:
+                    filled.append(filled[-1] & np.roll(three, 2 - len(filled)))
+                codes = words.indices.to_numpy()
+                columns = [langs.indices.take(pa.array(rows)), *(pa.array(np.roll(codes, -k), mask=~f) for k, f in enumerate(filled))]
                 names = ["lang", *WORDS]
                 counted = pa.table(columns, names).group_by(names, use_threads=False).aggregate([([], "count_all")])
                 terms = [langs.dictionary, *[words.dictionary] * LONGEST]
