@@ -193,3 +193,10 @@ def test_parsers_agree_with_a_brute_force_parse(spark, tables_root, scale):
         for r in rows:
             expected = _brute_force_items(r.body, kind) or []
             assert sorted(got.get(r.payload_id, [])) == expected, (kind, r.payload_id)
+
+
+@pytest.mark.parametrize("behind", [" trailing", "]", ',{"articles":[]}', '{"articles":[]}', "}"])
+def test_json_body_must_be_one_object_as_a_whole(spark, behind):
+    bodies = [(1, 200, JSON + behind), (2, 200, JSON), (3, 200, f" \n{JSON}\n "), (4, 200, f"[{JSON}]")]
+    items = feeds.headline_json_items(spark.createDataFrame(bodies, "payload_id long, status int, body string")).collect()
+    assert {r.payload_id for r in items} == {2, 3}

@@ -4,7 +4,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
-from tidings.plans import news, site
+from tidings.plans import coverage, news, site
 from tidings.session import read_table
 from tidings.sources import feeds
 from tidings.sources.tables import SnapshotStore
@@ -43,7 +43,7 @@ def test_batch_replayed_after_a_crash_publishes_once(spark, tiny_tables, tmp_pat
 
 def test_history_is_each_cycle_analysed_alone(spark, tiny_tables):
     payloads, lexicon = (read_table(spark, tiny_tables, t) for t in ("feed_payloads", "term_lexicon"))
-    history = [tuple(map(str, r)) for r in news.refresh_report_history_job(spark, tiny_tables).collect()]
+    history = [tuple(map(str, r)) for r in coverage.refresh_report_history_job(spark, tiny_tables).collect()]
     newest = {tuple(map(str, r)) for r in news.entity_report_job(spark, tiny_tables).collect()}
     last = {c: max(int(r[1]) for r in history if r[0] == c) for c in {r[0] for r in history}}
     assert {(r[0], *r[2:]) for r in history if int(r[1]) == last[r[0]]} == newest

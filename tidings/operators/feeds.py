@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tidings.functions import ids, times
@@ -79,3 +79,19 @@ def cycle_stamp_changes(parsed: DataFrame, zone: str = times.DISPLAY_ZONE) -> Da
         F.col("cycle_id").cast("bigint").alias("seq"),
         F.lit("upsert").alias("op"),
     )
+
+
+def failed_feeds(responses: DataFrame) -> DataFrame:
+    """Feeds that failed in a cycle, with the reason of the latest response there and how long this has lasted.
+
+    ``responses`` are the rows of ``response_states``. A feed fails in a cycle if it has responses there and
+    none works. Returns ``last_worked``, the newest earlier cycle in which it did, and ``failed_in_a_row``, the
+    cycles since in which it failed, this one included; cycles without a response don't count.
+    """
+    latest = F.struct("fetched_at", "payload_id")
+    cycles = responses.groupBy("feed_url", "cycle_id").agg(F.max("works").alias("works"), F.max_by("reason", latest).alias("reason"))
+    so_far = Window.partitionBy("feed_url").orderBy("cycle_id").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # A run of failures shares the cycle that worked before it.
+    runs = cycles.withColumn("last_worked", F.max(F.when(F.col("works"), F.col("cycle_id"))).over(so_far)).where(~F.col("works"))
+    in_run = Window.partitionBy("feed_url", "last_worked").orderBy("cycle_id")
+    return runs.select("cycle_id", "feed_url", "reason", "last_worked", F.row_number().over(in_run).cast("long").alias("failed_in_a_row"))

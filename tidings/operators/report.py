@@ -43,18 +43,23 @@ def entity_sentiments(entities: DataFrame, articles: DataFrame) -> DataFrame:
 
 
 def entity_report(mentions: DataFrame) -> DataFrame:
-    """Per (category, entity_name): id sets by sentiment, their sizes, distinct headlines."""
+    """Per (category, entity_name): id sets by sentiment, their sizes, distinct headlines.
+
+    A headline has one sentiment, so the two sets never meet; reading a report where they do fails.
+    """
     grouped = mentions.groupBy("category", "entity_name").agg(
         F.mode("entity_type", True).alias("entity_type"),
         F.array_sort(F.collect_set(F.when(F.col("sentiment") == "pos", F.col("text_id")))).alias("positive_text_ids"),
         F.array_sort(F.collect_set(F.when(F.col("sentiment") == "neg", F.col("text_id")))).alias("negative_text_ids"),
         F.collect_set("text_id").alias("_all"),
     )
+    both = F.arrays_overlap("positive_text_ids", "negative_text_ids")
+    fault = F.raise_error(F.concat(F.lit("headlines both positive and negative: "), "category", F.lit(", "), "entity_name"))
     return grouped.select(
         "category",
         "entity_name",
         "entity_type",
-        "positive_text_ids",
+        F.when(both, fault.cast("array<long>")).otherwise(F.col("positive_text_ids")).alias("positive_text_ids"),
         "negative_text_ids",
         F.size("_all").cast("long").alias("total_num_texts"),
         F.size("positive_text_ids").cast("long").alias("positive_mentions"),

@@ -259,14 +259,6 @@ def report_history(payloads: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
-def refresh_report_history_job(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every cycle's entity report per category, written as a history table of this run."""
-    out = new_run_dir(spark, "report_history")
-    history = report_history(read_table(spark, tables_dir, "feed_payloads"), _lexicon(spark, tables_dir))
-    history.write.mode("errorifexists").parquet(out)
-    return spark.read.parquet(out)
-
-
 def positivity_job(spark: SparkSession, tables_dir: str, min_score: int = 0) -> DataFrame:
     """Positivity score of each reported entity at or above ``min_score``."""
     return rp.positivity(run_analysis(spark, tables_dir).counts, min_score)

@@ -300,7 +300,19 @@ def aggregator_items(payloads: DataFrame) -> DataFrame:
     )
 
 
-HEADLINE_SCHEMA = "struct<articles:array<variant>>"
+HEADLINE_SCHEMA = "array<struct<articles:array<variant>,_end:boolean>>"
+STRICT_JSON = {"mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
+
+def parse_headlines(body: Column) -> Column:
+    """The ``articles`` of a body that is one JSON object as a whole, in a struct; NULL for other bodies.
+
+    The parser stops behind the first value. As an array with a closing mark, a body with
+    anything behind its object has no second element, a third one, or no valid form.
+    """
+    marked = F.from_json(F.concat(F.lit("["), body, F.lit(',{"_end":true}]')), HEADLINE_SCHEMA, STRICT_JSON)
+    whole = (F.size(marked) == 2) & F.get(marked, 1)["_end"]
+    return F.when(whole & F.get(marked, 0).isNotNull(), F.struct(F.get(marked, 0)["articles"].alias("articles")))
 
 
 def _json_string(element: Column, path: str) -> Column:
@@ -315,10 +327,9 @@ def headline_json_items(payloads: DataFrame) -> DataFrame:
     Text is taken exactly as decoded from JSON; a field that is missing or not a
     string is NULL.
     """
-    parsed = F.from_json(F.col("body"), HEADLINE_SCHEMA, {"mode": "PERMISSIVE"})
     return (
         payloads.where((F.col("status") == 200) & F.col("body").isNotNull())
-        .select("payload_id", parsed.alias("doc"))
+        .select("payload_id", parse_headlines(F.col("body")).alias("doc"))
         .where(F.col("doc")["articles"].isNotNull())
         .select("payload_id", F.posexplode(F.col("doc")["articles"]).alias("item_pos", "a"))
         .select(
@@ -332,6 +343,37 @@ def headline_json_items(payloads: DataFrame) -> DataFrame:
     )
 
 
+RESPONSE_TYPE = "struct<works:boolean,readable:boolean>"
+
+
+def response_states(payloads: DataFrame) -> DataFrame:
+    """(payload_id, cycle_id, feed_url, fetched_at, works, reason) of every response.
+
+    A response works if any format's reader finds an item in it, whatever its feed URL. Else ``reason`` is
+    ``status`` (not 200), ``malformed`` (no body, or neither XML nor a JSON object) or ``empty``.
+    """
+    ok = (F.col("status") == 200) & F.col("body").isNotNull() & (F.col("body") != "")
+    states = F.transform(
+        F.array(F.struct(F.when(ok, parse_feed(F.col("body"))).alias("xml"), F.when(ok, parse_headlines(F.col("body"))).alias("json"))),
+        lambda d: F.struct(
+            (
+                ((d["xml"].isNotNull() & d["xml"]["_corrupt_record"].isNull()) & (F.size(F.concat(rss_entries(d["xml"]), atom_entries(d["xml"]))) > 0))
+                | (F.coalesce(F.size(d["json"]["articles"]), F.lit(0)) > 0)
+            ).alias("works"),
+            ((d["xml"].isNotNull() & d["xml"]["_corrupt_record"].isNull()) | d["json"].isNotNull()).alias("readable"),
+        ),
+    ).cast(f"array<{RESPONSE_TYPE}>")
+    columns = ["payload_id", "cycle_id", "feed_url", "fetched_at", "status"]
+    reason = (
+        F.when(F.col("works"), F.lit(None))
+        .when(F.col("status").isNull() | (F.col("status") != 200), F.lit("status"))
+        .when(~F.col("readable"), F.lit("malformed"))
+        .otherwise(F.lit("empty"))
+    )
+    rows = _spread(payloads.select(*columns, "body")).select(*columns, F.inline(states))
+    return rows.withColumn("works", F.coalesce("works", F.lit(False))).select(*columns[:4], "works", reason.alias("reason"))
+
+
 def feed_title(body: Column) -> Column:
     """Decoded, trimmed text of the first ``title`` element anywhere in a body."""
     cdata = r"(?s)(<!\[CDATA\[.*?\]\]>)"
