@@ -3,7 +3,7 @@ import re
 import pytest
 
 from tests.llm.samples import frame
-from tidings.llm.pseudonyms import permute, pseudonymise, pseudonymise_text
+from tidings.llm.pseudonyms import moved, permute, pseudonymise, pseudonymise_text
 
 KEY = b"a key made up for this test"
 
@@ -26,6 +26,11 @@ def test_permutation_can_be_undone(size):
         ("378282246310005", "card", r"\d{15}"),
         ("+1 (201) 555-0123", "phone", r"\+1 \(\d{3}\) \d{3}-\d{4}"),
         ("192.0.2.77", "ip", r"\d{1,3}(\.\d{1,3}){3}"),
+        ("2001:db8::7", "ip", r"[0-9a-f:]{9,39}"),
+        ("078-05-1120", "ssn", r"\d{3}-\d\d-\d{4}"),
+        ("иван@example.com", "email", r"[а-џ]{4}@example\.com"),
+        ("łukasz@example.com", "email", r"(?!ł)\w{6}@example\.com"),
+        ("+442079460958", "phone", r"\+44\d{10}"),
         ("2024-02-29", "date", r"(19|20)\d\d-[01]\d-[0-3]\d"),
         ("31/12/1999", "date", r"[0-3]\d/[01]\d/(19|20)\d\d"),
         ("12/31/1999", "date", r"[01]\d/[1-3]\d/(19|20)\d\d"),
@@ -52,7 +57,7 @@ def test_format_stays_and_value_goes(value, kind, form):
     assert kind == "secret" or pseudonymise_text(first, KEY)[1][0][0] == kind and again != first
 
 
-@pytest.mark.parametrize("text", ["4111111111111112", "300.1.1.1", "2023-02-30", "1.2.3.4.5", "12345678901234567890", "x@y", "price 12.50", "", "13/32/2024", "GB83WEST12345698765432", "100 200 3000"])
+@pytest.mark.parametrize("text", ["4111111111111112", "300.1.1.1", "2023-02-30", "1.2.3.4.5", "12345678901234567890", "x@y", "price 12.50", "", "13/32/2024", "GB83WEST12345698765432", "100 200 3000", "000-12-3456", "+@example.com", "a::b", "12:30:45"])
 def test_invalid_values_stay(text):
     assert pseudonymise_text(text, KEY) == (text, [])
 
@@ -73,9 +78,24 @@ def test_dates_read_as_month_and_day_stay_apart_from_others():
 @pytest.mark.parametrize(
     "ways",
     [
-        ["+44 20 7946 0958", "+44 (0)20 7946 0958", "020 7946 0958", "0044 20 7946 0958"],
+        ["+44 20 7946 0958", "+44 (0)20 7946 0958", "+442079460958", "020 7946 0958", "0044 20 7946 0958"],
         ["+1 555 555 0123", "555 555 0123", "555-555-0123", "(555) 555 0123"],
     ],
 )
 def test_a_phone_number_is_linked_however_it_is_written(ways):
     assert len({re.sub(r"\D", "", pseudonymise_text(way, KEY)[0])[-9:] for way in ways}) == 1
+
+
+@pytest.mark.parametrize("after", ["555-555-0124", "2024 10 11", "12", "4111 1111 1111 1111", "2024-10-11", "+1 555 555 0124"])
+@pytest.mark.parametrize("number", ["+15555550123", "+44 20 7946 0958", "555-555-0123", "4111111111111111", "2001:db8::7", "078-05-1120", "192.0.2.77"])
+def test_values_next_to_other_numbers_go(number, after):
+    text, found = pseudonymise_text(f"{number} {after}", KEY)
+    assert found and found[0][1] == 0 and number not in text
+
+
+def test_no_value_stands_for_itself():
+    for size in (2, 3, 26, 700):
+        new = [moved(i, size, KEY, "kind") for i in range(size)]
+        assert sorted(new) == list(range(size)) and all(a != b for a, b in enumerate(new))
+    letters = "abcdefghijklmnopqrstuvwxyz"
+    assert all(not pseudonymise_text(f"{c}@example.com", KEY)[0].startswith(c) for c in letters)

@@ -3,6 +3,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pytest
 
 from tests.llm.samples import frame, odd_texts, sentences
 from tidings.llm.quality import CORE, CORE_SCALE, NOISE, judge_quality, robust_estimates
@@ -48,3 +49,23 @@ def test_estimate_is_that_of_the_closest_core(spark):
     assert len(core[core[:, 0] > 15]) == 0
     expected = np.cov(core.T, bias=True) * CORE_SCALE + np.diag(np.square(list(NOISE.values())))
     assert np.allclose(mean, core.mean(axis=0), atol=0.05) and np.allclose(root @ root.T, expected, atol=0.15)
+
+
+@pytest.mark.parametrize("n", [1, 10, 49, 50, 51, 300])
+def test_small_sources_are_judged_like_large_ones(spark, n):
+    """Whatever the size of its source, an ordinary document stays and junk goes."""
+    rows = [(i, sentences(i, 150, 3000), "large") for i in range(300)] + [(1000 + i, sentences(1000 + i, 150, 3000), "own") for i in range(n)]
+    rows.append((5000, re.sub(r"(\w) ", r"\1$$ ", sentences(5000, 150, 3000)), "own"))
+    docs = spark.createDataFrame([(*r, "en") for r in rows], "doc_id long, text string, source string, lang string")
+    assert {r.doc_id for r in judge_quality(docs).filter("not kept").collect()} == {5000}
+
+
+def test_distance_changes_steadily_with_the_size_of_a_source(spark):
+    """One more document moves an estimate little, at 49 documents as elsewhere."""
+    texts = [(i, re.sub(r"(\w) ", r"\1$ " if i % 3 else r"\1 ", sentences(i, 150, 3000), count=6), "large" if i >= 60 else "own") for i in range(300)]
+    distances = []
+    for n in (48, 49, 50, 51):
+        docs = spark.createDataFrame([(*r, "en") for r in texts if r[2] == "large" or r[0] < n], "doc_id long, text string, source string, lang string")
+        distances.append({r.doc_id: r.distance for r in judge_quality(docs).filter("doc_id < 48").collect()})
+    for before, after in zip(distances, distances[1:]):
+        assert all(abs(before[i] - after[i]) < 0.5 + 0.2 * before[i] for i in before)

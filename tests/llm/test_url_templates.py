@@ -1,3 +1,4 @@
+import pytest
 from pyspark.sql import functions as F
 
 from tidings.llm.url_templates import judge_urls
@@ -37,3 +38,13 @@ def test_labelled_share_of_a_template_decides_for_its_other_urls(spark):
     assert rows["http://y.net/n3"].template == "/*" and rows["http://y.net/n3"].verdict == "block"
     assert rows["http://z.net/n3"].verdict == "allow"
     assert judge_urls(pages.filter(F.lit(False)), marked).collect() == []
+
+
+@pytest.mark.parametrize("depth", [1, 6, 7, 20])
+def test_templates_follow_paths_to_their_end(spark, depth):
+    start = "".join(f"/s{i}" for i in range(depth - 1))
+    urls = [f"http://x.net{start}/{s}/{i}" for s in ("old", "new") for i in range(40)]
+    marked = [("block", f"x.net{start}/old/1"), ("block", f"x.net{start}/old/2"), ("block", f"x.net{start}/old/3"), ("allow", f"x.net{start}/new/1")]
+    rows = judge_urls(spark.createDataFrame([(u,) for u in urls], "url string"), marked).collect()
+    assert {r.url.split("/")[-2] for r in rows if r.verdict == "block"} == {"old"}
+    assert {r.verdict for r in rows if "/old/" in r.url} == {"block"}

@@ -7,7 +7,9 @@ packing of the whole corpus, and no task ever needs more than its block.
 
 from __future__ import annotations
 
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import combinations
 
 import numpy as np
 import pyarrow as pa
@@ -15,24 +17,26 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 CAPACITIES = (512, 1024, 2048, 4096)
-#: What a sequence costs besides its tokens, in tokens; it makes few long sequences cheaper than many short ones.
+#: What a sequence costs besides its tokens, in tokens, and the length at which attention costs as much as all else.
 SEQUENCE_COST = 32
+ATTENTION_LENGTH = 8192
 BLOCK = 20_000
 PIECES = "doc_id long, piece long, start long, length long"
 
 
-def pack(lengths: list[int], capacities: tuple[int, ...], sequence_cost: int) -> tuple[list[int], list[int], list[int]]:
-    """Bin and place of each item, and the capacity of each bin; items come longest first and fit the largest bin.
+def sequence_costs(capacity: int) -> float:
+    """What a sequence costs to train on: its tokens, attention between all of them, and a fixed part."""
+    return capacity + capacity**2 / ATTENTION_LENGTH + SEQUENCE_COST
 
-    An item goes where it leaves the least room. If it fits nowhere, a bin opens with the
-    capacity that costs least for each token it can still expect. At the end every bin
-    shrinks to the smallest capacity that holds its contents.
-    """
-    capacities = sorted(capacities)
+
+def _pack_into(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
+    """Best fit of items, longest first, into bins that open with the capacity of least cost for each token they can expect."""
     bins_with: list[list[int]] = [[] for _ in range(capacities[-1] + 1)]
-    some, room, filled = 0, [], []
-    of, at, left = [], [], sum(lengths)
-    for length in lengths:
+    some, filled, of, at = 0, [], [], []
+    # Tokens of all items from each one on; a bin can only expect items that are left and fit.
+    left = np.r_[np.cumsum(lengths[::-1])[::-1], 0].tolist()
+    rising = [-n for n in lengths]
+    for number, length in enumerate(lengths):
         fitting = some >> length
         if fitting:
             free = length + (fitting & -fitting).bit_length() - 1
@@ -40,26 +44,45 @@ def pack(lengths: list[int], capacities: tuple[int, ...], sequence_cost: int) ->
             if not bins_with[free]:
                 some ^= 1 << free
         else:
-            free = min((c for c in capacities if c >= length), key=lambda c: ((c + sequence_cost) / max(1, min(c, left)), -c))
+            expected = lambda c: length + min(c - length, left[bisect_left(rising, length - c, number + 1)])
+            free = min((c for c in capacities if c >= length), key=lambda c: (sequence_costs(c) / max(1, expected(c)), c))
             chosen = len(filled)
             filled.append(0)
         of.append(chosen)
         at.append(filled[chosen])
         filled[chosen] += length
-        left -= length
         if not bins_with[free - length]:
             some |= 1 << (free - length)
         bins_with[free - length].append(chosen)
-    return of, at, [next(c for c in capacities if c >= n) for n in filled]
+    return of, at, filled
 
 
-def _pack_blocks(capacities: tuple[int, ...], sequence_cost: int):
+def pack(lengths: list[int], capacities: tuple[int, ...]) -> tuple[list[int], list[int], list[int]]:
+    """Bin and place of each item, and the capacity of each bin; items come longest first and fit the largest bin.
+
+    Every choice of capacities to open bins with is tried, for good sizes depend on each other: small bins
+    take the short items that would fill up large ones. At the end every bin shrinks to the
+    smallest capacity that holds its contents. The packing of least total cost stays.
+    """
+    capacities = sorted(capacities)
+    best = None
+    for n in range(len(capacities)):
+        for smaller in combinations(capacities[:-1], n):
+            of, at, filled = _pack_into(lengths, (*smaller, capacities[-1]))
+            sizes = [capacities[bisect_left(capacities, n)] for n in filled]
+            cost = sum(map(sequence_costs, sizes))
+            if best is None or cost < best[0]:
+                best = cost, of, at, sizes
+    return best[1:]
+
+
+def _pack_blocks(capacities: tuple[int, ...]):
     """Pack the rows of each block as they pass; a block is cut where it outgrows its bound."""
 
     def packed(rows: pa.Table, first_bin: int) -> tuple[pa.RecordBatch, int]:
         lengths = rows["length"].to_numpy()
         order = np.argsort(-lengths, kind="stable")
-        of, at, sizes = pack(lengths[order].tolist(), capacities, sequence_cost)
+        of, at, sizes = pack(lengths[order].tolist(), capacities)
         of = np.array(of)
         out = rows.take(pa.array(order)).drop_columns(["block"])
         block = rows["block"][0].as_py()
@@ -97,9 +120,8 @@ def pack_sequences(
     docs: DataFrame,
     tokens: Column | None = None,
     capacities: tuple[int, ...] = CAPACITIES,
-    sequence_cost: int = SEQUENCE_COST,
 ) -> DataFrame:
-    """Assign every document to training sequences whose lengths are among ``capacities``.
+    """Assign every document to training sequences whose lengths are among ``capacities``, at the least cost found.
 
     ``docs`` has ``doc_id`` and ``text``; other columns are ignored. ``tokens`` is a document's
     length; it defaults to its words and an end mark, and a tokenizer's counts can take its place.
@@ -125,5 +147,5 @@ def pack_sequences(
         pieces.withColumn("block", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(n_blocks)))
         .repartition("block")
         .sortWithinPartitions("block", "doc_id", "piece", "length")
-        .mapInArrow(_pack_blocks(tuple(capacities), sequence_cost), f"{PIECES}, bin long, place long, capacity long")
+        .mapInArrow(_pack_blocks(tuple(capacities)), f"{PIECES}, bin long, place long, capacity long")
     )

@@ -10,8 +10,11 @@ from __future__ import annotations
 
 import datetime
 import hashlib
+import ipaddress
 import re
+import unicodedata
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -32,6 +35,8 @@ ALPHABETS = (
     "ÀÁÂÃÄÅÆÇÈÉÊËÌÍÎÏÐÑÒÓÔÕÖØÙÚÛÜÝÞ",
 )
 ALPHABET_OF = {c: a for a in ALPHABETS for c in a}
+#: Country codes of phone numbers that have one or two digits; all others have three.
+SHORT_COUNTRY_CODES = "1|7|20|27|3[0-469]|4[013-9]|5[1-8]|6[0-6]|8[1246]|9[0-58]"
 HEX = {c: "0123456789abcdef" for c in "0123456789abcdef"} | {c: "0123456789ABCDEF" for c in "ABCDEF"}
 FIRST_DAY = datetime.date(1900, 1, 1)
 N_DAYS = (datetime.date(2100, 1, 1) - FIRST_DAY).days
@@ -82,15 +87,29 @@ def permute(value: int, size: int, key: bytes, kind: str, back: bool = False) ->
             return value
 
 
-def _spelled(text: str, alphabets: dict[str, str], shift: Callable[[int, int], int]) -> str:
+def moved(value: int, size: int, key: bytes, kind: str) -> int:
+    """Another number below ``size``: the next one in a keyed order, so that no value stands for itself."""
+    return permute((permute(value, size, key, kind) + 1) % size, size, key, kind, back=True)
+
+
+@lru_cache(maxsize=100_000)
+def _alphabet(c: str) -> str | None:
+    """The characters that may stand for ``c``: of other scripts, the letters of its kind in its part of Unicode."""
+    if c in ALPHABET_OF or not c.isalpha():
+        return ALPHABET_OF.get(c)
+    start, kind = ord(c) & ~127, unicodedata.category(c)
+    return "".join(x for x in map(chr, range(start, start + 128)) if unicodedata.category(x) == kind and x not in ALPHABET_OF)
+
+
+def _spelled(text: str, alphabet: Callable[[str], str | None], shift: Callable[[int, int], int]) -> str:
     """Permute all characters that have an alphabet as one number; others stay."""
     value, size = 0, 1
     for c in text:
-        if own := alphabets.get(c):
+        if own := alphabet(c):
             value, size = value * len(own) + own.index(c), size * len(own)
     value, out = shift(value, size) if size > 1 else 0, []
     for c in reversed(text):
-        if own := alphabets.get(c):
+        if own := alphabet(c):
             value, at = divmod(value, len(own))
             c = own[at]
         out.append(c)
@@ -107,7 +126,7 @@ def _card(text: str, shift) -> str | None:
     digits = re.sub(r"\D", "", text)
     if not 13 <= len(digits) <= 19 or _check_digit(digits[:-1]) != digits[-1]:
         return None
-    new = _spelled(digits[:-1], ALPHABET_OF, shift)
+    new = _spelled(digits[:-1], _alphabet, shift)
     new = iter(new + _check_digit(new))
     return re.sub(r"\d", lambda _: next(new), text)
 
@@ -121,7 +140,7 @@ def _account(text: str, shift) -> str | None:
 
     if check(text[4:]) != text[2:4]:
         return None
-    new = _spelled(text[4:], ALPHABET_OF, shift)
+    new = _spelled(text[4:], _alphabet, shift)
     return text[:2] + check(new) + new
 
 
@@ -132,16 +151,17 @@ def _phone_form(text: str) -> tuple[bool, bool]:
 
 
 def _phone(text: str, shift) -> str | None:
-    """Keeps the country code, which is set off by a space, point, dash or bracket, or the 0 before an area code.
+    """Keeps the country code, or the 0 before an area code.
 
     The rest is permuted until it has the form of the old one, so a number is linked however it is written.
     """
-    prefix = re.match(r"(?:\+|00)\d{1,3}(?:[ .-]?\(0\)|(?=[ .(-]))|\(?0(?=[1-9])|", text)[0]
-    if not 8 <= len(re.sub(r"\D", "", text)) <= 15:
+    prefix = re.match(rf"(?:\+|00)(?:{SHORT_COUNTRY_CODES}|\d{{3}})(?:[ .-]?\(0\))?|\(?0(?=[1-9])|", text)[0]
+    digits = re.sub(r"\D", "", text)
+    if not 8 <= len(digits) <= (11 + 2 * (prefix == "001") if prefix in ("+1", "001") else 15):
         return None
     old = new = text[len(prefix) :]
     while True:
-        new = _spelled(new, ALPHABET_OF, shift)
+        new = _spelled(new, _alphabet, shift)
         if _phone_form(new) == _phone_form(old):
             return prefix + new
 
@@ -157,6 +177,23 @@ def _address(text: str, shift) -> str | None:
     return ".".join(map(str, shift(int.from_bytes(bytes(parts), "big"), 2**32).to_bytes(4, "big")))
 
 
+def _long_address(text: str, shift) -> str | None:
+    try:
+        return str(ipaddress.IPv6Address(shift(int(ipaddress.IPv6Address(text)), 2**128)))
+    except ValueError:
+        return None
+
+
+def _social_security(text: str, shift) -> str | None:
+    """A US social security number; area, group and serial number are never 0, nor is the area 666 or from 900 on."""
+    area, group, serial = map(int, text.split("-"))
+    if area in (0, 666) or area > 899 or not group or not serial:
+        return None
+    areas = [x for x in range(1, 900) if x != 666]
+    value, serial = divmod(shift((areas.index(area) * 99 + group - 1) * 9999 + serial - 1, len(areas) * 99 * 9999), 9999)
+    return f"{areas[value // 99]:03d}-{value % 99 + 1:02d}-{serial + 1:04d}"
+
+
 def _day(order: str, numbers: list[int]) -> int | None:
     """The number of the day, if the numbers are a date in this order."""
     try:
@@ -189,13 +226,14 @@ def _date(*orders: str):
     return date
 
 
-def _mailbox(text: str, shift) -> str:
+def _mailbox(text: str, shift) -> str | None:
     name, at, host = text.partition("@")
-    return _spelled(name, ALPHABET_OF, shift) + at + host
+    new = _spelled(name, _alphabet, shift)
+    return None if new == name else new + at + host
 
 
 def _secret(text: str, shift) -> str:
-    return _spelled(text, HEX, shift)
+    return _spelled(text, HEX.get, shift)
 
 
 #: Kind, pattern, and the function that gives a valid value's pseudonym. Earlier kinds win where two overlap.
@@ -204,6 +242,8 @@ KINDS = [
     ("iban", rf"(?<![0-9A-Za-z])(?=[A-Z][A-Z]\d\d)(?:{IBAN})(?![0-9A-Za-z])", _account),
     ("secret", r"(?<![0-9A-Za-z])(?:[0-9a-f]{32,128}|[0-9A-F]{32,128})(?![0-9A-Za-z])", _secret),
     ("ip", r"(?<![\d.])\d{1,3}(?:\.\d{1,3}){3}(?!\.?\d)", _address),
+    ("ip", r"(?<![\w:.])(?=[A-Fa-f:]*\d)(?=[0-9A-Fa-f]*:[0-9A-Fa-f]*:)[0-9A-Fa-f:]{6,39}(?![\w:]|\.\d)", _long_address),
+    ("ssn", r"(?<![\d-])\d{3}-\d\d-\d{4}(?![\d-])", _social_security),
     ("date", r"(?<![\d/.-])\d{4}(?:([-/.])\d\d\1\d\d|([-/])\d\d?\2\d\d?)(?![\d/-]|\.\d)", _date("year month day")),
     ("date", r"(?<![\d/.-])\d\d?([-/.])\d\d?\1\d{4}(?![\d/-]|\.\d)", _date("day month year", "month day year")),
     ("card", r"(?<!\d)(?:\d{13,19}|\d{4}([ -])\d{4}\1\d{4}\1\d{4}|\d{4}([ -])\d{6}\2\d{5})(?!\d)", _card),
@@ -227,12 +267,21 @@ def pseudonymise_text(text: str, key: bytes) -> tuple[str, list[tuple[str, int,
         return text, []
     found: list[tuple[int, int, str, str]] = []
     for kind, pattern, to_pseudonym in PATTERNS:
+        shift = lambda value, size, kind=kind: moved(value, size, key, kind)
         for match in pattern.finditer(text) if kind != "email" or "@" in text else ():
             start, end = match.span()
-            if all(end <= a or start >= b for a, b, _, _ in found):
-                new = to_pseudonym(match[0], lambda value, size, kind=kind: permute(value, size, key, kind))
-                if new is not None:
-                    found.append((start, end, kind, new))
+            # Other numbers may follow a phone number, and its pattern takes them in.
+            if kind == "phone":
+                end = min((a for a, _, _, _ in found if start < a < end), default=end)
+                end = start + len(text[start:end].rstrip(" .-/("))
+            if any(end > a and start < b for a, b, _, _ in found):
+                continue
+            new = to_pseudonym(text[start:end], shift)
+            while new is None and kind == "phone" and (shorter := re.match(r".*\d(?=\D+\d+$)", text[start:end])):
+                end = start + shorter.end()
+                new = to_pseudonym(text[start:end], shift)
+            if new is not None:
+                found.append((start, end, kind, new))
     found.sort()
     out, at = [], 0
     for start, end, _, new in found:
@@ -261,8 +310,9 @@ def pseudonymise(docs: DataFrame, key: bytes) -> DataFrame:
     """Replace personal values in ``text`` by keyed pseudonyms of the same format.
 
     Recognised are mail addresses (their local part), card numbers and IBANs with valid check digits,
-    phone numbers of 8 to 15 digits, IPv4 addresses, dates from 1900 to 2099 and hexadecimal
-    secrets of 32 digits or more. Numbers that fail their check stay as they are.
+    phone numbers of 8 to 15 digits, IP addresses, US social security numbers, dates from 1900 to 2099 and
+    hexadecimal secrets of 32 digits or more. Numbers that fail their check stay as they are; no
+    value that is found stays the same.
     A phone number needs a country code, or groups set off by spaces, points, dashes or brackets that
     start with 0 or have 3, 3 and 4 digits. A date needs a year of four digits and a month in digits;
     day/month is tried before month/day.

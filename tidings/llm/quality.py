@@ -25,8 +25,8 @@ CORE = 0.75
 CORE_SCALE = 1.486
 #: Squared distance that one in 10,000 normal vectors of four components exceeds.
 CUTOFF = 23.5
-#: Sources with fewer documents in a language are judged together.
-LEAST_GROUP = 50
+#: How many documents of a source weigh as much as what is known of its language.
+LANGUAGE_WEIGHT = 50
 
 
 def _bound(value: Column, body) -> Column:
@@ -97,22 +97,49 @@ def _squared_distance(vector: dict[str, Column]) -> Column:
     return sum((x * x for x in solved), F.lit(0.0))
 
 
+def _pairs() -> list[tuple[int, int]]:
+    """The places of a lower triangle, row by row."""
+    return [(i, j) for i in range(len(NOISE)) for j in range(i + 1)]
+
+
+def _factored(groups: DataFrame, keys: list[str]) -> DataFrame:
+    """Each group's mean, the Cholesky factor of its covariance (``cov_`` columns) and the log-determinant."""
+    for i, j in _pairs():
+        value = F.col(f"cov_{i}_{j}")
+        for k in range(j):
+            value = value - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
+        groups = groups.withColumn(f"root_{i}_{j}", F.sqrt(value) if i == j else value / F.col(f"root_{j}_{j}"))
+    size = sum((2 * F.log(f"root_{i}_{i}") for i in range(len(NOISE))), F.lit(0.0))
+    return groups.select(*keys, *(f"mean_{x}" for x in NOISE), *(f"root_{i}_{j}" for i, j in _pairs()), size.alias("log_determinant"))
+
+
 def _estimate(core: DataFrame, keys: list[str]) -> DataFrame:
-    """Mean, Cholesky factor of the covariance and its log-determinant for each group of core vectors."""
+    """The estimate of each group of core vectors."""
     names = list(NOISE)
+    noise = lambda i, j: F.lit(NOISE[names[i]] ** 2 if i == j else 0.0)
     moments = [F.avg(x).alias(f"mean_{x}") for x in names]
-    moments += [F.covar_pop(a, b).alias(f"cov_{i}_{j}") for i, a in enumerate(names) for j, b in enumerate(names[: i + 1])]
-    groups = core.groupBy(*keys).agg(*moments)
-    for i, name in enumerate(names):
-        for j in range(i + 1):
-            value = F.col(f"cov_{i}_{j}") * CORE_SCALE + (NOISE[name] ** 2 if i == j else 0)
-            for k in range(j):
-                value = value - F.col(f"root_{i}_{k}") * F.col(f"root_{j}_{k}")
-            root = F.sqrt(value) if i == j else value / F.col(f"root_{j}_{j}")
-            groups = groups.withColumn(f"root_{i}_{j}", root)
-    size = sum((2 * F.log(f"root_{i}_{i}") for i in range(len(names))), F.lit(0.0))
-    roots = [f"root_{i}_{j}" for i in range(len(names)) for j in range(i + 1)]
-    return groups.select(*keys, *(f"mean_{x}" for x in names), *roots, size.alias("log_determinant"))
+    moments += [(F.covar_pop(names[i], names[j]) * CORE_SCALE + noise(i, j)).alias(f"cov_{i}_{j}") for i, j in _pairs()]
+    return _factored(core.groupBy(*keys).agg(*moments), keys)
+
+
+def _blended(sources: DataFrame, languages: DataFrame, sizes: DataFrame) -> DataFrame:
+    """Each source's estimate, drawn to that of its language the more, the fewer documents it has.
+
+    The blend is the covariance of a mixture of both, so a source that differs from its language is
+    given room for the difference until it has enough documents to be known by itself.
+    """
+    names = list(NOISE)
+    own, common = F.col("count") / (F.col("count") + LANGUAGE_WEIGHT), LANGUAGE_WEIGHT / (F.col("count") + LANGUAGE_WEIGHT)
+    both = sources.alias("s").join(sizes, ["lang", "source"]).join(broadcast_if_small(languages).alias("l"), "lang")
+    covariance = lambda side, i, j: sum((F.col(f"{side}.root_{i}_{k}") * F.col(f"{side}.root_{j}_{k}") for k in range(j + 1)), F.lit(0.0))
+    apart = [F.col(f"s.mean_{x}") - F.col(f"l.mean_{x}") for x in names]
+    blended = both.select(
+        "lang",
+        "source",
+        *((own * F.col(f"s.mean_{x}") + common * F.col(f"l.mean_{x}")).alias(f"mean_{x}") for x in names),
+        *((own * covariance("s", i, j) + common * covariance("l", i, j) + own * common * apart[i] * apart[j]).alias(f"cov_{i}_{j}") for i, j in _pairs()),
+    )
+    return _factored(blended, ["lang", "source"])
 
 
 def robust_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
@@ -123,9 +150,8 @@ def robust_estimates(vectors: DataFrame, keys: list[str]) -> DataFrame:
     """
     names = list(NOISE)
     middle = vectors.groupBy(*keys).agg(*(F.percentile_approx(x, 0.5).alias(f"mean_{x}") for x in names))
-    for i, name in enumerate(names):
-        for j in range(i + 1):
-            middle = middle.withColumn(f"root_{i}_{j}", F.lit(NOISE[name] if i == j else 0.0))
+    for i, j in _pairs():
+        middle = middle.withColumn(f"root_{i}_{j}", F.lit(NOISE[names[i]] if i == j else 0.0))
     estimate = materialize(middle.withColumn("log_determinant", F.lit(math.inf)))
     vector = {x: F.col(x) for x in names}
     while True:
@@ -149,23 +175,22 @@ def judge_quality(docs: DataFrame) -> DataFrame:
     ``distance`` (squared; null if base_failed) and ``kept``, which replace columns of those names.
 
     A null or empty text has no words and fails. A null language or source is a group of its
-    own. Repeated rows are judged alike. Sources with few documents share one estimate a language.
+    own. Repeated rows are judged alike. A source's estimate is blended with its language's, by a weight that
+    falls steadily with the number of its documents.
     """
     counted = docs.select(
         F.struct("*").alias("doc"),
         *(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")),
-        text_counts(F.col("text")).alias("counts"),
+        # As a generator's only row, the counts are worked out once, whatever reads or filters them.
+        F.explode(F.array(text_counts(F.col("text")))).alias("counts"),
     )
     words = F.col("counts.words")
     failed = (words.n_words < 50) | (100 * words.n_repeat_words > 50 * words.n_words)
-    # Filtered only once it is stored: a filter on the counts would work them out again.
     vector = F.when(~failed, F.struct(*(v.alias(k) for k, v in _vector("counts").items())))
     vectors = materialize(counted.select("lang", "source", vector.alias("vector"))).filter("vector is not null")
     vectors = vectors.select("lang", "source", "vector.*")
     sizes = vectors.groupBy("lang", "source").count()
-    groups = materialize(sizes.select("lang", "source", F.when(F.col("count") >= LEAST_GROUP, F.col("source")).otherwise("").alias("pool")))
-    estimates = robust_estimates(vectors.join(broadcast_if_small(groups), ["lang", "source"]), ["lang", "pool"])
-    estimates = groups.join(estimates, ["lang", "pool"]).drop("pool")
+    estimates = materialize(_blended(robust_estimates(vectors, ["lang", "source"]), robust_estimates(vectors, ["lang"]), sizes))
     judged = counted.join(broadcast_if_small(estimates), ["lang", "source"], "left").withColumn("failed", failed)
     distance = F.when(~F.col("failed"), _squared_distance(_vector("counts")))
     results = {

@@ -7,6 +7,8 @@ merge. A template is rejected when enough of its labelled URLs are blocked.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
@@ -17,8 +19,6 @@ from tidings.session import materialize
 
 #: URLs that a segment value needs under its parent to be a branch of its own.
 SUPPORT = 10
-#: Path segments that templates tell apart; what follows is one wildcard.
-DEPTH = 6
 #: Standard errors by which the blocked shares of neighbouring branches differ if they stay apart.
 APART = 2.0
 #: Allowed URLs that every template starts with, and the blocked share from which it is rejected.
@@ -64,23 +64,29 @@ def path_templates(paths: DataFrame) -> DataFrame:
     """``paths`` (``host``, ``path`` and the counts ``n``, ``blocked``, ``allowed``) with each path's ``template``.
 
     In a template ``*`` stands for any value, and ``+0``, ``+1`` and so on for one of several merged branches.
+    Paths are followed for as long as those that share a beginning differ, however deep that is.
     """
     counts = [F.sum(c).alias(c) for c in ("n", "blocked", "allowed")]
+    own = ["host", "path", "n", "blocked", "allowed"]
     segments = F.filter(F.split("path", "/"), lambda x: x != "")
-    rows = materialize(paths.select("*", segments.alias("segments"), F.lit("").alias("parent")))
-    for level in range(DEPTH):
-        here = rows.withColumn("branch", F.get("segments", F.lit(level)))
-        if here.filter("branch is not null").isEmpty():
-            return rows.select("host", "path", "n", "blocked", "allowed", F.col("parent").alias("template"))
-        frequent = here.filter("branch is not null").groupBy("host", "parent", "branch").agg(*counts).filter(F.col("n") >= SUPPORT)
+    rows, done = paths.select(*own, segments.alias("left"), F.lit("").alias("parent")), []
+    while True:
+        # Below a parent with few URLs all is variable; below one with a single path nothing is.
+        sizes = rows.groupBy("host", "parent").agg(F.sum("n").alias("urls"), F.count("*").alias("paths"))
+        rows = materialize(rows.join(sizes, ["host", "parent"]))
+        rest = F.when(F.col("urls") < SUPPORT, F.transform("left", lambda x: F.lit("*"))).otherwise(F.col("left"))
+        settled = (F.size("left") == 0) | (F.col("urls") < SUPPORT) | (F.col("paths") == 1)
+        ends = F.concat("parent", F.array_join(F.transform(rest, lambda x: F.concat(F.lit("/"), x)), ""))
+        done.append(rows.filter(settled).select(*own, ends.alias("template")))
+        here = rows.filter(~settled).select(*own, "parent", F.get("left", F.lit(0)).alias("branch"), F.slice("left", F.lit(2), F.size("left")).alias("left"))
+        if here.isEmpty():
+            return reduce(DataFrame.unionAll, done)
+        frequent = here.groupBy("host", "parent", "branch").agg(*counts).filter(F.col("n") >= SUPPORT)
         merged = _merged_branches(frequent)
         names = frequent.select("host", "parent", "branch").join(merged, ["host", "parent", "branch"], "left")
-        names = names.withColumn("name", F.coalesce("merged", "branch")).drop("merged")
-        name = F.when(F.col("branch").isNotNull(), F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))).otherwise("")
-        here = here.join(names, ["host", "parent", "branch"], "left").withColumn("parent", F.concat("parent", name))
-        rows = materialize(here.drop("branch", "name"))
-    deeper = F.when(F.size("segments") > DEPTH, "/**").otherwise("")
-    return rows.select("host", "path", "n", "blocked", "allowed", F.concat("parent", deeper).alias("template"))
+        names = names.select("host", "parent", "branch", F.coalesce("merged", "branch").alias("name"))
+        name = F.concat(F.lit("/"), F.coalesce("name", F.lit("*")))
+        rows = here.join(names, ["host", "parent", "branch"], "left").select(*own, F.concat("parent", name).alias("parent"), "left")
 
 
 def judge_urls(pages: DataFrame, rules: list[tuple[str, str]]) -> DataFrame:
