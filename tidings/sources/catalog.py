@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tidings.functions.text import trim_space
 from tidings.functions.urls import url_host
+from tidings.session import materialize
 
 SCHEME = r"^([A-Za-z][A-Za-z0-9+.\-]*)(://.*)$"
 
@@ -144,7 +145,8 @@ def fetch_payloads(
     if isinstance(transport, DataFrame):
         fetched = replay_payloads(catalog, transport).withColumn("fetched_at", F.lit(fetched_at).cast("timestamp"))
     else:
-        fetched = fetch_by_host(catalog, transport, **kwargs)
+        # Stored before anything reads it, so that no later step fetches again.
+        fetched = materialize(fetch_by_host(catalog, transport, **kwargs))
     return fetched.select(
         F.xxhash64(F.lit(cycle_id), "category", "feed_url").alias("payload_id"),
         F.lit(cycle_id).cast("int").alias("cycle_id"),

@@ -4,9 +4,9 @@ Requests are validated as they arrive (rejects go to a quarantine sink) and join
 to confirmation clicks with an event-time interval join on the token. Watermarks on
 both sides let Spark drop a token's state once no click within its 24 hours can
 still arrive (clicks are at most two hours out of order). Matches go through
-``foreachBatch`` into a table keeping the earliest confirmation per token, written
-to a new folder per batch and recorded only after the write, so a replayed batch
-is skipped and a failed attempt leaves nothing that readers follow.
+``foreachBatch`` into a table of the earliest confirmation per token. Each batch writes
+a folder of its own, recorded only after the write, so a replayed batch is skipped and a
+failed attempt leaves nothing that readers follow.
 """
 
 from __future__ import annotations
@@ -32,36 +32,38 @@ def _reason() -> F.Column:
     )
 
 
+
+def _earliest() -> F.Column:
+    return F.min_by(F.struct("email", "frequency", "requested_at", "confirmed_at"), "confirmed_at").alias("v")
+
+
 class VerifiedSink:
-    """Keeps one row per verified token with its earliest confirmation."""
+    """Keeps one row per verified token with its earliest confirmation.
+
+    A batch adds a folder with its own tokens, so its cost does not grow with the table. A
+    token confirmed in several batches is settled when the table is read.
+    """
 
     def __init__(self, spark: SparkSession, out_dir: str):
         self.spark = spark
         self.root = f"{out_dir.rstrip('/')}/verified"
 
-    def _versions(self) -> DataFrame:
-        return ensure_table(self.spark, f"{self.root}/_versions", "batch_id long, path string")
+    def _written(self) -> DataFrame:
+        return ensure_table(self.spark, f"{self.root}/_batches", "batch_id long, path string")
 
     def current(self) -> DataFrame:
-        versions = self._versions().orderBy(F.desc("batch_id")).first()
-        if versions is None:
-            return self.spark.createDataFrame([], VERIFIED_SCHEMA)
-        return self.spark.read.schema(VERIFIED_SCHEMA).parquet(versions["path"])
+        paths = [r["path"] for r in self._written().collect()]
+        rows = self.spark.read.schema(VERIFIED_SCHEMA).parquet(*paths) if paths else self.spark.createDataFrame([], VERIFIED_SCHEMA)
+        return rows.groupBy("token").agg(_earliest()).select("token", "v.*")
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        path = f"{self.root}/v={batch_id}-{uuid.uuid4().hex}"
-        if self._versions().where(F.col("batch_id") == batch_id).count() > 0:
+        if not self._written().where(F.col("batch_id") == batch_id).isEmpty():
             return
-        merged = (
-            self.current()
-            .unionByName(batch.select("token", "email", "frequency", "requested_at", "confirmed_at"))
-            .groupBy("token")
-            .agg(F.min_by(F.struct("email", "frequency", "requested_at", "confirmed_at"), "confirmed_at").alias("v"))
-            .select("token", "v.*")
-        )
-        merged.write.mode("errorifexists").parquet(path)
+        path = f"{self.root}/batch={batch_id}-{uuid.uuid4().hex}"
+        verified = batch.groupBy("token").agg(_earliest()).select("token", "v.*")
+        verified.write.mode("errorifexists").parquet(path)
         self.spark.createDataFrame([(batch_id, path)], "batch_id long, path string").write.mode("append").parquet(
-            f"{self.root}/_versions"
+            f"{self.root}/_batches"
         )
 
 
