@@ -44,6 +44,7 @@ def score_with_model(
         (F.length("text") - 1).alias("end"),
         F.col("_p")["label"].alias("label"),
         F.array_max(F.col("_p")["scores"]).alias("score"),
+        F.col("_p")["scores"].alias("scores"),
     ).drop("_p")
 
 
