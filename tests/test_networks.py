@@ -37,3 +37,12 @@ def test_odd_texts(spark, small_tables):
     assert tagger.tag(None) == tagger.tag("  ") == ([], [], [])
     assert len(tagger.tag("word " * 2000)[0]) == tagger.max_tokens
     assert abs(classifier.classify(None).sum() - 1) < 1e-9
+
+
+def test_reports_of_both_backends_side_by_side(spark, small_tables):
+    rows = {(r.category, r.entity_name): r for r in pretrained.compare_backends_job(spark, small_tables).collect()}
+    default = {(r.category, r.entity_name): (r.total_num_texts, r.positivity_score) for r in news.positivity_job(spark, small_tables).collect()}
+    assert {k: (r.default_texts, r.default_score) for k, r in rows.items() if r.default_texts} == default
+    assert all((r.default_score is None) == (r.default_texts == 0) and (r.pretrained_score is None) == (r.pretrained_texts == 0) for r in rows.values())
+    assert all(0 <= r.flipped_texts <= min(r.default_texts, r.pretrained_texts) for r in rows.values())
+    assert any(r.flipped_texts for r in rows.values()) and any(r.default_texts == 0 for r in rows.values())

@@ -75,12 +75,17 @@ def analyse_parsed(parsed: DataFrame, lexicon: DataFrame, observation=None) -> A
     contents = ct.build_contents(deduped)
     scored = st.score_sentiment(contents, lexicon)
     tagged = en.match_entities(scored, lexicon, F.col("text_type") == "title")
+    articles, mentions = report_inputs(tagged, observation)
+    report = rp.entity_report(mentions)
+    return Analysis(parsed, deduped, contents, scored, articles, mentions, report, rp.mention_counts(mentions))
+
+
+def report_inputs(tagged: DataFrame, observation=None) -> tuple[DataFrame, DataFrame]:
+    """(articles, mentions) from scored texts whose ``_entities`` hold what any backend found in the titles."""
     articles = st.override_sentiment(st.article_sentiment(tagged, carry=("_entities",), observation=observation))
     found = articles.select("category", "text_id", "sentiment", "text", "url", F.inline("_entities"))
     mentions = en.canonical_entities(en.filter_entities(found)).select(*MENTION_COLUMNS)
-    articles = articles.drop("_entities")
-    report = rp.entity_report(mentions)
-    return Analysis(parsed, deduped, contents, scored, articles, mentions, report, rp.mention_counts(mentions))
+    return articles.drop("_entities"), mentions
 
 
 def run_analysis(spark: SparkSession, tables_dir: str, categories: list[str] | None = None) -> Analysis:
