@@ -261,3 +261,26 @@ def recommend_reading(ranking: DataFrame, reading_pool: DataFrame, k: int = 3, s
     return candidates.select(
         "category", "entity_name", "sentiment", F.explode(F.slice(F.array_sort(keyed), 1, k)["item"]).alias("item")
     )
+
+
+def search_suggestions(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The ``k`` most-mentioned entities for every text that a reader may type to find one.
+
+    An entity is found by the beginnings of its lower-cased name and of what follows a space in it.
+    Only the first ``k`` of a text in each partition are shuffled, so short texts that many names match stay cheap.
+    """
+    name = F.lower("entity_name")
+    places = F.sequence(F.lit(1), F.length(name))
+    is_space = lambda i: name.substr(i, F.lit(1)) == " "
+    starts = F.filter(places, lambda i: ~is_space(i) & ((i == 1) | is_space(i - 1)))
+    ends = F.filter(places, lambda i: ~is_space(i))
+    typed = F.flatten(
+        F.transform(starts, lambda s: F.transform(F.filter(ends, lambda e: e >= s), lambda e: name.substr(s, e - s + 1)))
+    )
+    found = counts.where(F.length("entity_name") > 0).select(
+        F.explode(F.array_distinct(typed)).alias("typed"), "category", "entity_name", "total_num_texts"
+    )
+    order = Window.partitionBy("typed").orderBy(*rank_order(), "category")
+    return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select(
+        "typed", "rank", "category", "entity_name", "total_num_texts"
+    )

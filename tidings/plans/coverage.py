@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tidings.operators import coverage as cv
+from tidings.operators import entities as en
 from tidings.operators import feeds as fd
 from tidings.operators import report as rp
+from tidings.operators import sentiment as st
 from tidings.operators import stories
 from tidings.plans import news
-from tidings.session import new_run_dir, read_table
+from tidings.session import materialize, new_run_dir, read_table
 from tidings.sources import feeds, history
 
 HISTORY_SCHEMA = (
@@ -53,6 +55,29 @@ def source_scorecard_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cv.source_scorecard(fd.feed_sources(parsed), feeds.items_of(fd.current_cycle_payloads(parsed)), run.articles)
 
 
+def source_lean_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per entity and source feed, how far the feed's headlines are from the entity's positivity as a whole."""
+    run = news.run_analysis(spark, tables_dir)
+    return cv.source_lean(run.mentions, feeds.items_of(fd.current_cycle_payloads(run.parsed)), run.counts)
+
+
+def entity_context_job(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """The words that set each entity's headlines apart from the rest of its category."""
+    lexicon = read_table(spark, tables_dir, "term_lexicon")
+    scored = st.score_sentiment(news.build_contents_job(spark, tables_dir), lexicon)
+    is_title = F.col("text_type") == "title"
+    tagged = materialize(en.match_entities(scored, lexicon, is_title))
+    return cv.entity_context(tagged.where(is_title), news.report_inputs(tagged)[1], k)
+
+
+def entity_search_job(spark: SparkSession, tables_dir: str, k: int = 10) -> DataFrame:
+    """Suggestions for every text typed into the site's search, stored in its order so that a lookup reads few of them."""
+    folder = new_run_dir(spark, "entity_search")
+    suggestions = rp.search_suggestions(news.run_analysis(spark, tables_dir).counts, k)
+    suggestions.repartitionByRange("typed").sortWithinPartitions("typed", "rank").write.mode("errorifexists").parquet(folder)
+    return spark.read.parquet(folder)
+
+
 def article_history_job(spark: SparkSession, tables_dir: str, folder: str | None = None) -> DataFrame:
     """When each article was first and last seen; ``folder`` names a table of earlier runs to add to."""
     parsed = feeds.parse_once(read_table(spark, tables_dir, "feed_payloads"))

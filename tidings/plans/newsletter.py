@@ -82,6 +82,12 @@ def subscriber_capacity_job(spark: SparkSession, tables_dir: str, cap: int = 100
     return sb.subscriber_capacity(_subscribers(spark, tables_dir), cap)
 
 
+def signup_funnel_job(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per day, how many signups were requested, valid and verified, and the new subscribers they brought."""
+    validated = sb.validate_signups(_requests(spark, tables_dir))
+    return sb.signup_funnel(validated, _verified(spark, tables_dir), _subscribers(spark, tables_dir))
+
+
 def _top_topics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rp.top_entities_by_category(rp.positivity(news.run_analysis(spark, tables_dir).counts), 8)
 
@@ -228,3 +234,15 @@ SELECT top.top + 1 + ('0x' || substr(md5(pe.email), 1, 4))::BIGINT
        pe.new_frequency AS frequency, CAST(NULL AS TIMESTAMPTZ) AS last_digest_at, CAST(NULL AS VARCHAR) AS metadata
 FROM pe, top WHERE pe.email NOT IN (SELECT email FROM subscriber_list)
 """
+
+SIGNUP_FUNNEL_SQL = f"""
+WITH r AS (SELECT *, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day FROM ({VALIDATED_SIGNUPS_SQL})),
+v AS (SELECT *, CAST(requested_at AT TIME ZONE 'UTC' AS DATE) AS day FROM ({VERIFIED_SIGNUPS_SQL})),
+fresh AS (SELECT arg_min(day, struct_pack(c := confirmed_at, t := token)) AS day FROM v
+          WHERE email NOT IN (SELECT email FROM subscriber_list) GROUP BY email)
+SELECT day, count(*) AS requests, count(*) FILTER (reason IS NULL) AS valid,
+       (SELECT count(*) FROM v WHERE v.day = r.day) AS verified,
+       (SELECT count(*) FROM fresh WHERE fresh.day = r.day) AS new_subscribers,
+       (SELECT median((epoch_us(confirmed_at) - epoch_us(requested_at)) / 1e6) FROM v WHERE v.day = r.day) AS median_seconds
+FROM r GROUP BY day
+"""
