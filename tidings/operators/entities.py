@@ -5,8 +5,8 @@ against titles: a term occurs where its exact text appears with no Unicode lette
 or digit right before or after it; scanning left to right, the leftmost occurrence
 wins, the longest one at that position, and occurrences never overlap.
 
-Candidate spans, no longer than the longest term, are enumerated inside each row and
-meet the gazetteer in a join, whatever its size.
+Candidate spans, of no more words than the longest term, are enumerated inside each row.
+Those that may be terms meet the gazetteer in a join, whatever its size.
 """
 
 from __future__ import annotations
@@ -16,9 +16,10 @@ from pyspark.sql import functions as F
 
 from tidings.functions import text as tx
 from tidings.functions.vocab import ENTITY_ALIASES, SKIPPED_ENTITY_TYPES, STOPLISTED_NAMES
-from tidings.operators.util import with_known_terms
+from tidings.operators.util import passes, term_sieve, with_known_terms
 
-WORD_CHAR = r"[\p{L}\p{Nd}]"
+# Whole words, and every other character by itself.
+PIECE = r"[\p{L}\p{Nd}]+|[^\p{L}\p{Nd}]"
 SPAN_TYPE = "array<struct<s:int,nl:int,e:int,term:string,label:string>>"
 
 
@@ -31,21 +32,31 @@ def gazetteer(lexicon: DataFrame) -> DataFrame:
     )
 
 
-def candidate_spans(text: Column, max_chars: int) -> Column:
-    """All spans bounded by non-word characters, at most ``max_chars`` long, with their text as ``term``."""
+def pieces_of(text: Column) -> Column:
+    """The words of ``text`` and the single characters between them, in order."""
+    return F.regexp_extract_all(text, F.lit(PIECE), 0)
 
-    def spans(word: Column) -> Column:
-        """``word`` tells for each character whether it is part of a word."""
-        n = F.size(word)
-        starts = F.filter(F.sequence(F.lit(0), n - 1), lambda i: (i == 0) | ~F.get(word, i - 1))
-        ends = lambda s: F.filter(F.sequence(s + 1, F.least(n, s + max_chars)), lambda e: (e == n) | ~F.get(word, e))
-        span = lambda s, e: F.struct(s.alias("s"), (s - e).alias("nl"), e.alias("e"), text.substr(s + 1, e - s).alias("term"))
+
+def candidate_spans(text: Column, longest: Column, firsts: Column) -> Column:
+    """The spans of at most ``longest`` pieces with no word right before or after, with their text as ``term``.
+
+    Only spans whose first piece passes the sieve ``firsts`` are built. ``s`` and ``e`` count pieces.
+    """
+
+    def spans(given: Column) -> Column:
+        pieces, word, n = given["pieces"], given["word"], F.size(given["pieces"])
+        begins = lambda i: ((i == 0) | ~F.get(word, i - 1)) & passes(F.get(pieces, i), firsts)
+        starts = F.filter(F.sequence(F.lit(0), n - 1), begins)
+        ends = lambda s: F.filter(F.sequence(s + 1, F.least(n, s + given["longest"])), lambda e: (e == n) | ~F.get(word, e))
+        joined = lambda s, e: F.array_join(F.slice(pieces, s + 1, e - s), "")
+        span = lambda s, e: F.struct(s.alias("s"), (s - e).alias("nl"), e.alias("e"), joined(s, e).alias("term"))
         return F.flatten(F.transform(starts, lambda s: F.transform(ends(s), lambda e: span(s, e))))
 
-    characters = F.regexp_extract_all(text, F.lit("(?s)."), 0)
-    # A one-element array binds the characters, so that they are classified once for each text.
-    in_words = F.transform(F.array(F.transform(characters, lambda c: c.rlike(WORD_CHAR))), spans)[0]
-    return F.when(F.length(text) > 0, in_words)
+    pieces = pieces_of(text)
+    word = F.transform(pieces, lambda p: p.rlike(r"^[\p{L}\p{Nd}]"))
+    # A one-element array binds the pieces, so that a text is cut once.
+    given = F.struct(pieces.alias("pieces"), word.alias("word"), longest.alias("longest"))
+    return F.when(F.length(text) > 0, F.transform(F.array(given), spans)[0])
 
 
 def leftmost_longest(spans: Column) -> Column:
@@ -68,18 +79,22 @@ def match_entities(texts: DataFrame, lexicon: DataFrame, only: Column | None = N
     ``only`` restricts the search to the texts for which it holds.
     """
     terms = gazetteer(lexicon)
-    longest = terms.agg(F.max(F.length("term"))).first()[0] or 0
-    spans = candidate_spans(F.col("text"), longest)
-    found = with_known_terms(texts, spans if only is None else F.when(only, spans), terms, "_spans")
+    longest = terms.agg(F.coalesce(F.max(F.size(pieces_of(F.col("term")))), F.lit(1))).scalar()
+    firsts = term_sieve(terms.select(F.get(pieces_of(F.col("term")), F.lit(0)).alias("term")))
+    spans = candidate_spans(F.col("text"), F.col("_longest"), F.col("_firsts"))
+    spans = (spans if only is None else F.when(only, spans)).alias("_candidates")
+    begun = texts.withColumns({"_longest": longest, "_firsts": firsts}).select(*texts.columns, spans)
+    found = with_known_terms(begun, F.col("_candidates"), terms, "_spans").drop("_candidates")
+    before = lambda m: F.length(F.array_join(F.slice(pieces_of(F.col("text")), F.lit(1), m["s"]), ""))
     entities = F.transform(
         leftmost_longest(F.col("_spans")),
-        lambda m: F.struct(m["s"].alias("begin"), m["term"].alias("entity_name"), m["label"].alias("entity_type")),
+        lambda m: F.struct(before(m).alias("begin"), m["term"].alias("entity_name"), m["label"].alias("entity_type")),
     )
     return found.withColumn("_entities", entities).drop("_spans")
 
 
 def extract_entities(titles: DataFrame, lexicon: DataFrame) -> DataFrame:
-    """Entity occurrences in ``titles`` (any frame with a ``text`` column).
+    """Entity occurrences in ``titles`` (any frame with ``text_id`` and ``text``).
 
     Adds ``begin`` (0-based code point offset), ``entity_name`` and ``entity_type``
     to the title's other columns; titles without a match give no rows.

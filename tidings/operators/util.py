@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
+#: 64-bit words of the sieve that leaves out pieces of text that are no terms (65,536 slots).
+SIEVE_WORDS = 1024
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -18,24 +20,45 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
     return F.broadcast(df) if n <= row_limit else df
 
 
+def _slot(term: Column) -> Column:
+    return F.pmod(F.xxhash64(term), F.lit(64 * SIEVE_WORDS)).cast("int")
+
+
+def term_sieve(terms: DataFrame) -> Column:
+    """An array of ``SIEVE_WORDS`` numbers whose set bits are the slots of the terms."""
+    slot = _slot(F.col("term"))
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64))
+    words = terms.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(bits.alias("bits"))
+    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("by_word")
+    filled = F.transform(F.sequence(F.lit(0), F.lit(SIEVE_WORDS - 1)), lambda w: F.coalesce(F.col("by_word")[w], F.lit(0).cast("long")))
+    return words.agg(by_word).select(filled).scalar()
+
+
+def passes(term: Column, sieve: Column) -> Column:
+    """True for every term of the sieve, and rarely for other texts while its terms are far fewer than its slots."""
+    slot = _slot(term)
+    return F.getbit(F.get(sieve, F.floor(slot / 64).cast("int")), slot % 64) == 1
+
+
 def with_known_terms(texts: DataFrame, pieces: Column, terms: DataFrame, name: str) -> DataFrame:
     """Add ``name``: those ``pieces`` of each text that ``terms`` knows, in order, with what it says of them.
 
-    ``pieces`` is an array of structs whose field ``term`` is looked up in the column ``term``.
-    The pieces become rows that meet the terms in a join, so the cost of a piece does not grow
-    with their number and Spark chooses the join. Texts hash-partitioned by category and url
-    are gathered again without a shuffle if the terms were broadcast.
+    ``pieces`` is an array of structs whose field ``term`` is looked up in the column ``term``. ``text_id``
+    (within category and url, where there are such columns) tells texts apart.
+    A sieve of fixed size first leaves out most pieces that are no terms. The others become rows that
+    meet the terms in a join, so the cost of a piece does not grow with their number and Spark
+    chooses the join. Texts hash-partitioned by category and url are gathered again without a
+    shuffle if the terms were broadcast.
     """
-    place = [c for c in ("category", "url") if c in texts.columns]
-    # Numbered before the pieces become rows, so that those of a text share its number.
-    numbered = texts.withColumn("_pieces", pieces).withColumn("_row", F.monotonically_increasing_id())
-    text = F.struct(*texts.columns).alias("_text")
-    rows = numbered.select(*place, text, "_row", F.explode_outer("_pieces").alias("_piece"))
-    known = terms.select(F.col("term").alias("_term"), *(c for c in terms.columns if c != "term"))
+    key = [c for c in ("category", "url", "text_id") if c in texts.columns]
+    maybe = F.filter(pieces, lambda p: passes(p["term"], F.col("_sieve")))
+    rows = texts.withColumn("_sieve", term_sieve(terms)).select(
+        *key, F.struct(*texts.columns).alias("_text"), F.explode_outer(maybe).alias("_piece")
+    )
+    known = terms.select(F.col("term").alias("_term"), F.struct(*(c for c in terms.columns if c != "term")).alias("_known"))
     found = rows.join(known, F.col("_piece.term") == F.col("_term"), "left")
-    values = [c for c in terms.columns if c != "term"]
-    hit = F.when(F.col("_term").isNotNull(), F.struct("_piece.*", *(known[c] for c in values)))
-    gathered = found.groupBy(*place, "_row").agg(F.first("_text").alias("_text"), F.array_sort(F.collect_list(hit)).alias("_found"))
-    # Category and url come from the grouping, which keeps the frame's partitioning known.
-    own = [F.col(c) if c in place else F.col("_text")[c].alias(c) for c in texts.columns]
+    hit = F.when(F.col("_term").isNotNull(), F.struct("_piece.*", "_known.*"))
+    gathered = found.groupBy(*key).agg(F.first("_text").alias("_text"), F.array_sort(F.collect_list(hit)).alias("_found"))
+    # The key comes from the grouping, which keeps the frame's partitioning known.
+    own = [F.col(c) if c in key else F.col("_text")[c].alias(c) for c in texts.columns]
     return gathered.select(*own, F.col("_found").alias(name))
