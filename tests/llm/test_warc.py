@@ -5,7 +5,7 @@ import io
 
 import pytest
 
-from tidings.llm.warc import inflated, normalise_archives, read_archives, split_records, write_archives
+from tidings.llm.warc import arrow_uri, inflated, normalise_archives, read_archives, split_records, write_archives
 
 DATE = "2026-01-01T00:00:00Z"
 
@@ -50,3 +50,20 @@ def test_cut_off_archive_is_an_error():
     record = b"WARC/1.1\r\nContent-Length: 10\r\n\r\n12345"
     with pytest.raises(ValueError, match="cut off"):
         list(split_records(inflated(io.BytesIO(gzip.compress(record)))))
+
+
+@pytest.mark.parametrize(
+    ("folder", "uri"),
+    [
+        ("/data/warc", "/data/warc"),
+        ("file:///data/warc", "/data/warc"),
+        ("file:/data/warc", "/data/warc"),
+        ("hdfs://names:8020/warc", "hdfs://names:8020/warc"),
+        ("s3a://pages/warc/a@b", "s3://pages/warc/a@b"),
+        ("wasbs://pages@store.blob.core.windows.net/warc", "abfss://pages@store.dfs.core.windows.net/warc"),
+        ("wasb://pages@store.blob.core.windows.net", "abfs://pages@store.dfs.core.windows.net"),
+        ("abfss://pages@store.dfs.core.windows.net/warc", "abfss://pages@store.dfs.core.windows.net/warc"),
+    ],
+)
+def test_folders_of_cluster_storage(folder, uri):
+    assert arrow_uri(folder) == uri

@@ -1,7 +1,7 @@
 """WARC archives: writing pages, normalising whole-file gzip streams, and reading records back.
 
-Archives lie in a folder that all executors share, given as a path or URI that pyarrow can
-open. Every task writes files of its own, under new names, and returns what it wrote; files
+Archives lie in a folder that all executors share, given as a path or URI: local, HDFS, S3
+(also s3a) or Azure (also wasb), with credentials where pyarrow looks for them. Every task writes files of its own, under new names, and returns what it wrote; files
 of a task that was lost or repeated are never named in the result.
 """
 
@@ -39,8 +39,16 @@ RECORDS = pa.schema(
 )
 
 
+def arrow_uri(folder: str) -> str:
+    """The name by which pyarrow knows a folder that Spark names by one of Hadoop's own schemes."""
+    folder = re.sub("^file:/+", "/", folder)
+    folder = re.sub("^s3[an]://", "s3://", folder)
+    azure = re.match(r"wasb(s?)://([^@/]+)@([^./]+)\.blob\.(.*)", folder)
+    return "abfs{}://{}@{}.dfs.{}".format(*azure.groups()) if azure else folder
+
+
 def _open(folder: str) -> tuple[fs.FileSystem, str]:
-    return fs.FileSystem.from_uri(re.sub("^file:/+", "/", folder))
+    return fs.FileSystem.from_uri(arrow_uri(folder))
 
 
 def _record(page_id: int | None, url: str | None, payload: bytes, response: int | None, date: str) -> bytes:
