@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BROADCAST_ROW_LIMIT = 1_000_000
-#: 64-bit words of the sieve that leaves out pieces of text that are no terms (65,536 slots).
-SIEVE_WORDS = 1024
+#: Bytes of the bitmaps that Spark builds; they leave out pieces of text that are no terms.
+SIEVE_BYTES = 4096
 
 
 def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
@@ -21,23 +21,20 @@ def broadcast_if_small(df: DataFrame, row_limit: int = BROADCAST_ROW_LIMIT) -> D
 
 
 def _slot(term: Column) -> Column:
-    return F.pmod(F.xxhash64(term), F.lit(64 * SIEVE_WORDS)).cast("int")
+    return F.pmod(F.xxhash64(term), F.lit(8 * SIEVE_BYTES))
 
 
 def term_sieve(terms: DataFrame) -> Column:
-    """An array of ``SIEVE_WORDS`` numbers whose set bits are the slots of the terms."""
-    slot = _slot(F.col("term"))
-    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), slot % 64))
-    words = terms.groupBy(F.floor(slot / 64).cast("int").alias("word")).agg(bits.alias("bits"))
-    by_word = F.map_from_entries(F.collect_list(F.struct("word", "bits"))).alias("by_word")
-    filled = F.transform(F.sequence(F.lit(0), F.lit(SIEVE_WORDS - 1)), lambda w: F.coalesce(F.col("by_word")[w], F.lit(0).cast("long")))
-    return words.agg(by_word).select(filled).scalar()
+    """A bitmap of the slots that the terms take, as an array of its bytes."""
+    bitmap = terms.agg(F.bitmap_construct_agg(_slot(F.col("term"))).alias("bitmap"))
+    byte = lambda i: F.conv(F.hex(F.substring("bitmap", i + 1, 1)), 16, 10).cast("short")
+    return bitmap.select(F.transform(F.sequence(F.lit(0), F.lit(SIEVE_BYTES - 1)), byte)).scalar()
 
 
 def passes(term: Column, sieve: Column) -> Column:
     """True for every term of the sieve, and rarely for other texts while its terms are far fewer than its slots."""
     slot = _slot(term)
-    return F.getbit(F.get(sieve, F.floor(slot / 64).cast("int")), slot % 64) == 1
+    return F.getbit(F.get(sieve, F.floor(slot / 8).cast("int")), (slot % 8).cast("int")) == 1
 
 
 def with_known_terms(texts: DataFrame, pieces: Column, terms: DataFrame, name: str) -> DataFrame:
